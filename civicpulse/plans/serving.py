@@ -131,7 +131,9 @@ def build_serving(spark: SparkSession, clean_path: str, model_dir: str, predicti
 
     Returns the row counts of requests and predictions.
     """
-    requests = spark.read.parquet(clean_path)
+    from civicpulse.plans.validation import read_clean_layer
+
+    requests = read_clean_layer(spark, clean_path)
     requests.createOrReplaceTempView("requests")
     name, model = served_model(spark, model_dir)
     S.score(model, name, requests).write.mode("overwrite").parquet(predictions_path)

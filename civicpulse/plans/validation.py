@@ -184,6 +184,11 @@ WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.source_file = m.source_file AND
 """
 
 
+def read_clean_layer(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The written clean layer; ``month`` stays text (partition values are not type-inferred)."""
+    return spark.read.parquet(clean_path).withColumn("month", F.col("month").cast("string"))
+
+
 def run_validation(
     spark: SparkSession,
     raw: DataFrame,
@@ -216,3 +221,167 @@ def run_validation(
     finally:
         annotated.unpersist()
     return {"report_path": path, "clean_path": clean_path, "quarantine_path": quarantine_path}
+
+
+# --------------------------------------------------------------------------------------------
+# Rebuilding chosen months after forced re-pulls
+# --------------------------------------------------------------------------------------------
+
+REBUILD_MONTHS = ["202503", "202507"]
+REBUILD_COLUMNS = ["unique_key", "month", "created_date", "closed_date", "agency", "complaint_type_norm", "status_norm"]
+
+
+def rebuild_months(
+    spark: SparkSession, raw: DataFrame, clean_path: str, report_dir: str, months: list[str], as_of=None
+) -> str:
+    """Rewrite only ``months`` of the clean layer from all of their files, keep-first over everything.
+
+    Keep-first still ranks every monthly file, so keys claimed in other months stay claimed. The
+    chosen months' partitions are replaced (dynamic partition overwrite); other months stay as
+    they are. A quality report with the rebuilt files' entries is written.
+    """
+    rows = R.read_raw_monthly(raw)
+    winners = V.keep_first_winners(rows)
+    annotated = V.annotate(rows, as_of, winners).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        chosen = annotated.where(F.col("month").isin(months))
+        (
+            V.clean_rows(chosen, ["source_file", "row_pos"])
+            .repartition("month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(clean_path)
+        )
+        stats = V.quality_stats(chosen)
+        report = reports.quality_report(stats, V.STATS_COLUMNS, run_at=_dt.datetime.now(_dt.timezone.utc))
+        return reports.write_report(spark, report, report_dir, "quality")
+    finally:
+        annotated.unpersist()
+
+
+def repull_month_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate everything, then rebuild the re-pulled months; returns their clean rows."""
+    from civicpulse.session import scratch_dir
+    from civicpulse.sources import tables
+
+    work = scratch_dir(spark, "rebuild")
+    raw = tables.raw_requests(spark, data_dir)
+    run_validation(spark, raw, f"{work}/clean", f"{work}/reports", REPORT_AS_OF)
+    before = read_clean_layer(spark, f"{work}/clean").where(~F.col("month").isin(REBUILD_MONTHS)).count()
+    rebuild_months(spark, raw, f"{work}/clean", f"{work}/reports", REBUILD_MONTHS, REPORT_AS_OF)
+    clean = read_clean_layer(spark, f"{work}/clean")
+    after = clean.where(~F.col("month").isin(REBUILD_MONTHS)).count()
+    if before != after:
+        raise RuntimeError("rebuilding chosen months changed other months of the clean layer")
+    return clean.where(F.col("month").isin(REBUILD_MONTHS)).select(*REBUILD_COLUMNS)
+
+
+REPULL_MONTH_REBUILD_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT {', '.join(REBUILD_COLUMNS)} FROM clean WHERE month IN ({', '.join(repr(m) for m in REBUILD_MONTHS)})
+"""
+
+
+# --------------------------------------------------------------------------------------------
+# Incremental validation of newly landed files
+# --------------------------------------------------------------------------------------------
+
+INCREMENTAL_COLUMNS = [
+    "unique_key",
+    "created_date",
+    "closed_date",
+    "agency",
+    "complaint_type_norm",
+    "descriptor_norm",
+    "borough_norm",
+    "month",
+    "source_file",
+]
+
+
+def _incremental_commits(spark: SparkSession, state_path: str):
+    try:
+        commits = spark.read.json(f"{state_path}/_commits")
+    except Exception:
+        return None
+    return commits.orderBy(F.col("seq").desc()).first()
+
+
+def read_incremental_clean(spark: SparkSession, state_path: str) -> DataFrame:
+    """The clean layer as of the last committed run (uncommitted runs are invisible)."""
+    last = _incremental_commits(spark, state_path)
+    if last is None:
+        raise FileNotFoundError("no committed validation run yet")
+    return spark.read.parquet(f"{state_path}/clean").where(F.col("run") <= last["seq"])
+
+
+def validate_new(spark: SparkSession, raw: DataFrame, state_path: str, as_of=None) -> dict:
+    """Validate only monthly files landed since the last committed run.
+
+    Files at or after the committed ``landed_at`` watermark that were not committed before are new.
+    Keys claimed by earlier runs stay claimed. Outputs of run ``n`` (clean rows, claims, per-file
+    counters) are written under ``run=n`` and become visible when the commit record for ``n`` is
+    written last, so a run stopped midway is redone from scratch by the next run.
+    """
+    last = _incremental_commits(spark, state_path)
+    seq = 0 if last is None else last["seq"]
+    done = [] if last is None else list(last["files"])
+    watermark = None if last is None else last["watermark"]
+    monthly = R.monthly_rows(raw)
+    if watermark is not None:
+        monthly = monthly.where(F.col("landed_at") >= F.lit(watermark).cast("timestamp_ntz"))
+    # The file inventory: one entry per landed pull.
+    landed = monthly.groupBy("source_file").agg(F.max("landed_at").alias("t")).collect()
+    new = {r["source_file"]: r["t"] for r in landed if r["source_file"] not in set(done)}
+    if not new:
+        return {"run": seq, "files": [], "watermark": watermark}
+    run = seq + 1
+    rows = R.read_raw_monthly(monthly.where(F.col("source_file").isin(list(new))))
+    winners = V.keep_first_winners(rows)
+    if last is not None:
+        claimed = spark.read.parquet(f"{state_path}/claims").where(F.col("run") <= seq).select("unique_key")
+        winners = winners.join(claimed, "unique_key", "left_anti")
+    winners.select("unique_key").write.mode("overwrite").parquet(f"{state_path}/claims/run={run}")
+    annotated = V.annotate(rows, as_of, winners).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = V.clean_rows(annotated, ["source_file", "row_pos"])
+        clean.write.mode("overwrite").parquet(f"{state_path}/clean/run={run}")
+        stats = V.quality_stats(annotated)
+        reports.write_report(
+            spark,
+            reports.quality_report(stats, V.STATS_COLUMNS, run_at=_dt.datetime.now(_dt.timezone.utc)),
+            f"{state_path}/reports",
+            "quality",
+            f"run-{run:06d}",
+        )
+    finally:
+        annotated.unpersist()
+    new_watermark = max(new.values()).strftime("%Y-%m-%d %H:%M:%S.%f")
+    if watermark is not None and watermark > new_watermark:
+        new_watermark = watermark
+    commit = spark.createDataFrame(
+        [(run, new_watermark, done + sorted(new))], "seq long, watermark string, files array<string>"
+    )
+    commit.coalesce(1).write.mode("append").json(f"{state_path}/_commits")
+    return {"run": run, "files": sorted(new), "watermark": new_watermark}
+
+
+INCREMENTAL_SPLIT_AT = "2025-09-01 00:00:00"
+
+
+def validate_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental validation: files landed before a point in time first, then the rest."""
+    from civicpulse.session import scratch_dir
+    from civicpulse.sources import tables
+
+    state = scratch_dir(spark, "incremental")
+    raw = tables.raw_requests(spark, data_dir)
+    validate_new(spark, raw.where(F.col("landed_at") < F.lit(INCREMENTAL_SPLIT_AT).cast("timestamp_ntz")), state, REPORT_AS_OF)
+    validate_new(spark, raw, state, REPORT_AS_OF)
+    validate_new(spark, raw, state, REPORT_AS_OF)  # nothing new: a no-op
+    return read_incremental_clean(spark, state).select(*INCREMENTAL_COLUMNS)
+
+
+VALIDATE_NEW_FILES_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT {', '.join(INCREMENTAL_COLUMNS)} FROM clean
+"""
