@@ -135,3 +135,83 @@ SELECT CAST(rank AS BIGINT) AS rank, unique_key, coalesce(created_date, '<missin
        coalesce(descriptor, '<missing>') AS descriptor, coalesce(borough, '<missing>') AS borough
 FROM o WHERE rank <= {PREVIEW_SIZE}
 """
+
+
+# --------------------------------------------------------------------------------------------
+# The ingestion job
+# --------------------------------------------------------------------------------------------
+
+
+def trailing_year(today, days: int = 365):
+    """[midnight of ``today`` minus ``days`` days, midnight of ``today``)."""
+    import datetime as _dt
+
+    if isinstance(today, str):
+        today = _dt.datetime.fromisoformat(today)
+    end = today.replace(hour=0, minute=0, second=0, microsecond=0)
+    return end - _dt.timedelta(days=days), end
+
+
+def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(manifest_dir)
+    except Exception:
+        return None
+
+
+def ingest(
+    spark: SparkSession,
+    start,
+    end,
+    landing_dir: str,
+    manifest_dir: str,
+    fetch_log: DataFrame | None = None,
+    repull: list[str] | None = None,
+    fetch=None,
+    max_parallel_windows: int = 4,
+    **source_options,
+) -> DataFrame:
+    """Pull every month window of ``[start, end)`` not landed yet and land each month raw.
+
+    A month is landed when the fetch log shows a successful page written to a file, or when the
+    manifest records it; the manifest row is written only after the month's file is written, so an
+    interrupted run resumes with the months still missing. At most ``max_parallel_windows`` windows
+    are fetched at once. Returns the manifest rows written by this run.
+    """
+    import datetime as _dt
+
+    from civicpulse.sources import remote
+    from civicpulse.sources.landing import write_landing_json
+    from civicpulse.sources.reports import stamp
+
+    windows = I.month_windows(spark, start, end)
+    landed = None
+    if fetch_log is not None:
+        landed = I.landed_months(fetch_log)
+    manifest = read_manifest(spark, manifest_dir)
+    if manifest is not None:
+        months = manifest.select("month")
+        landed = months if landed is None else landed.unionByName(months)
+    if landed is None:
+        landed = spark.createDataFrame([], "month string")
+    # One row per month window: a small plan.
+    plan = I.landing_plan(windows, landed.distinct(), repull).orderBy("month").collect()
+    written = []
+    for i in range(0, len(plan), max_parallel_windows):
+        chunk = [
+            (r["month"], r["window_start"].strftime("%Y-%m-%d %H:%M:%S"), r["window_end"].strftime("%Y-%m-%d %H:%M:%S"))
+            for r in plan[i : i + max_parallel_windows]
+        ]
+        run_stamp = stamp()
+        records = remote.read_windows(spark, chunk, fetch, **source_options)
+        named = records.withColumn("source_file", F.concat(F.lit("311_"), F.col("month"), F.lit(f"_{run_stamp}.json")))
+        write_landing_json(named, landing_dir)
+        counts = named.groupBy("month", "source_file").agg(F.count(F.lit(1)).alias("rows"))
+        rows = {r["month"]: (r["source_file"], r["rows"]) for r in counts.collect()}
+        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        entries = [(m, rows.get(m, (f"311_{m}_{run_stamp}.json", 0))[0], rows.get(m, (None, 0))[1], now) for m, _, _ in chunk]
+        spark.createDataFrame(entries, "month string, source_file string, rows bigint, landed_at timestamp_ntz").coalesce(
+            1
+        ).write.mode("append").parquet(manifest_dir)
+        written.extend(entries)
+    return spark.createDataFrame(written, "month string, source_file string, rows bigint, landed_at timestamp_ntz")
