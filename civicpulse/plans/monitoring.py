@@ -275,3 +275,49 @@ def run_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     report, _ = run_monitoring(spark, monitor_input(spark, data_dir), scratch_dir(spark, "reports"), REPORT_AS_OF)
     return report
+
+
+BACKFILL_FIRST_DAY = "2025-02-01"
+BACKFILL_LAST_DAY = "2025-11-20"
+
+
+def monitor_backfill_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor replayed for each day as if only earlier data existed."""
+    from civicpulse.operators.backfill import daily_replay
+
+    return daily_replay(monitor_input(spark, data_dir), BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY)
+
+
+MONITOR_BACKFILL_DAILY_SQL = f"""
+WITH {CLEAN_CTES_SQL},
+days AS (SELECT CAST(g AS DATE) AS d FROM generate_series(DATE '{BACKFILL_FIRST_DAY}', DATE '{BACKFILL_LAST_DAY}', INTERVAL 1 DAY) t(g)),
+cut AS (
+    SELECT d, max(created_date) - INTERVAL 30 DAY AS cutoff, min(created_date) AS oldest
+    FROM days JOIN clean ON clean.created_date < CAST(d AS TIMESTAMP) GROUP BY d
+),
+tc AS (
+    SELECT cut.d, c.complaint_type_norm AS t,
+           count(*) FILTER (WHERE c.created_date >= cut.cutoff) AS r, count(*) FILTER (WHERE c.created_date < cut.cutoff) AS b
+    FROM cut JOIN clean c ON c.created_date < CAST(cut.d AS TIMESTAMP) GROUP BY 1, 2
+),
+tot AS (SELECT d, sum(r) AS rt, sum(b) AS bt FROM tc GROUP BY d),
+sh AS (
+    SELECT tc.d, t, CASE WHEN bt = 0 THEN 0.0 ELSE round(100.0::DOUBLE * b::DOUBLE / bt::DOUBLE, 3) END AS bs,
+           CASE WHEN rt = 0 THEN 0.0 ELSE round(100.0::DOUBLE * r::DOUBLE / rt::DOUBLE, 3) END AS rs
+    FROM tc JOIN tot USING (d)
+),
+dr AS (
+    SELECT d, list(t ORDER BY abs(rs - bs) DESC, t ASC) AS types FROM sh
+    WHERE abs(rs - bs) >= 1.0 AND (bs = 0 OR abs(rs - bs) / bs >= 0.25) GROUP BY d
+),
+vol AS (
+    SELECT cut.d, tot.rt, tot.bt, tot.rt::DOUBLE / 30.0::DOUBLE AS rr,
+           tot.bt::DOUBLE / greatest(date_diff('day', CAST(cut.oldest AS DATE), CAST(cut.cutoff AS DATE)), 1)::DOUBLE AS br
+    FROM cut JOIN tot USING (d)
+)
+SELECT vol.d AS as_of_date, CAST(rt AS BIGINT) AS recent_rows, CAST(bt AS BIGINT) AS baseline_rows,
+       round(CASE WHEN br = 0 THEN 0.0 ELSE (rr - br) / br END, 4) AS change_fraction,
+       abs(CASE WHEN br = 0 THEN 0.0 ELSE (rr - br) / br END) >= 0.25 AS volume_alert,
+       coalesce(dr.types, []) AS drifting_types
+FROM vol LEFT JOIN dr USING (d)
+"""
