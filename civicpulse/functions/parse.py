@@ -23,19 +23,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def lenient_timestamp(c: Column | str) -> Column:
+def lenient_timestamp(c: Column | str, stripped: bool = False) -> Column:
     """Parse an ISO-like local time to TIMESTAMP_NTZ, truncating the fraction to microseconds.
 
-    Impossible calendar values (Feb 30, hour 25) give NULL through ``try_cast``.
+    Impossible calendar values (Feb 30, hour 25) give NULL through ``try_cast``. Pass
+    ``stripped=True`` for input already stripped of surrounding white space.
     """
-    s = strip_ws(_col(c))
+    s = _col(c) if stripped else strip_ws(_col(c))
     # 19 characters of date and time, the point and at most six digits.
     head = F.substring(s, 1, 26)
     return F.when(s.rlike(TIMESTAMP_PATTERN), head.try_cast("timestamp_ntz"))
 
 
-def lenient_double(c: Column | str) -> Column:
+def lenient_double(c: Column | str, stripped: bool = False) -> Column:
     """Parse a decimal number to DOUBLE; anything else, including overflow to infinity, is NULL."""
-    s = strip_ws(_col(c))
+    s = _col(c) if stripped else strip_ws(_col(c))
     d = s.try_cast("double")
     return F.when(s.rlike(NUMBER_PATTERN) & (F.abs(d) < F.lit(float("inf"))), d)

@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.functions import lenient_double, lenient_timestamp, normalize_text, pct, round_half_up
+from civicpulse.functions import lenient_double, lenient_timestamp, normalize_text, pct, round_half_up, strip_ws
 from civicpulse.operators.skew import join_split_hot
 from civicpulse.schema import (
     FLAGS,
@@ -67,16 +67,22 @@ def as_of_literal(as_of) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
+PARSED = {
+    "created_date": lenient_timestamp,
+    "closed_date": lenient_timestamp,
+    "latitude": lenient_double,
+    "longitude": lenient_double,
+}
+
+
 def coerce_types(df: DataFrame) -> DataFrame:
-    """Parse created/closed times and coordinates in place; bad values become NULL."""
-    return df.withColumns(
-        {
-            "created_date": lenient_timestamp("created_date"),
-            "closed_date": lenient_timestamp("closed_date"),
-            "latitude": lenient_double("latitude"),
-            "longitude": lenient_double("longitude"),
-        }
-    )
+    """Parse created/closed times and coordinates in place; bad values become NULL.
+
+    Each value is stripped once in its own projection, which the parse then reads several times.
+    """
+    stripped = df.withColumns({f"_s_{c}": strip_ws(c) for c in PARSED})
+    parsed = stripped.withColumns({c: parse(f"_s_{c}", stripped=True) for c, parse in PARSED.items()})
+    return parsed.drop(*[f"_s_{c}" for c in PARSED])
 
 
 def normalize_columns(df: DataFrame, fields=NORMALIZED_FIELDS) -> DataFrame:

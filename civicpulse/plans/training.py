@@ -304,8 +304,14 @@ def rolling_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         lab = FE.collapse_rare(split, kept)
         train = lab.where(F.col("split") == "train").select("unique_key", "text", "label")
         sample = FE.exact_sample(train, FE.SAMPLE_SIZE, FE.SAMPLE_SEED).checkpoint(eager=True)
-        model = C.fit(sample)
-        summary, _ = evaluate(model, lab.where(F.col("split") == "test"))
+        test = lab.where(F.col("split") == "test")
+        labels = [r["label"] for r in sample.select("label").distinct().limit(2).collect()]
+        if len(labels) == 1:
+            # A single training label: the fitted model is the constant prediction of it.
+            pairs = test.select("label", F.lit(labels[0]).alias("predicted"))
+            summary = E.summary(E.confusion(pairs))
+        else:
+            summary, _ = evaluate(C.fit(sample), test)
         s = summary.first()
         out.append((m, train.count(), s["test_rows"], s["accuracy"], s["macro_f1"]))
     schema = "month string, train_rows bigint, test_rows bigint, accuracy double, macro_f1 double"

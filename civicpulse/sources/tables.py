@@ -11,7 +11,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a narrow scan at least one partition per core.
+
+    A small table stored as one row group scans in one task, and every per-row expression after it
+    would run there. Large inputs already scan in many splits and are returned unchanged, so no
+    shuffle is added where the scan is parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def raw_requests(spark: SparkSession, data_dir: str) -> DataFrame:
