@@ -136,18 +136,24 @@ def paged(records: DataFrame, page_size: int) -> DataFrame:
     ).drop("_rank")
 
 
-def newest_records(records: DataFrame, n: int = 5) -> DataFrame:
-    """The ``n`` newest records (unparseable times last, ties by key) with five display fields.
+def newest(records: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` newest records, unchanged, ranked 1..n (unparseable times last, ties by key).
 
-    Absent values show as '<missing>'. A top-n report: Spark keeps only ``n`` rows per task.
+    A top-n report: Spark keeps only ``n`` rows per task before the final merge.
     """
     from pyspark.sql import Window
 
     order = [F.col("_created").desc_nulls_last(), F.col("unique_key").asc_nulls_last()]
     top = records.withColumn("_created", lenient_timestamp("created_date")).orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint")).drop("_created")
+
+
+def preview(top: DataFrame) -> DataFrame:
+    """Five display fields of ranked records; absent values show as '<missing>'."""
     shown = ["created_date", "agency", "complaint_type", "descriptor", "borough"]
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"),
-        "unique_key",
-        *[F.coalesce(F.col(c), F.lit("<missing>")).alias(c) for c in shown],
-    )
+    return top.select("rank", "unique_key", *[F.coalesce(F.col(c), F.lit("<missing>")).alias(c) for c in shown])
+
+
+def newest_records(records: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` newest records with the five display fields."""
+    return preview(newest(records, n))

@@ -119,10 +119,23 @@ SELECT {RAW_FIELDS_SQL}, CAST(rk // {PAGE_SIZE} AS BIGINT) AS page, CAST(rk % {P
 PREVIEW_SIZE = 5
 
 
+def pull_sample(spark: SparkSession, records: DataFrame, landing_dir: str, n: int = PREVIEW_SIZE) -> DataFrame:
+    """Land the ``n`` newest records unchanged as a separate sample file; return their preview."""
+    from civicpulse.sources.landing import land_raw
+    from civicpulse.sources.reports import stamp
+
+    top = I.newest(records, n).checkpoint(eager=True)
+    land_raw(top.withColumn("row_pos", F.col("rank") - 1).drop("rank"), landing_dir, f"311_sample_{stamp()}.json")
+    return I.preview(top)
+
+
 def latest_records_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest records of the source with five display fields, as a feed smoke check."""
+    """The newest records of the source with five display fields, landed as a sample file."""
+    from civicpulse.session import ensure_checkpoint_dir, scratch_dir
+
+    ensure_checkpoint_dir(spark)
     records = I.source_records(tables.raw_requests(spark, data_dir))
-    return I.newest_records(records, PREVIEW_SIZE)
+    return pull_sample(spark, records, scratch_dir(spark, "landing"), PREVIEW_SIZE)
 
 
 LATEST_RECORDS_PREVIEW_SQL = f"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from civicpulse.operators import classifier as C
 from civicpulse.operators import serving as S
 from civicpulse.plans.common import CLEAN_CTES_SQL, REPORT_AS_OF, clean_layer
-from civicpulse.plans.training import _registry, trained_model_path
+from civicpulse.plans.training import model_registry, trained_model_path
 from civicpulse.session import scratch_dir
 from civicpulse.sources import tables
 
@@ -145,7 +145,7 @@ def build_serving(spark: SparkSession, clean_path: str, model_dir: str, predicti
 
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
     trained_model_path(spark, data_dir)
-    return f"{_registry(spark, data_dir)}/models"
+    return f"{model_registry(spark, data_dir)}/models"
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

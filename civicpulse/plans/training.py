@@ -225,7 +225,7 @@ def run_training(
     return report, model, path
 
 
-def _registry(spark: SparkSession, data_dir: str) -> str:
+def model_registry(spark: SparkSession, data_dir: str) -> str:
     """Model folder for models trained from ``data_dir`` in this session's shared folder."""
     base = ensure_checkpoint_dir(spark)
     if base.startswith("file:"):
@@ -240,7 +240,7 @@ _TRAINED: dict[tuple[str, str], tuple[DataFrame, str]] = {}
 def train_agency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training job; returns its run report."""
     rows, months, kept = labelled(spark, data_dir)
-    registry = _registry(spark, data_dir)
+    registry = model_registry(spark, data_dir)
     report, _, path = run_training(spark, rows, months, kept, f"{registry}/models", f"{registry}/reports")
     _TRAINED[(spark.sparkContext.applicationId, data_dir)] = (report, path)
     return report
@@ -280,7 +280,7 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-memory versus reloaded predictions of the saved model on the holdout rows."""
     rows, months, kept = labelled(spark, data_dir)
-    registry = _registry(spark, data_dir)
+    registry = model_registry(spark, data_dir)
     _, model, path = run_training(spark, rows, months, kept, f"{registry}/models", f"{registry}/reports")
     test = rows.where(F.col("split") == "test").select("unique_key", "text")
     before = C.predict(model, test).select("unique_key", F.col("predicted").alias("before"))
