@@ -216,3 +216,17 @@ def flag_rates_by_month(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(f)).alias(f) for f in names]
     )
     return counts.select("month", "rows", *[round_half_up(pct(f, "rows"), 3).alias(n) for f, n in names.items()])
+
+
+def closure_hours_by_agency(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per recorded agency: closed requests and the median and 90th percentile of hours to close.
+
+    Requests closed before they were created are left out. Percentiles come from Spark's
+    bounded-memory quantile summaries, so a very large agency never gathers its rows in one task.
+    """
+    closed = clean.where(F.col("closed_date").isNotNull() & ~F.col("flag_closed_before_created"))
+    hours = F.timestamp_diff("SECOND", F.col("created_date"), F.col("closed_date")) / F.lit(3600.0)
+    quantiles = F.percentile_approx(hours, [0.5, 0.9], accuracy)
+    return closed.groupBy("agency").agg(F.count(F.lit(1)).alias("closed_rows"), quantiles.alias("q")).select(
+        "agency", "closed_rows", F.col("q")[0].alias("median_hours"), F.col("q")[1].alias("p90_hours")
+    )

@@ -321,3 +321,9 @@ SELECT vol.d AS as_of_date, CAST(rt AS BIGINT) AS recent_rows, CAST(bt AS BIGINT
        coalesce(dr.types, []) AS drifting_types
 FROM vol LEFT JOIN dr USING (d)
 """
+
+
+def closure_time_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each recorded agency takes to close requests (median and 90th percentile hours)."""
+    cols = ["agency", "created_date", "closed_date", "flag_closed_before_created"]
+    return M.closure_hours_by_agency(clean_layer(spark, data_dir).select(*cols))

@@ -56,3 +56,29 @@ def test_monthly_volume_first_change_is_null(spark):
     got = [tuple(r) for r in M.monthly_volume(clean).orderBy("month").collect()]
     assert got == [("2025-01", 2, None), ("2025-03", 1, -1)]
     assert F is not None
+
+
+def test_closure_hours_match_exact_quantiles(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        created = dt.datetime(2025, 1, 1) + dt.timedelta(minutes=i)
+        hours = rng.expovariate(1 / 30.0)
+        closed = created + dt.timedelta(hours=hours)
+        agency = "BIG" if i % 3 else None
+        rows.append((agency, created, closed, False))
+    rows.append(("BIG", dt.datetime(2025, 2, 1), dt.datetime(2025, 1, 1), True))  # closed before created
+    rows.append(("BIG", dt.datetime(2025, 2, 1), None, False))  # still open
+    clean = spark.createDataFrame(rows, "agency string, created_date timestamp_ntz, closed_date timestamp_ntz, flag_closed_before_created boolean")
+    got = {r["agency"]: r for r in M.closure_hours_by_agency(clean).collect()}
+    for agency in ["BIG", None]:
+        values = sorted(
+            (c - a).total_seconds() / 3600 for g, a, c, f in rows if g == agency and c is not None and not f
+        )
+        assert got[agency]["closed_rows"] == len(values)
+        for q, col in [(0.5, "median_hours"), (0.9, "p90_hours")]:
+            exact = values[int(q * (len(values) - 1))]
+            rank = sum(v <= got[agency][col] for v in values) / len(values)
+            assert abs(rank - q) <= 0.01, (agency, col, got[agency][col], exact)
