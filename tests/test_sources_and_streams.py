@@ -69,3 +69,25 @@ def test_current_state_merge_updates_and_is_idempotent(spark):
     assert cur["2"]["status_norm"] == "CLOSED" and cur["2"]["versions"] == 3
     assert cur["1"]["versions"] == 1
     assert RAW_SCHEMA is not None
+
+
+def test_remote_source_pages_each_window_until_a_short_page(spark):
+    from civicpulse.sources import remote
+
+    def make_fetch():
+        # Made-up upstream records for the test: four in March, none in April.
+        store = {"2025-03": [{"unique_key": k, "created_date": f"2025-03-0{i + 1}T00:00:00.000"} for i, k in enumerate("abcd")]}
+
+        def fetch(url, params, token=None):
+            month = params["$where"].split("created_date >= '")[1][:7]
+            rows = store.get(month, [])
+            start, size = int(params["$offset"]), int(params["$limit"])
+            return rows[start : start + size]
+
+        return fetch
+
+    windows = [("202503", "2025-03-01 00:00:00", "2025-04-01 00:00:00"), ("202504", "2025-04-01 00:00:00", "2025-05-01 00:00:00")]
+    df = remote.read_windows(spark, windows, make_fetch(), page_size=2, pause_seconds=0)
+    got = sorted((r["month"], r["unique_key"], r["row_pos"]) for r in df.collect())
+    assert got == [("202503", "a", 0), ("202503", "b", 1), ("202503", "c", 2), ("202503", "d", 3)]
+    assert df.rdd.getNumPartitions() == 2
