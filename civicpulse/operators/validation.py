@@ -115,21 +115,55 @@ def add_flags(df: DataFrame, as_of=None) -> DataFrame:
     return df.withColumns(flag_expressions(as_of))
 
 
+# Position bits of the packed (file rank, row position) order key.
+_POS_BITS = 40
+# Most landed files ranked for the packed order key; beyond it the struct minimum is used.
+MAX_RANKED_FILES = 1_000_000
+
+
+def file_ranks(rows: DataFrame) -> DataFrame | None:
+    """Landed files numbered 0, 1, ... in name order, or None when there are too many to broadcast.
+
+    The inventory has one entry per landed file (a pull of one month window); at most
+    ``MAX_RANKED_FILES`` names are read, in one small job.
+    """
+    files = rows.select("source_file").where(F.col("source_file").isNotNull()).distinct()
+    names = [r["source_file"] for r in files.limit(MAX_RANKED_FILES + 1).collect()]
+    if len(names) > MAX_RANKED_FILES:
+        return None
+    ranked = [(name, i) for i, name in enumerate(sorted(names, key=lambda n: n.encode("utf-8")))]
+    return rows.sparkSession.createDataFrame(ranked, "source_file string, _file_rank long")
+
+
 def keep_first_winners(monthly: DataFrame) -> DataFrame:
     """Per key, the first row by (source_file, row_pos) among rows that pass step 1.
 
-    Returns unique_key, source_file, row_pos, month of the winner and ``copies`` (rows of the key
-    that passed step 1). Keys compare exactly as text.
+    Returns unique_key, source_file, row_pos and ``copies`` (rows of the key that passed step 1).
+    Keys compare exactly as text. File names are ranked first so that the per-key minimum is taken
+    over one packed long (rank, position) -- a hash aggregate Spark combines map-side -- instead of
+    a struct of strings, which needs a sort-based aggregate.
     """
     eligible = monthly.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull())
-    return (
-        eligible.groupBy("unique_key")
-        .agg(
-            F.min(F.struct("source_file", "row_pos", "month")).alias("w"),
-            F.count(F.lit(1)).alias("copies"),
+    ranks = file_ranks(eligible)
+    if ranks is None:
+        return (
+            eligible.groupBy("unique_key")
+            .agg(F.min(F.struct("source_file", "row_pos")).alias("w"), F.count(F.lit(1)).alias("copies"))
+            .select("unique_key", "w.source_file", "w.row_pos", "copies")
         )
-        .select("unique_key", "w.source_file", "w.row_pos", "w.month", "copies")
+    order = F.shiftleft(F.col("_file_rank"), _POS_BITS) + F.col("row_pos")
+    per_key = (
+        eligible.join(F.broadcast(ranks), "source_file")
+        .groupBy("unique_key")
+        .agg(F.min(order).alias("_o"), F.count(F.lit(1)).alias("copies"))
+    )
+    decoded = per_key.select(
+        "unique_key",
+        F.shiftright("_o", _POS_BITS).alias("_file_rank"),
+        (F.col("_o") - F.shiftleft(F.shiftright("_o", _POS_BITS), _POS_BITS)).alias("row_pos"),
+        "copies",
     )
+    return decoded.join(F.broadcast(ranks), "_file_rank").select("unique_key", "source_file", "row_pos", "copies")
 
 
 def annotate(monthly: DataFrame, as_of=None, winners: DataFrame | None = None) -> DataFrame:

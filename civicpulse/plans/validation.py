@@ -66,8 +66,11 @@ FROM raw_requests WHERE starts_with(source_file, '311_2')
 
 def keep_first_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first landed copy of each key, with the number of later copies dropped."""
-    winners = V.keep_first_winners(monthly(spark, data_dir))
-    return winners.select(
+    rows = monthly(spark, data_dir)
+    winners = V.keep_first_winners(rows)
+    # The winner's month is the landed row's own value: fetched by the row's full identity.
+    months = rows.select("unique_key", "source_file", "row_pos", "month")
+    return winners.join(months, ["unique_key", "source_file", "row_pos"]).select(
         "unique_key", "source_file", "row_pos", "month", (F.col("copies") - 1).alias("copies_dropped")
     )
 
