@@ -9,7 +9,6 @@ re-registers the same relations.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicpulse.operators import classifier as C
 from civicpulse.operators import serving as S

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from civicpulse.operators import monitoring as M
 
@@ -55,7 +54,6 @@ def test_monthly_volume_first_change_is_null(spark):
     clean = spark.createDataFrame(rows, "created_date timestamp_ntz")
     got = [tuple(r) for r in M.monthly_volume(clean).orderBy("month").collect()]
     assert got == [("2025-01", 2, None), ("2025-03", 1, -1)]
-    assert F is not None
 
 
 def test_closure_hours_match_exact_quantiles(spark):
