@@ -173,6 +173,7 @@ REPORT_SCHEMA = T.StructType(
 
 def evaluate(model: PipelineModel, test: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(summary, per-class) of the model's predictions on labelled test rows."""
+    ensure_checkpoint_dir(test.sparkSession)
     pairs = C.predict(model, test.select("unique_key", "text", "label")).select("label", "predicted")
     conf = E.confusion(pairs).checkpoint(eager=True)
     return E.summary(conf), E.per_class(conf)
