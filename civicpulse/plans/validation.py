@@ -89,8 +89,21 @@ FROM eligible WHERE rn = 1
 
 
 def validate_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows of the whole raw layer (steps 1 to 4, norms, flags) at the report time."""
-    return V.validate(monthly(spark, data_dir), REPORT_AS_OF)
+    """The validation job over the whole raw layer at the report time; returns the written clean layer.
+
+    The job writes the clean layer (partitioned by month, replaced as a whole), the quarantine
+    beside it and the quality report, all under a fresh folder of the session's shared folder.
+    """
+    written = _validated(spark, data_dir)
+    return read_clean_layer(spark, written["clean_path"]).select(*V.CLEAN_COLUMNS)
+
+
+def _validated(spark: SparkSession, data_dir: str) -> dict:
+    from civicpulse.session import scratch_dir
+    from civicpulse.sources import tables
+
+    work = scratch_dir(spark, "validation")
+    return run_validation(spark, tables.raw_requests(spark, data_dir), f"{work}/clean", f"{work}/reports", REPORT_AS_OF)
 
 
 CLEAN_SELECT_SQL = """
@@ -103,7 +116,8 @@ VALIDATE_RAW_LAYER_SQL = f"WITH {CLEAN_CTES_SQL}\nSELECT {CLEAN_SELECT_SQL} FROM
 
 
 def soft_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return validate_raw_layer(spark, data_dir).select("unique_key", *FLAGS)
+    """The six soft-failure flags of every clean row."""
+    return V.validate(monthly(spark, data_dir), REPORT_AS_OF).select("unique_key", *FLAGS)
 
 
 SOFT_QUALITY_FLAGS_SQL = f"WITH {CLEAN_CTES_SQL}\nSELECT unique_key, {', '.join(FLAGS)} FROM clean"
@@ -164,10 +178,11 @@ FROM stats
 
 
 def validation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every dropped monthly raw row with its reason and, for duplicates, the claiming row."""
-    rows = monthly(spark, data_dir)
-    winners = V.keep_first_winners(rows)
-    return V.rejects(V.annotate(rows, REPORT_AS_OF, winners), winners)
+    """Every dropped monthly raw row with its reason and, for duplicates, the claiming row.
+
+    Runs the validation job and returns the quarantine it wrote beside the clean layer.
+    """
+    return spark.read.parquet(_validated(spark, data_dir)["quarantine_path"])
 
 
 VALIDATION_REJECTS_SQL = f"""
