@@ -172,6 +172,20 @@ def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame | None:
         return None
 
 
+def pending_windows(
+    spark: SparkSession, start, end, manifest_dir: str, fetch_log: DataFrame | None = None, repull=None
+) -> DataFrame:
+    """Month windows of ``[start, end)`` still to pull: not landed per fetch log or manifest, or repulled."""
+    windows = I.month_windows(spark, start, end)
+    landed = spark.createDataFrame([], "month string")
+    if fetch_log is not None:
+        landed = landed.unionByName(I.landed_months(fetch_log))
+    manifest = read_manifest(spark, manifest_dir)
+    if manifest is not None:
+        landed = landed.unionByName(manifest.select("month"))
+    return I.landing_plan(windows, landed.distinct(), repull)
+
+
 def ingest(
     spark: SparkSession,
     start,
@@ -197,18 +211,8 @@ def ingest(
     from civicpulse.sources.landing import write_landing_json
     from civicpulse.sources.reports import stamp
 
-    windows = I.month_windows(spark, start, end)
-    landed = None
-    if fetch_log is not None:
-        landed = I.landed_months(fetch_log)
-    manifest = read_manifest(spark, manifest_dir)
-    if manifest is not None:
-        months = manifest.select("month")
-        landed = months if landed is None else landed.unionByName(months)
-    if landed is None:
-        landed = spark.createDataFrame([], "month string")
     # One row per month window: a small plan.
-    plan = I.landing_plan(windows, landed.distinct(), repull).orderBy("month").collect()
+    plan = pending_windows(spark, start, end, manifest_dir, fetch_log, repull).orderBy("month").collect()
     written = []
     for i in range(0, len(plan), max_parallel_windows):
         chunk = [

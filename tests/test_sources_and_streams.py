@@ -90,3 +90,27 @@ def test_remote_source_pages_each_window_until_a_short_page(spark):
     got = sorted((r["month"], r["unique_key"], r["row_pos"]) for r in df.collect())
     assert got == [("202503", "a", 0), ("202503", "b", 1), ("202503", "c", 2), ("202503", "d", 3)]
     assert df.rdd.getNumPartitions() == 2
+
+
+def test_ingestion_restarts_with_only_repull_months(spark):
+    from civicpulse.plans.ingestion import ingest, pending_windows
+
+    def make_fetch():
+        # Made-up upstream: one record per month window.
+        def fetch(url, params, token=None):
+            start = params["$where"].split("created_date >= '")[1][:19]
+            if int(params["$offset"]) > 0:
+                return []
+            return [{"unique_key": "k" + start[:7], "created_date": start + ".000"}]
+
+        return fetch
+
+    landing, manifest = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="manifest-") + "/m"
+    start, end = "2025-01-15 00:00:00", "2025-04-01 00:00:00"
+    first = ingest(spark, start, end, landing, manifest, fetch=make_fetch(), page_size=10, pause_seconds=0)
+    assert sorted(r["month"] for r in first.collect()) == ["202501", "202502", "202503"]
+    assert [r["month"] for r in pending_windows(spark, start, end, manifest).collect()] == []
+    again = pending_windows(spark, start, end, manifest, repull=["202502"]).collect()
+    assert [(r["month"], r["reason"]) for r in again] == [("202502", "repull")]
+    landed = read_landed_json(spark, landing)
+    assert sorted(r["unique_key"] for r in landed.collect()) == ["k2025-01", "k2025-02", "k2025-03"]
