@@ -31,7 +31,10 @@ def join_split_hot(
     fraction: float = DEFAULT_HOT_FRACTION,
 ) -> DataFrame:
     """Join ``many`` (several rows per key) with ``one_per_key`` without a hot-key straggler."""
-    hot = F.broadcast(hot_keys(key_counts, key, count_col, fraction))
+    heavy = hot_keys(key_counts, key, count_col, fraction)
+    if not heavy.limit(1).collect():
+        return many.join(one_per_key, key, how)
+    hot = F.broadcast(heavy)
     hot_partners = F.broadcast(one_per_key.join(hot, key, "left_semi"))
     many_hot = many.join(hot, key, "left_semi").join(hot_partners, key, how)
     many_cold = many.join(hot, key, "left_anti").join(one_per_key.join(hot, key, "left_anti"), key, how)
