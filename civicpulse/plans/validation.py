@@ -180,9 +180,13 @@ FROM stats
 def validation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dropped monthly raw row with its reason and, for duplicates, the claiming row.
 
-    Runs the validation job and returns the quarantine it wrote beside the clean layer.
+    The rows are written to the quarantine location beside the clean layer and read back.
     """
-    return spark.read.parquet(_validated(spark, data_dir)["quarantine_path"])
+    from civicpulse.session import scratch_dir
+    from civicpulse.sources import tables
+
+    path = f"{scratch_dir(spark, 'validation')}/clean_rejects"
+    return spark.read.parquet(write_quarantine(spark, tables.raw_requests(spark, data_dir), path, REPORT_AS_OF))
 
 
 VALIDATION_REJECTS_SQL = f"""
@@ -202,6 +206,26 @@ WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.source_file = m.source_file AND
 """
 
 
+def by_month_files(clean: DataFrame, months_per_year: int = 12) -> DataFrame:
+    """Cluster rows for a month-partitioned write: each month is spread over hash buckets of the key.
+
+    Repartitioning by month alone would send a whole month through one task; with
+    ``shuffle partitions / 12`` buckets a month is written by that many tasks, one file each.
+    """
+    partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, partitions // months_per_year)
+    bucket = F.pmod(F.xxhash64("unique_key"), F.lit(buckets))
+    return clean.repartition(partitions, "month", bucket)
+
+
+def write_quarantine(spark: SparkSession, raw: DataFrame, quarantine_path: str, as_of=None) -> str:
+    """Write every rejected monthly raw row, with its reason and claiming row, to ``quarantine_path``."""
+    rows = R.read_raw_monthly(raw)
+    winners = V.keep_first_winners(rows)
+    V.rejects(V.annotate(rows, as_of, winners), winners).write.mode("overwrite").parquet(quarantine_path)
+    return quarantine_path
+
+
 def read_clean_layer(spark: SparkSession, clean_path: str) -> DataFrame:
     """The written clean layer; ``month`` stays text (partition values are not type-inferred)."""
     return spark.read.parquet(clean_path).withColumn("month", F.col("month").cast("string"))
@@ -225,8 +249,7 @@ def run_validation(
     annotated = V.annotate(rows, as_of, winners).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (
-            V.clean_rows(annotated, ["source_file", "row_pos"])
-            .repartition("month")
+            by_month_files(V.clean_rows(annotated, ["source_file", "row_pos"]))
             .write.mode("overwrite")
             .partitionBy("month")
             .parquet(clean_path)
@@ -264,8 +287,7 @@ def rebuild_months(
     try:
         chosen = annotated.where(F.col("month").isin(months))
         (
-            V.clean_rows(chosen, ["source_file", "row_pos"])
-            .repartition("month")
+            by_month_files(V.clean_rows(chosen, ["source_file", "row_pos"]))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
