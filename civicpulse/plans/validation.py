@@ -91,8 +91,8 @@ FROM eligible WHERE rn = 1
 def validate_raw_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation job over the whole raw layer at the report time; returns the written clean layer.
 
-    The job writes the clean layer (partitioned by month, replaced as a whole), the quarantine
-    beside it and the quality report, all under a fresh folder of the session's shared folder.
+    The job writes the clean layer (partitioned by month, replaced as a whole) and the quality
+    report (per-file counters and totals) under a fresh folder of the session's shared folder.
     """
     written = _validated(spark, data_dir)
     return read_clean_layer(spark, written["clean_path"]).select(*V.CLEAN_COLUMNS)
@@ -103,7 +103,8 @@ def _validated(spark: SparkSession, data_dir: str) -> dict:
     from civicpulse.sources import tables
 
     work = scratch_dir(spark, "validation")
-    return run_validation(spark, tables.raw_requests(spark, data_dir), f"{work}/clean", f"{work}/reports", REPORT_AS_OF)
+    raw = tables.raw_requests(spark, data_dir)
+    return run_validation(spark, raw, f"{work}/clean", f"{work}/reports", REPORT_AS_OF, quarantine=False)
 
 
 CLEAN_SELECT_SQL = """
@@ -238,11 +239,12 @@ def run_validation(
     report_dir: str,
     as_of=None,
     quarantine_path: str | None = None,
+    quarantine: bool = True,
 ) -> dict:
     """Validate the whole raw layer into a clean layer, a quarantine and a quality report.
 
     The clean layer is replaced as a whole (a month without survivors must not keep stale files).
-    Returns the report as a dict with the path it was written to.
+    The quarantine is written beside it unless ``quarantine`` is False. Returns the written paths.
     """
     rows = R.read_raw_monthly(raw)
     winners = V.keep_first_winners(rows)
@@ -255,7 +257,8 @@ def run_validation(
             .parquet(clean_path)
         )
         quarantine_path = quarantine_path or clean_path.rstrip("/") + "_rejects"
-        V.rejects(annotated, winners).write.mode("overwrite").parquet(quarantine_path)
+        if quarantine:
+            V.rejects(annotated, winners).write.mode("overwrite").parquet(quarantine_path)
         stats = V.quality_stats(annotated)
         report = reports.quality_report(stats, V.STATS_COLUMNS, run_at=_dt.datetime.now(_dt.timezone.utc))
         path = reports.write_report(spark, report, report_dir, "quality")
