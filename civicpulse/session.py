@@ -34,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", os.environ.get("CIVICPULSE_DRIVER_MEMORY", "8g"))
     )
