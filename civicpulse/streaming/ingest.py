@@ -46,6 +46,25 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int
     )
 
 
+def landed_json_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+    """Landed JSON-array files (the landing format of the ingestion job) as a stream of raw rows.
+
+    ``source_file`` comes from the landed file's folder and ``landed_at`` from the file's write
+    time, so the stream carries the same lineage as the raw layer.
+    """
+    from civicpulse.sources.landing import parse_landed
+
+    files = (
+        spark.readStream.format("text")
+        .option("wholetext", True)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .schema("value string, source_file string")
+        .load(landing_dir)
+        .withColumn("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+    )
+    return parse_landed(files, ["landed_at"])
+
+
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 

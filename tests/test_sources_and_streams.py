@@ -114,3 +114,14 @@ def test_ingestion_restarts_with_only_repull_months(spark):
     assert [(r["month"], r["reason"]) for r in again] == [("202502", "repull")]
     landed = read_landed_json(spark, landing)
     assert sorted(r["unique_key"] for r in landed.collect()) == ["k2025-01", "k2025-02", "k2025-03"]
+
+
+def test_keep_first_stream_over_landed_json_files(spark):
+    landing = tempfile.mkdtemp(prefix="json-land-")
+    state, ckpt = tempfile.mkdtemp(prefix="state-"), tempfile.mkdtemp(prefix="ckpt-")
+    write_landing_json(spark.createDataFrame(FIRST, SCHEMA), landing)
+    write_landing_json(spark.createDataFrame(SECOND, SCHEMA), landing)
+    stream = SI.landed_json_stream(spark, landing)
+    SI.start_keep_first(stream, state, ckpt, "2025-11-21 00:00:00", {"availableNow": True}).awaitTermination()
+    accepted = {(r["unique_key"], r["source_file"]) for r in SI.accepted_rows(spark, state).collect()}
+    assert accepted == {("1", "311_202508_a.json"), ("2", "311_202508_a.json"), ("3", "311_202508_b.json")}
