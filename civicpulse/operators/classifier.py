@@ -226,9 +226,6 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _vocab_terms(model: PipelineModel) -> list[str]:
-    cv = next(s for s in model.stages if s.__class__.__name__ == "CountVectorizerModel")
-    return list(cv.vocabulary)
 
 
 def labels_of(model: PipelineModel) -> list[str]:

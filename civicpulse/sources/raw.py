@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.schema import LINEAGE, MONTHLY_PREFIX, RAW_FIELDS, SAMPLE_PREFIX
+from civicpulse.schema import MONTHLY_PREFIX, RAW_FIELDS, SAMPLE_PREFIX
 
 
 def monthly_rows(raw: DataFrame) -> DataFrame:
@@ -30,7 +30,3 @@ def file_kind(source_file) -> "F.Column":
         .otherwise(F.lit("other"))
     )
 
-
-def with_lineage_columns(df: DataFrame) -> DataFrame:
-    """Keep the fields and lineage columns in their canonical order."""
-    return df.select(*RAW_FIELDS, *LINEAGE)

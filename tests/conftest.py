@@ -20,12 +20,3 @@ def spark():
 def data_root():
     return os.environ["TEST_DATA_DIR"]
 
-
-@pytest.fixture(scope="session")
-def small_dir(data_root):
-    return os.path.join(data_root, "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def mid_dir(data_root):
-    return os.path.join(data_root, "sf0.01")
