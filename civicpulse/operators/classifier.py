@@ -200,20 +200,25 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def coefficients(spark, model: PipelineModel) -> DataFrame:
     """(label, term, coefficient) rows plus one '<intercept>' row per label.
 
-    The coefficient matrix is part of the fitted model and already lives on the driver.
+    The coefficient matrix is part of the fitted model and already lives on the driver; it is
+    handed to Spark as one columnar (Arrow) batch rather than row by row.
     """
+    import numpy as np
+    import pandas as pd
+
     cv = next(s for s in model.stages if s.__class__.__name__ == "CountVectorizerModel")
     lr = next(s for s in model.stages if s.__class__.__name__ == "LogisticRegressionModel")
-    to_label = next(s for s in model.stages if s.__class__.__name__ == "IndexToString")
-    labels = to_label.getLabels()
-    vocab = cv.vocabulary
-    matrix = lr.coefficientMatrix.toArray()
-    intercepts = lr.interceptVector.toArray()
-    rows = []
-    for k, label in enumerate(labels):
-        rows.extend((label, term, float(v)) for term, v in zip(vocab, matrix[k]))
-        rows.append((label, "<intercept>", float(intercepts[k])))
-    return spark.createDataFrame(rows, "label string, term string, coefficient double")
+    labels = np.array(labels_of(model), dtype=object)
+    vocab = np.array(list(cv.vocabulary) + ["<intercept>"], dtype=object)
+    matrix = np.hstack([lr.coefficientMatrix.toArray(), lr.interceptVector.toArray()[:, None]])
+    frame = pd.DataFrame(
+        {
+            "label": np.repeat(labels, len(vocab)),
+            "term": np.tile(vocab, len(labels)),
+            "coefficient": matrix.ravel().astype(float),
+        }
+    )
+    return spark.createDataFrame(frame, "label string, term string, coefficient double")
 
 
 def save(model: PipelineModel, model_dir: str, name: str) -> str:
