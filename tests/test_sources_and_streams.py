@@ -125,3 +125,16 @@ def test_keep_first_stream_over_landed_json_files(spark):
     SI.start_keep_first(stream, state, ckpt, "2025-11-21 00:00:00", {"availableNow": True}).awaitTermination()
     accepted = {(r["unique_key"], r["source_file"]) for r in SI.accepted_rows(spark, state).collect()}
     assert accepted == {("1", "311_202508_a.json"), ("2", "311_202508_a.json"), ("3", "311_202508_b.json")}
+
+
+def test_keep_first_stream_with_several_files_per_batch(spark):
+    landing = tempfile.mkdtemp(prefix="land-")
+    state, ckpt = tempfile.mkdtemp(prefix="state-"), tempfile.mkdtemp(prefix="ckpt-")
+    spark.createDataFrame(FIRST, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    spark.createDataFrame(SECOND, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    stream = SI.landing_stream(spark, landing, files_per_trigger=2)
+    SI.start_keep_first(stream, state, ckpt, "2025-11-21 00:00:00", {"availableNow": True}).awaitTermination()
+    accepted = {(r["unique_key"], r["source_file"]) for r in SI.accepted_rows(spark, state).collect()}
+    assert accepted == {("1", "311_202508_a.json"), ("2", "311_202508_a.json"), ("3", "311_202508_b.json")}
+    stats = {r["source_file"]: r["dropped_duplicate_unique_key"] for r in SI.file_stats(spark, state).collect()}
+    assert stats == {"311_202508_a.json": 1, "311_202508_b.json": 1}
