@@ -113,3 +113,18 @@ def unscored(clean: DataFrame, predictions: DataFrame, model_file: str) -> DataF
     return clean.join(done, "unique_key", "left_anti")
 
 
+
+
+def agreement_by_month(clean: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per stored version and creation month: scored requests and the share matching the agency.
+
+    Each version's latest prediction per key is joined to the clean rows (one row per key on both
+    sides); a NULL agency counts as a miss.
+    """
+    latest = latest_predictions(predictions)
+    rows = clean.select("unique_key", "agency", F.date_format("created_date", "yyyy-MM").alias("month"))
+    joined = latest.join(rows, "unique_key")
+    hit = F.when(F.col("agency") == F.col("predicted_agency"), F.lit(1.0)).otherwise(F.lit(0.0))
+    return joined.groupBy("model_file", "month").agg(
+        F.count(F.lit(1)).alias("scored"), F.round(F.lit(100.0) * F.avg(hit), 2).alias("pct_match")
+    )

@@ -235,3 +235,23 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's read-only SQL over the served relations (here: agreement by complaint type)."""
     register_stored_relations(spark, data_dir)
     return run_sql(spark, ADHOC_EXAMPLE)
+
+
+def prediction_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each stored model version's predictions match the recorded agency, month by month."""
+    clean = clean_layer(spark, data_dir).select("unique_key", "agency", "created_date")
+    return S.agreement_by_month(clean, tables.agency_predictions(spark, data_dir))
+
+
+PREDICTION_ACCURACY_BY_MONTH_SQL = f"""WITH {CLEAN_CTES_SQL},
+p AS (
+    SELECT model_file, unique_key, predicted_agency FROM (
+        SELECT *, row_number() OVER (PARTITION BY model_file, unique_key ORDER BY scored_at DESC, predicted_agency DESC) AS r
+        FROM agency_predictions
+    ) WHERE r = 1
+)
+SELECT p.model_file, strftime(c.created_date, '%Y-%m') AS month, count(*) AS scored,
+       round(100.0::DOUBLE * avg(CASE WHEN c.agency = p.predicted_agency THEN 1.0 ELSE 0.0 END)::DOUBLE, 2) AS pct_match
+FROM p JOIN clean c ON p.unique_key = c.unique_key
+GROUP BY 1, 2
+"""
