@@ -428,3 +428,23 @@ def validate_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 VALIDATE_NEW_FILES_SQL = f"""WITH {CLEAN_CTES_SQL}
 SELECT {', '.join(INCREMENTAL_COLUMNS)} FROM clean
 """
+
+
+def read_quality_history(spark: SparkSession, report_dir: str) -> DataFrame:
+    """Run totals of every quality report under ``report_dir``, one row per run, oldest first."""
+    totals = [f"totals.{c}" for c in ["files", *V.STATS_COLUMNS]]
+    reports_df = spark.read.json(f"{report_dir.rstrip('/')}/quality/*")
+    run = F.regexp_extract(F.col("_metadata.file_path"), r"/quality/([^/]+)/", 1)
+    return reports_df.select(run.alias("run"), F.col("run_at").cast("timestamp_ntz").alias("run_at"), *totals)
+
+
+def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality totals of successive incremental validation runs (files landed before a point, then the rest)."""
+    from civicpulse.session import scratch_dir
+    from civicpulse.sources import tables
+
+    state = scratch_dir(spark, "incremental")
+    raw = tables.raw_requests(spark, data_dir)
+    validate_new(spark, raw.where(F.col("landed_at") < F.lit(INCREMENTAL_SPLIT_AT).cast("timestamp_ntz")), state, REPORT_AS_OF)
+    validate_new(spark, raw, state, REPORT_AS_OF)
+    return read_quality_history(spark, f"{state}/reports")

@@ -50,3 +50,14 @@ def test_enriched_view_keeps_the_row_count(spark, data_root):
     view = serving.enriched_requests_view(spark, data_dir)
     assert view.count() == clean
     assert view.select("unique_key").distinct().count() == clean
+
+
+def test_quality_history_runs_add_up_to_the_clean_layer(spark, data_root):
+    from civicpulse.plans import validation
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    history = validation.quality_report_history(spark, data_dir).orderBy("run").collect()
+    assert len(history) == 2
+    assert sum(r["rows_out"] for r in history) == common.clean_layer(spark, data_dir).count()
+    monthly = common.monthly(spark, data_dir).count()
+    assert sum(r["rows_in"] for r in history) == monthly
