@@ -68,3 +68,23 @@ def latest_predictions(predictions: DataFrame, model_file: str | None = None) ->
     return p.groupBy("model_file", "unique_key").agg(best.alias("b")).select(
         "model_file", "unique_key", F.col("b.predicted_agency").alias("predicted_agency")
     )
+
+
+def confusion_texts(pairs_with_text: DataFrame, per_pair: int = 3) -> DataFrame:
+    """For each confused (label, predicted) pair, the texts carrying most of its rows.
+
+    Rows are first counted per (label, predicted, text) -- one row per distinct text of a pair --
+    and only those counts are ranked within each pair. A top-k report: ``per_pair`` texts a pair.
+    """
+    from pyspark.sql import Window
+
+    confused = pairs_with_text.where(F.col("label") != F.col("predicted"))
+    counts = confused.groupBy("label", "predicted", "text").agg(F.count(F.lit(1)).alias("n"))
+    pair_total = Window.partitionBy("label", "predicted")
+    ranked = counts.withColumns(
+        {
+            "pair_rows": F.sum("n").over(pair_total),
+            "rank": F.row_number().over(pair_total.orderBy(F.col("n").desc(), F.col("text"))).cast("bigint"),
+        }
+    )
+    return ranked.where(F.col("rank") <= per_pair).select("label", "predicted", "pair_rows", "rank", "text", "n")

@@ -16,13 +16,17 @@ from civicpulse.sources import tables
 EVALUATED_MODEL = "agency_model_20251121T020503Z.joblib"
 
 
-def holdout_pairs(spark: SparkSession, data_dir: str, model_file: str = EVALUATED_MODEL) -> DataFrame:
+def holdout_pairs(
+    spark: SparkSession, data_dir: str, model_file: str = EVALUATED_MODEL, with_text: bool = False
+) -> DataFrame:
+    """(label, predicted[, text]) of every held-out row under one stored model version."""
     rows, _, _ = labelled(spark, data_dir)
-    test = rows.where(F.col("split") == "test").select("unique_key", "label")
+    test = rows.where(F.col("split") == "test").select("unique_key", "label", "text")
     preds = E.latest_predictions(tables.agency_predictions(spark, data_dir), model_file)
     # One prediction per key on both sides: an ordinary key-balanced join.
     joined = test.join(preds.select("unique_key", "predicted_agency"), "unique_key", "left")
-    return joined.select("label", F.coalesce("predicted_agency", F.lit(E.MISSING)).alias("predicted"))
+    cols = ["label", F.coalesce("predicted_agency", F.lit(E.MISSING)).alias("predicted")]
+    return joined.select(*cols, *(["text"] if with_text else []))
 
 
 def holdout_metrics_from_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +83,28 @@ SELECT CAST(sum(support) AS BIGINT) AS test_rows, round(sum(correct) / sum(suppo
        round(avg(f1), 4) AS macro_f1, round(sum(f1 * support) / sum(support)::DOUBLE, 4) AS weighted_f1
 FROM f
 """
+
+
+def confusion_texts_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three texts carrying most rows of each confused (label, predicted) holdout pair."""
+    return E.confusion_texts(holdout_pairs(spark, data_dir, with_text=True), 3)
+
+
+CONFUSION_TEXTS_BY_PAIR_SQL = f"""WITH {_TEXT_CTES_SQL},
+pred AS (
+    SELECT unique_key, predicted_agency FROM (
+        SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY scored_at DESC, predicted_agency DESC) AS r
+        FROM agency_predictions WHERE model_file = '{EVALUATED_MODEL}'
+    ) WHERE r = 1
+),
+pt AS (
+    SELECT l.label, coalesce(p.predicted_agency, '<none>') AS predicted, l.text
+    FROM labelled l LEFT JOIN pred p ON l.unique_key = p.unique_key WHERE l.split = 'test'
+),
+c AS (SELECT label, predicted, text, count(*) AS n FROM pt WHERE label <> predicted GROUP BY 1, 2, 3),
+r AS (
+    SELECT *, sum(n) OVER (PARTITION BY label, predicted) AS pair_rows,
+           row_number() OVER (PARTITION BY label, predicted ORDER BY n DESC, text) AS rank FROM c
+)
+SELECT label, predicted, pair_rows, CAST(rank AS BIGINT) AS rank, text, n FROM r WHERE rank <= 3
+"""
