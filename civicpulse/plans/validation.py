@@ -344,7 +344,7 @@ INCREMENTAL_COLUMNS = [
 
 def _incremental_commits(spark: SparkSession, state_path: str):
     try:
-        commits = spark.read.json(f"{state_path}/_commits")
+        commits = spark.read.schema("seq long, watermark string, files array<string>").json(f"{state_path}/_commits")
     except Exception:
         return None
     return commits.orderBy(F.col("seq").desc()).first()
