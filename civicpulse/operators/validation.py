@@ -9,9 +9,10 @@ Order matters and follows the policy:
 
 A key claimed in step 2 stays claimed even when its row is dropped in step 4.
 
-Keep-first is computed as an aggregate (``min`` of the lineage struct per key, which Spark
-combines map-side) followed by a join on the full (key, file, position) triple. Unlike a window
-partitioned by key, neither step sends all copies of a heavy key to one task.
+Keep-first is computed as an aggregate -- the per-key ``min`` of a long packing the landed file's
+rank and the row position, which Spark combines map-side in a hash aggregate -- followed by a join
+on the full (key, file, position) triple. Unlike a window partitioned by key, neither step sends
+all copies of a heavy key to one task.
 """
 
 from __future__ import annotations
