@@ -226,3 +226,9 @@ def closure_hours_by_agency(clean: DataFrame, accuracy: int = 10_000) -> DataFra
     return closed.groupBy("agency").agg(F.count(F.lit(1)).alias("closed_rows"), quantiles.alias("q")).select(
         "agency", "closed_rows", F.col("q")[0].alias("median_hours"), F.col("q")[1].alias("p90_hours")
     )
+
+
+def workload_by_borough(clean: DataFrame) -> DataFrame:
+    """Requests per creation month, recorded agency and normalised borough (one aggregate)."""
+    month = F.date_format("created_date", "yyyy-MM").alias("month")
+    return clean.groupBy(month, "agency", "borough_norm").agg(F.count(F.lit(1)).alias("requests"))

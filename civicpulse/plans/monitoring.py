@@ -327,3 +327,14 @@ def closure_time_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each recorded agency takes to close requests (median and 90th percentile hours)."""
     cols = ["agency", "created_date", "closed_date", "flag_closed_before_created"]
     return M.closure_hours_by_agency(clean_layer(spark, data_dir).select(*cols))
+
+
+def agency_workload_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each recorded agency's requests come from: requests per month, agency and borough."""
+    return M.workload_by_borough(clean_layer(spark, data_dir).select("created_date", "agency", "borough_norm"))
+
+
+AGENCY_WORKLOAD_BY_BOROUGH_SQL = f"""WITH {CLEAN_CTES_SQL}
+SELECT strftime(created_date, '%Y-%m') AS month, agency, borough_norm, count(*) AS requests
+FROM clean GROUP BY 1, 2, 3
+"""
