@@ -5,11 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpulse.llm.bpe import encode_and_decode
+from civicpulse.llm.decontamination import find_leaks
+from civicpulse.llm.fingerprints import compare_with_edits
+from civicpulse.llm.language_id import fit_profiles, predict_languages
+from civicpulse.llm.near_duplicates import near_duplicates
 from civicpulse.llm.recompression import drop_repeated_words
 from civicpulse.llm.suffix_array import drop_repeated_bytes
 from civicpulse.llm.token_files import read_token_shards, write_token_shards
+from civicpulse.llm.toxicity import fit_toxicity, score_toxicity
+from civicpulse.llm.warc import page_captures, read_captures, write_pages
 from civicpulse.session import ensure_checkpoint_dir, scratch_dir
 from civicpulse.sources.tables import table_path
 
@@ -44,3 +51,41 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digests of each document's token ids and of the text they decode to."""
     return encode_and_decode(_read(spark, data_dir, "documents"), word_tokenizer())
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their 5-word shingles, and the one to keep of each."""
+    return near_duplicates(_read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item with at most a fifth of its words edited."""
+    return find_leaks(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages as they come back from web archives: length and digest of the payload, and what repeats."""
+    path = scratch_dir(spark, "warc")
+    write_pages(_read(spark, data_dir, "pages"), path, "2025-01-01T00:00:00Z")
+    return page_captures(read_captures(spark, path, keep_payload=False))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a third of the documents is held out from the profiles."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    profiles = fit_profiles(docs.where(~held_out))
+    return predict_languages(docs.select("doc_id", "text"), profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; the labels of a quarter of the documents are held out from training."""
+    docs, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and of an edited copy, and how alike they and the next document's are."""
+    return compare_with_edits(_read(spark, data_dir, "documents"))
