@@ -112,8 +112,10 @@ def _find_spans(window: int):
                 if len(words) < window:
                     continue
                 reach = max(1, window // 2)
-                doc, start, windows, anchor = spans_of(symbol_ranks(words, first, reach), first, window, reach)
-                content = SliceHasher(words)(start, start + windows + window - 1)
+                slices = SliceHasher(words)
+                names = np.append(slices.fixed(reach), words[: reach - 1])  # no anchor is so near the end
+                doc, start, windows, anchor = spans_of(symbol_ranks(words, first, reach), names, first, window, reach)
+                content = slices(start, start + windows + window - 1)
                 parts.append((anchor, content.view(np.int64), ids[at + doc], start - first[doc], windows))
             yield span_batches(parts)
 

@@ -48,13 +48,14 @@ def unpack(column: pa.Array) -> list[bytes]:
     return [open_.decompress(t.as_buffer()) for t in column]
 
 
-def spans_of(ranks: np.ndarray, first: np.ndarray, width: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def spans_of(ranks: np.ndarray, names: np.ndarray, first: np.ndarray, width: int, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: document index, first window, number of windows, the anchor.
 
     `ranks` has a content-derived value for every position of the joined documents, which depends on no
-    more than `reach` positions from there; `first` has the documents' first positions and the total. A
-    window's anchor is the leftmost position of the least rank that depends on nothing outside of it, so
-    equal windows have equal anchors at equal distances, and no span holds two equal windows.
+    more than `reach` positions from there, and `names` a hash of those positions; `first` has the documents'
+    first positions and the total. A window's anchor is the name at the leftmost position of the least rank
+    that depends on nothing outside the window. So equal windows have equal anchors at equal distances, and
+    no span holds two equal windows.
     """
     lengths = np.diff(first)
     empty = np.zeros(0, dtype=np.int64)
@@ -74,7 +75,7 @@ def spans_of(ranks: np.ndarray, first: np.ndarray, width: int, reach: int) -> tu
     keep = ~closed[begin]
     begin, windows = begin[keep], windows[keep]
     at = begin + ((marks[begin] - begin.astype(np.uint64)) & np.uint64(_PLACES - 1)).astype(np.int64)
-    return np.repeat(np.arange(len(lengths)), lengths)[begin], begin, windows, ranks[at].view(np.int64)
+    return np.repeat(np.arange(len(lengths)), lengths)[begin], begin, windows, names[at].view(np.int64)
 
 
 def span_batches(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:

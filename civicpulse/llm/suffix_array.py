@@ -30,7 +30,8 @@ from civicpulse.llm.repeats import (
 
 #: Bytes of spans that one suffix array takes; anchors never share a span with another array.
 ARRAY_BYTES = 1 << 18
-#: Anchors with more spans than this have their windows compared by Spark, one by one.
+#: Spans of an anchor that has more than this are cut again by longer anchors; where that leaves as many,
+#: Spark compares their windows one by one.
 CROWD = 1000
 _RESULT = pa.schema(
     [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())]
@@ -97,26 +98,45 @@ def shares_prefix(text: np.ndarray, order: np.ndarray, width: int) -> np.ndarray
     return same
 
 
-def _find_spans(width: int):
-    reach = max(1, width // 6)
+def _spans(data: np.ndarray, offsets: np.ndarray, width: int, reach: int) -> tuple[np.ndarray, ...]:
+    """Text index, start in the text, number of windows, anchor and content of all spans."""
+    hashes = SliceHasher(byte_values()[data])
+    grams = np.append(hashes.fixed(reach), np.full(min(reach - 1, len(data)), (1 << 64) - 1, dtype=np.uint64))
+    doc, start, windows, anchor = spans_of(grams, grams, offsets, width, reach)
+    return doc, start - offsets[doc], windows, anchor, hashes(start, start + windows + width - 1).view(np.int64)
+
 
+def _find_spans(width: int):
     def find(batches):
         for batch in batches:
             ids, parts = batch.column("id").to_numpy(zero_copy_only=False), []
             for at, data, offsets in pieces(*text_bytes(batch.column("text"))):
-                if len(data) < width:
-                    continue
-                hashes = SliceHasher(byte_values()[data])
-                grams = hashes.fixed(reach)
-                ranks = np.append(grams, np.full(len(data) - len(grams), (1 << 64) - 1, dtype=np.uint64))
-                doc, start, windows, anchor = spans_of(ranks, offsets, width, reach)
-                content = hashes(start, start + windows + width - 1)
-                parts.append((anchor, content.view(np.int64), ids[at + doc], start - offsets[doc], windows))
+                if len(data) >= width:
+                    doc, start, windows, anchor, content = _spans(data, offsets, width, max(1, width // 6))
+                    parts.append((anchor, content, ids[at + doc], start, windows))
             yield span_batches(parts)
 
     return find
 
 
+def _split_spans(width: int):
+    """The spans asked for, cut anew by anchors that reach over three quarters of a window."""
+
+    def split(batches):
+        for batch in batches:
+            parts = []
+            for id_, text, spans in zip(batch.column("id").to_pylist(), unpack(batch.column("packed")), batch.column("spans")):
+                begin, count = (spans.values.field(k).to_numpy().astype(np.int64) for k in (1, 2))
+                strings = [text[a:b] for a, b in zip(begin.tolist(), (begin + count + width - 1).tolist())]
+                data, offsets = np.frombuffer(b"".join(strings), dtype=np.uint8), np.cumsum([0, *map(len, strings)])
+                if len(data) >= width:
+                    string, start, windows, anchor, content = _spans(data, offsets, width, max(1, width * 3 // 4))
+                    parts.append((anchor, content, np.full(len(start), id_), begin[string] + start, windows))
+            yield span_batches(parts)
+
+    return split
+
+
 def _take_strings(width: int):
     """The bytes of the spans asked for."""
 
@@ -212,18 +232,23 @@ def drop_repeated_bytes(docs: DataFrame, width: int = 200, id_col: str = "doc_id
     """
     docs = identified(docs, id_col, text_col)
     spans = settle(docs.where("id IS NOT NULL").mapInArrow(_find_spans(width), SPAN_SCHEMA)).checkpoint()
-    unclear = spans.where("mixed AND NOT earlier")
     texts = packed_texts(docs)
-    strings = texts.join(by_document(unclear.where(F.col("crowd") <= CROWD), "anchor", "start", "windows"), "id")
+
+    def asked_for(spans: DataFrame) -> DataFrame:
+        return texts.join(by_document(spans, "anchor", "start", "windows"), "id")
+
+    unclear, few = "mixed AND NOT earlier", F.col("crowd") <= CROWD
+    finer = settle(asked_for(spans.where(unclear).where(~few)).mapInArrow(_split_spans(width), SPAN_SCHEMA)).checkpoint()
     matched = (
-        strings.mapInArrow(_take_strings(width), "anchor long, id long, start int, string binary")
+        asked_for(spans.unionByName(finer).where(unclear).where(few))
+        .mapInArrow(_take_strings(width), "anchor long, id long, start int, string binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id", "start")
         .mapInArrow(_match_strings(width, ARRAY_BYTES), "id long, start int, windows int")
     )
-    crowded = texts.join(by_document(unclear.where(F.col("crowd") > CROWD), "anchor", "start", "windows"), "id")
-    single = settle(crowded.mapInArrow(single_windows(lambda text: byte_values()[text], width), SPAN_SCHEMA))
-    gone = spans.where("shared").select("id", "start", "windows").unionByName(matched).unionByName(single.where("shared").select("id", "start", "windows"))
+    single = settle(asked_for(finer.where(unclear).where(~few)).mapInArrow(single_windows(lambda text: byte_values()[text], width), SPAN_SCHEMA))
+    found = [x.where("shared").select("id", "start", "windows") for x in (spans, finer, single)]
+    gone = matched.unionByName(found[0]).unionByName(found[1]).unionByName(found[2])
     return texts.join(by_document(gone, "start", "windows"), "id", "left").mapInArrow(
         _cut(width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
