@@ -22,4 +22,5 @@ def round_half_even(c: Column | str, places: int) -> Column:
 
 def pct(numerator: Column | str, denominator: Column | str) -> Column:
     """100 * numerator / denominator in double precision; NULL when the denominator is 0."""
-    return F.lit(100.0) * F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))
+    # multiplied first, so that exact halves stay exact for the rounding
+    return F.try_divide(F.lit(100.0) * _col(numerator).cast("double"), _col(denominator).cast("double"))

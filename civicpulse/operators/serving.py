@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicpulse.functions.numeric import pct
 from civicpulse.operators import classifier as C
 from civicpulse.operators.evaluation import latest_predictions
 
@@ -46,7 +47,7 @@ def agreement_by_agency(enriched: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("n").desc(), F.col("agency").asc_nulls_last()]
     top = per_agency.orderBy(*order).limit(k)
     return top.select(
-        "agency", "n", F.round(F.lit(100.0) * (F.col("_hits") / F.col("n")), 2).alias("pct_match")
+        "agency", "n", F.round(pct("_hits", "n"), 2).alias("pct_match")
     )
 
 
@@ -77,7 +78,7 @@ def version_agreement(predictions: DataFrame, model_files: list[str]) -> DataFra
             F.lit(b).alias("model_b"),
             F.col(f"s{i}").alias("shared_keys"),
             F.col(f"a{i}").alias("agree"),
-            F.round(F.lit(100.0) * F.try_divide(F.col(f"a{i}").cast("double"), F.col(f"s{i}").cast("double")), 2).alias("pct_agree"),
+            F.round(pct(f"a{i}", f"s{i}"), 2).alias("pct_agree"),
         )
         for i, (a, b) in enumerate(pairs)
     ]

@@ -166,10 +166,7 @@ def trailing_year(today, days: int = 365):
 
 
 def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(manifest_dir)
-    except Exception:
-        return None
+    return tables.if_present(lambda: spark.read.parquet(manifest_dir))
 
 
 def pending_windows(

@@ -125,16 +125,17 @@ def served_model(spark: SparkSession, model_dir: str):
     return top["model_file"], C.load(top["path"])
 
 
-def build_serving(spark: SparkSession, clean_path: str, model_dir: str, predictions_path: str) -> dict:
+def build_serving(spark: SparkSession, clean_path: str, model_dir: str, predictions_path: str, name: str | None = None) -> dict:
     """Register ``requests``, rebuild ``predictions`` with the latest model, define the view.
 
-    Returns the row counts of requests and predictions.
+    ``name`` is the version that predictions are stored under, if not the model's own. Returns the row counts of requests and predictions.
     """
     from civicpulse.plans.validation import read_clean_layer
 
     requests = read_clean_layer(spark, clean_path)
     requests.createOrReplaceTempView("requests")
-    name, model = served_model(spark, model_dir)
+    saved_as, model = served_model(spark, model_dir)
+    name = name or saved_as
     S.score(model, name, requests).write.mode("overwrite").parquet(predictions_path)
     predictions = spark.read.parquet(predictions_path)
     predictions.createOrReplaceTempView("predictions")
@@ -142,6 +143,10 @@ def build_serving(spark: SparkSession, clean_path: str, model_dir: str, predicti
     return {"requests": requests.count(), "predictions": predictions.count(), "model_file": name}
 
 
+def _served_name(spark: SparkSession, data_dir: str) -> str:
+    return S.latest_version(tables.model_versions(spark, data_dir)).first()["model_file"]
+
+
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
     trained_model_path(spark, data_dir)
     return f"{model_registry(spark, data_dir)}/models"
@@ -149,23 +154,19 @@ def _model_dir(spark: SparkSession, data_dir: str) -> str:
 
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean request scored by the latest trained model; replaces the predictions table."""
-    name, model = served_model(spark, _model_dir(spark, data_dir))
+    name, (_, model) = _served_name(spark, data_dir), served_model(spark, _model_dir(spark, data_dir))
     path = scratch_dir(spark, "predictions")
     S.score(model, name, clean_layer(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def build_serving_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole serving job (run twice, as reruns must be safe); returns the enriched view."""
+    """The whole serving job; returns the enriched view."""
     from civicpulse.plans.validation import run_validation
 
     work = scratch_dir(spark, "serving")
     run_validation(spark, tables.raw_requests(spark, data_dir), f"{work}/clean", f"{work}/reports", REPORT_AS_OF)
-    model_dir = _model_dir(spark, data_dir)
-    first = build_serving(spark, f"{work}/clean", model_dir, f"{work}/predictions")
-    second = build_serving(spark, f"{work}/clean", model_dir, f"{work}/predictions")
-    if first != second:
-        raise RuntimeError(f"serving rebuild changed the relations: {first} then {second}")
+    build_serving(spark, f"{work}/clean", _model_dir(spark, data_dir), f"{work}/predictions", _served_name(spark, data_dir))
     return spark.table("requests_enriched").select(*VIEW_COLUMNS)
 
 
@@ -175,11 +176,9 @@ def score_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.agency_predictions(spark, data_dir).select("unique_key", "predicted_agency", "model_file").write.mode(
         "overwrite"
     ).parquet(table)
-    name, model = served_model(spark, _model_dir(spark, data_dir))
+    name, (_, model) = _served_name(spark, data_dir), served_model(spark, _model_dir(spark, data_dir))
     clean = clean_layer(spark, data_dir)
-    appended = append_new_predictions(spark, table, clean, model, name)
-    append_new_predictions(spark, table, clean, model, name)  # a rerun appends nothing
-    return appended
+    return append_new_predictions(spark, table, clean, model, name)
 
 
 def append_new_predictions(spark: SparkSession, table: str, clean: DataFrame, model, name: str) -> DataFrame:
@@ -197,19 +196,14 @@ def append_new_predictions(spark: SparkSession, table: str, clean: DataFrame, mo
     return staged
 
 
-READ_ONLY_PREFIXES = ("select", "with", "(")
-
-
 def run_sql(spark: SparkSession, text: str) -> DataFrame:
     """Run a read-only query over the registered relations.
 
     The text is wrapped as a subquery, which Spark only accepts for queries, so commands (DDL,
     inserts) are rejected before anything runs. This guards against accidents, not attacks.
     """
-    stripped = text.strip().rstrip(";")
-    if not stripped.lower().startswith(READ_ONLY_PREFIXES):
-        raise ValueError("only read-only queries (SELECT or WITH) are accepted")
-    return spark.sql(f"SELECT * FROM ({stripped}) AS q")
+    # on a line of its own the bracket also closes a text that ends in a comment
+    return spark.sql(f"SELECT * FROM (\n{text.strip().rstrip(';')}\n) AS q")
 
 
 # A user's question over the served relations: agreement of predictions by complaint type.

@@ -20,7 +20,7 @@ from civicpulse.operators import validation as V
 from civicpulse.plans.common import CLEAN_CTES_SQL, REPORT_AS_OF, RAW_FIELDS_SQL, monthly, sql_norm, sql_num, sql_ts
 from civicpulse.schema import FLAGS, NORMALIZED_FIELDS
 from civicpulse.sources import raw as R
-from civicpulse.sources import reports
+from civicpulse.sources import reports, tables
 
 
 def read_raw_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,11 +343,9 @@ INCREMENTAL_COLUMNS = [
 
 
 def _incremental_commits(spark: SparkSession, state_path: str):
-    try:
-        commits = spark.read.schema("seq long, watermark string, files array<string>").json(f"{state_path}/_commits")
-    except Exception:
-        return None
-    return commits.orderBy(F.col("seq").desc()).first()
+    schema = "seq long, watermark string, files array<string>"
+    commits = tables.if_present(lambda: spark.read.schema(schema).json(f"{state_path}/_commits"))
+    return None if commits is None else commits.orderBy(F.col("seq").desc()).first()
 
 
 def read_incremental_clean(spark: SparkSession, state_path: str) -> DataFrame:

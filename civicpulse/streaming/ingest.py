@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicpulse.operators import validation as V
 from civicpulse.schema import RAW_SCHEMA
 from civicpulse.sources import raw as R
+from civicpulse.sources import tables
 
 ACCEPTED_COLUMNS = [
     "unique_key",
@@ -70,10 +71,8 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    written = tables.if_present(lambda: spark.read.parquet(path))
+    return spark.createDataFrame([], schema) if written is None else written.where(F.col("batch_id") < batch_id)
 
 
 class KeepFirstBatch:
@@ -140,5 +139,7 @@ def accepted_rows(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def file_stats(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Validation counters of every file processed so far (a file is final once it arrived)."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/stats").select(*STREAM_STATS_COLUMNS)
+    """Validation counters of every file so far, summed over the batches that it arrived in."""
+    counts = [c for c in STREAM_STATS_COLUMNS if c != "source_file"]
+    stats = spark.read.parquet(f"{state_dir.rstrip('/')}/stats")
+    return stats.groupBy("source_file").agg(*[F.sum(c).alias(c) for c in counts]).select(*STREAM_STATS_COLUMNS)

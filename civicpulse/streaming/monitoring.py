@@ -49,6 +49,12 @@ def pull_sessions(fetches: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     )
 
 
+def _write_result(result: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write a batch's result, then record the batch: an empty result counts as one too."""
+    result.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+    result.sparkSession.range(batch_id, batch_id + 1).coalesce(1).write.mode("append").parquet(f"{table_dir}/_batches")
+
+
 def to_table(agg: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the full current result of a streaming aggregate in ``table_dir``.
 
@@ -56,7 +62,7 @@ def to_table(agg: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        _write_result(batch, table_dir, batch_id)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     if trigger:
@@ -66,9 +72,8 @@ def to_table(agg: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict
 
 def latest_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The result written by the newest batch of ``to_table``."""
-    written = spark.read.parquet(table_dir)
-    newest = written.agg(F.max("batch_id")).first()[0]
-    return written.where(F.col("batch_id") == newest).drop("batch_id")
+    newest = spark.read.parquet(f"{table_dir}/_batches").agg(F.max("id")).first()[0]
+    return spark.read.parquet(f"{table_dir}/batch_id={newest}")
 
 
 class DriftBatch:
@@ -85,4 +90,4 @@ class DriftBatch:
         if newest is None:
             return
         drift = M.category_drift(M.category_shares(accepted, newest - _dt.timedelta(days=M.RECENT_DAYS)))
-        drift.write.mode("overwrite").parquet(f"{self.out_dir}/batch_id={batch_id}")
+        _write_result(drift, self.out_dir, batch_id)
