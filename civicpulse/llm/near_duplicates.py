@@ -201,16 +201,21 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     full = packed_texts(docs).join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(), "id long, hashes binary").checkpoint()
     # first the likeliest link of each document; then only pairs that these have not brought together
     best = likely.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a"))
-    links = _with_both(best, full, "hashes").mapInArrow(_verify(percent), "a long, b long").checkpoint()
-    groups = components(links)
-    apart = likely.join(best, ["a", "b"], "left_anti")
-    for side in ("a", "b"):
-        apart = apart.join(groups.select(F.col("id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-    apart = apart.where("NOT coalesce(in_a, a) <=> coalesce(in_b, b)").select("a", "b")
+    groups = components(_with_both(best, full, "hashes").mapInArrow(_verify(percent), "a long, b long"))
+
+    def by_group(pairs: DataFrame) -> DataFrame:
+        """Pairs of different groups, with the groups' smallest ids."""
+        for side in ("a", "b"):
+            pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+        return pairs.select("a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")).where("in_a <> in_b")
+
+    apart = by_group(likely.join(best, ["a", "b"], "left_anti")).select("a", "b")
     more = _with_both(apart, full, "hashes").mapInArrow(_verify(percent), "a long, b long")
-    groups = components(links.unionByName(more))
+    joined = components(by_group(more).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
+    merged = joined.select(F.col("id").alias("group"), F.col("component").alias("whole"))
 
-    found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
+    found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("group"))
+    found = found.join(merged, "group", "left").select("digest", F.coalesce("whole", "group").alias("component"))
     return sketches.select("id", "n", "digest").join(found, "digest", "left").select(
         F.col("id").alias("doc_id"),
         F.col("n").alias("n_shingles"),
