@@ -5,9 +5,11 @@ runs at fixed hash values; an inverted list has the documents that agree on a wh
 similar enough agree on some run almost surely (small sets always, unless it is empty). Members of a list
 become candidates, the sketch of their union estimates the similarity, and the full sets decide.
 
-Equal sets are one class from the start, so groups of copies cost no comparisons. In a long list a
-document is compared with the first member and its neighbours in order of size only, and not with all:
-every document is in dozens of lists, which link a group many times over.
+Equal sets are one class from the start, so groups of copies cost no comparisons. Every list is read
+twice. First a document is compared with the member that meets the most others in all its lists: copies
+of one text differ less from that text than from each other. Then it is compared with its neighbours, where
+these are still in other groups. There a list is in the order of the runs that follow, so that documents
+which agree on several runs in a row are neighbours.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from civicpulse.llm.repeats import identified, packed_texts, unpack
 SHINGLE = 5
 #: Most runs that a sketch has, and the hashes that a run of a large set holds on average.
 RUNS, RUN_LENGTH = 40, 8
-#: Neighbours in a list that each member is compared with.
+#: Neighbours in a list that each member is compared with if they are of other groups.
 NEIGHBOURS = 8
 #: Hashes kept for the estimate, and the similarity below the threshold that it still lets through.
 ESTIMATE_HASHES, ESTIMATE_MARGIN = 64, 0.2
@@ -94,32 +96,30 @@ def _sketch(similarity: float):
     return sketch
 
 
-def _candidates(similarity: float):
-    """Pairs from lists that arrive in order: each member with the first and with its last neighbours."""
+def _candidates(similarity: float, neighbours: int):
+    """Pairs of different groups from lists that arrive in order: each member with the first and the last ones."""
 
     def pair(batches):
-        held = np.zeros((3, 0), dtype=np.int64)
-        head = np.zeros((3, 1), dtype=np.int64)
+        held = np.zeros((4, 0), dtype=np.int64)
+        head = np.zeros((4, 1), dtype=np.int64)
         for batch in batches:
-            rows = np.concatenate([held, np.stack([batch.column(k).to_numpy() for k in ("key", "id", "n")])], axis=1)
-            key, ids, sizes = rows
-            found = []
-            for back in range(1, NEIGHBOURS + 1):
+            rows = np.concatenate([held, np.stack([batch.column(k).to_numpy() for k in ("key", "id", "n", "in_group")])], axis=1)
+            key, found = rows[0], []
+            for back in range(1, neighbours + 1):
                 here = np.arange(max(back, held.shape[1]), len(key))
                 here = here[key[here] == key[here - back]]
-                found.append((ids[here - back], ids[here], sizes[here - back], sizes[here]))
+                found.append(np.concatenate([rows[1:, here - back], rows[1:, here]]))
             new = np.append(True, key[1:] != key[:-1])
             begin = np.flatnonzero(new)[np.cumsum(new) - 1]
             far = np.arange(held.shape[1], len(key))
-            first = np.where((key[far] == head[0]) & (begin[far] == 0), head[1], ids[begin[far]])
-            first_size = np.where((key[far] == head[0]) & (begin[far] == 0), head[2], sizes[begin[far]])
-            found.append((first, ids[far], first_size, sizes[far]))
+            first = np.where((key[far] == head[0]) & (begin[far] == 0), head[1:], rows[1:, begin[far]])
+            found.append(np.concatenate([first, rows[1:, far]]))
             if len(key):
                 if key[-1] != head[0, 0] or begin[-1] > 0:
                     head = rows[:, begin[-1] : begin[-1] + 1]
-                held = rows[:, -NEIGHBOURS:]
-            a, b, n, m = (np.concatenate(x) for x in zip(*found))
-            good = (a != b) & (np.minimum(n, m) >= similarity * np.maximum(n, m) - 1e-9)
+                held = rows[:, len(key) - min(neighbours, len(key)) :]
+            a, n, in_a, b, m, in_b = np.concatenate(found, axis=1)
+            good = (in_a != in_b) & (np.minimum(n, m) >= similarity * np.maximum(n, m) - 1e-9)
             pairs = np.unique(np.stack([np.minimum(a, b)[good], np.maximum(a, b)[good]]), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
@@ -193,25 +193,32 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     sets = sketches.where("n > 0 AND id IS NOT NULL")
     classes = sets.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     first = sets.join(classes.select("id"), "id").dropDuplicates(["id"])
-    lists = first.select(F.explode("keys").alias("key"), "id", "n").repartition("key").sortWithinPartitions("key", "n", "id")
-    pairs = lists.mapInArrow(_candidates(similarity), "a long, b long").distinct()
-    likely = _with_both(pairs, first, "low").mapInArrow(_estimate(similarity), "a long, b long, estimate double").checkpoint()
-
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    full = packed_texts(docs).join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(), "id long, hashes binary").checkpoint()
-    # first the likeliest link of each document; then only pairs that these have not brought together
-    best = likely.groupBy("b").agg(F.max_by("a", F.struct("estimate", "a")).alias("a"))
-    groups = components(_with_both(best, full, "hashes").mapInArrow(_verify(percent), "a long, b long"))
-
-    def by_group(pairs: DataFrame) -> DataFrame:
-        """Pairs of different groups, with the groups' smallest ids."""
-        for side in ("a", "b"):
-            pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
-        return pairs.select("a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b")).where("in_a <> in_b")
-
-    apart = by_group(likely.join(best, ["a", "b"], "left_anti")).select("a", "b")
-    more = _with_both(apart, full, "hashes").mapInArrow(_verify(percent), "a long, b long")
-    joined = components(by_group(more).select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
+
+    def likely(members: DataFrame, places: list[str], neighbours: int) -> DataFrame:
+        """Pairs of different groups that share a list and are similar by the sketch of their union."""
+        lists = members.select("*", F.posexplode("keys").alias("at", "key")).selectExpr("key", "id", "n", "in_group", *places)
+        lists = lists.repartition("key").sortWithinPartitions("key", *lists.columns[4:], "id")
+        pairs = lists.mapInArrow(_candidates(similarity, neighbours), "a long, b long").distinct()
+        return _with_both(pairs, first, "low").mapInArrow(_estimate(similarity), "a long, b long, estimate double").checkpoint()
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        full = packed_texts(docs).join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(), "id long, hashes binary").checkpoint()
+        return _with_both(pairs, full, "hashes").mapInArrow(_verify(percent), "a long, b long")
+
+    keys = first.select(F.explode("keys").alias("key"), "id")
+    crowds = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    met = keys.join(crowds, "key").groupBy("id").agg((-F.sum("crowd")).alias("apart"))
+    central = likely(first.join(met, "id").withColumn("in_group", F.col("id")), ["apart"], 0).select("a", "b")
+    groups = components(linked(central))
+    members = first.join(groups, "id", "left").withColumn("in_group", F.coalesce("component", "id"))
+    following = [f"keys[(at + {k}) % size(keys)] AS next_{k}" for k in (1, 2, 3)]
+    more = linked(likely(members, following, NEIGHBOURS).join(central, ["a", "b"], "left_anti").select("a", "b"))
+    for side in ("a", "b"):
+        group = groups.select(F.col("id").alias(side), F.col("component").alias(f"in_{side}"))
+        more = more.join(group, side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
+    joined = components(more.select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
     merged = joined.select(F.col("id").alias("group"), F.col("component").alias("whole"))
 
     found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("group"))
