@@ -75,17 +75,24 @@ def test_global_rank_is_dense_and_ordered(spark):
     assert [r[0] for r in ranked] == sorted(r[0] for r in ranked)
 
 
-def test_heavy_key_numbering_matches_plain_window(spark):
-    # Made-up versions: key "hot" has many rows across two files, others few.
-    rows = [("hot", f"f{i % 2}", i, f"v{i // 3}") for i in range(40)]
-    rows += [(f"k{i}", "f0", 100 + i, "x") for i in range(5)] + [("k1", "f1", 7, "y")]
-    df = spark.createDataFrame(rows, "k string, file string, pos long, v string")
-    split = number_versions(df, "k", "file", "pos", ["v"], hot_rows=3, block_rows=4)
-    plain = number_versions(df, "k", "file", "pos", ["v"], hot_rows=10**9)
-    def norm(d):
-        return sorted(
-            (r["k"], r["file"], r["pos"], r["version"], r["n_versions"], None if r["prev"] is None else r["prev"]["v"])
-            for r in d.collect()
-        )
-
-    assert norm(split) == norm(plain)
+def test_versions_of_a_dominant_key_are_split_and_equal_a_plain_window(spark):
+    rows = [("hot", f"f{i % 3}", i // 3, i % 7) for i in range(900)] + [(f"k{i % 40}", "f1", i, i % 2) for i in range(100)]
+    df = spark.createDataFrame([*rows, (None, "f1", 1, 1)], "k string, file string, pos long, v int").repartition(4)
+    # many partitions, although the few rows of a test would fit into one
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, value in settings.items():
+        spark.conf.set(k, value)
+    try:
+        got = number_versions(df, "k", "file", "pos", ["v"]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, value in before.items():
+            spark.conf.set(k, value)
+    expected, by_key = [], {}
+    for k, file, pos, v in sorted(rows):
+        earlier = by_key.setdefault(k, [])
+        expected.append((k, file, pos, len(earlier) + 1, earlier[-1] if earlier else None))
+        earlier.append(v)
+    assert sorted((r.k, r.file, r.pos, r.version, r.prev and r.prev.v) for r in got) == expected
+    assert all(r.n_versions == len(by_key[r.k]) for r in got)
+    assert len({r.task for r in got if r.k == "hot"}) > 2
