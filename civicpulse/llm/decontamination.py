@@ -1,10 +1,14 @@
 """Benchmark items inside documents, found by edit distance over words.
 
-Every window of a document that is as long as an item is compared with the items of that length. A
+Every window of a document that is as long as an item is looked up among the items of that length. A
 random walk embeds word sequences so that few edits become few differing places (the CGK embedding);
-samples of those places are hashed, repeatedly, and windows that agree with an item in any sample have
-their edit distance computed. Before that, windows are left out that can't be close to any item: with too
-few words that occur in items, or without a run of words that the allowed edits must leave whole.
+samples of those places are hashed, repeatedly, and windows that agree with an item in any sample are
+compared with it. Before that, windows are left out that can't be near any item: with too few words around
+them that occur in items, or without a run of words that the allowed edits must leave whole. Such a run
+leads to its items directly where few hold it, so that these are found for certain.
+
+Inserted and deleted words make a copy longer or shorter than its item. The comparison therefore looks for
+the nearest stretch of any length in the window and as many words on either side as may be edited.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ LEAST_WORDS = 5
 TARGET_RECALL = 0.99
 #: Places in each sample, and the share of places in which an edited copy is taken to agree.
 _PLACES, _AGREEMENT, _WALKS = 3, 0.45, 3
+#: Items of one length that may hold a run which leads to them directly.
+_FEW = 16
 #: Bytes of documents that are searched together.
 _SEARCHED = 4 << 20
 #: Characters of benchmark text that are sent to the tasks at once; a larger table takes several passes.
@@ -88,17 +94,26 @@ def signatures(windows: np.ndarray) -> np.ndarray:
     return mix(found + np.arange(repeats, dtype=np.uint64))
 
 
-def edit_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Word-level edit distance of each row of `a` to the same row of `b`."""
-    rows, length = a.shape
-    line = np.broadcast_to(np.arange(b.shape[1] + 1), (rows, b.shape[1] + 1)).copy()
-    steps = np.arange(b.shape[1] + 1)
-    for i in range(length):
-        best = np.empty_like(line)
-        best[:, 0] = i + 1
-        best[:, 1:] = np.minimum(line[:, 1:] + 1, line[:, :-1] + (a[:, i, None] != b))
+def nearest_stretches(items: np.ndarray, regions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word-level edit distance of each item to the nearest stretch of its region, and where that starts.
+
+    Words of the region before and after the stretch are free. Of equally near stretches the first counts.
+    """
+    rows, width = regions.shape
+    edit = width + 1  # distance and start in one number
+    steps = np.arange(width + 1) * edit
+    line = np.broadcast_to(np.arange(width + 1), (rows, width + 1))
+    for k in range(items.shape[1]):
+        best = line + edit
+        best[:, 1:] = np.minimum(best[:, 1:], line[:, :-1] + edit * (items[:, k, None] != regions))
         line = np.minimum.accumulate(best - steps, axis=1) + steps  # insertions
-    return line[:, -1]
+    return np.divmod(line.min(axis=1), edit)
+
+
+def _slices(words: np.ndarray, start: np.ndarray, width: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """So many words from each start; zero for places that aren't from `low` to below `high`."""
+    at = start[:, None] + np.arange(width)
+    return np.where((at >= low[:, None]) & (at < high[:, None]), words[np.clip(at, 0, len(words) - 1)], np.uint64(0))
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -108,6 +123,15 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+def _lookup(known: np.ndarray, values: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each value and of each place where the sorted known ones equal it, if there are `most` at most."""
+    left = np.searchsorted(known, values, side="left")
+    hits = np.searchsorted(known, values, side="right") - left
+    if most is not None:
+        hits[hits > most] = 0
+    return np.repeat(np.arange(len(values)), hits), np.repeat(left - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
+
+
 def _runs(words: np.ndarray, run: int) -> np.ndarray:
     """A hash of each `run` words in a row, by the first one."""
     if len(words) < run:
@@ -132,13 +156,15 @@ class Items:
             keys = signatures(rows)
             order = np.argsort(keys.ravel(), kind="stable")
             run = max(1, min(3, unbroken_run(length, allowed_edits(length, similarity))))
-            runs = np.unique(_runs(rows.ravel(), run))  # some cross two items, which only lets more through
-            self.by_length[length] = (np.array(ids)[chosen], rows, keys.ravel()[order], order // keys.shape[1], run, runs)
+            runs = _runs(rows.ravel(), run)
+            places = np.flatnonzero(np.arange(len(runs)) % length <= length - run)  # others cross two items
+            places = places[np.argsort(runs[places], kind="stable")]
+            self.by_length[length] = (np.array(ids)[chosen], rows, keys.ravel()[order], order // keys.shape[1], run, runs[places], places)
         sizes = {x[4] for x in self.by_length.values()}
         self.runs = {run: np.unique(np.concatenate([x[5] for x in self.by_length.values() if x[4] == run])) for run in sizes}
 
     def find(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Document index, item id, first word and distance of all windows close enough to an item."""
+        """Document index, item id, first word and distance of all stretches near enough to an item."""
         parts = []
         known = np.append(0, np.cumsum(_among(words, self.vocabulary)))
         begins, hashes = {}, {}
@@ -147,39 +173,53 @@ class Items:
             found = _runs(words, run)[at]
             among = _among(found, runs)
             begins[run], hashes[run] = at[among], found[among]
-        for length, (ids, rows, keys, owner, run, runs) in self.by_length.items():
+        for length, (ids, rows, keys, owner, run, runs, places) in self.by_length.items():
             edits = allowed_edits(length, self.similarity)
-            shared = begins[run][_among(hashes[run], runs)]
-            # the windows that hold one of these runs
-            start = np.unique(shared[:, None] - np.arange(length - run + 1))
-            start = start[(start >= 0) & (start <= len(words) - length)]
-            start = start[known[start + length] - known[start] >= length - edits]
-            doc = np.searchsorted(first, start, side="right") - 1
-            whole = start + length <= first[doc + 1]
-            for some in np.array_split(np.flatnonzero(whole), 1 + len(start) // 20_000):
+
+            def promising(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+                low, high = np.maximum(start - edits, first[doc]), np.minimum(start + length + edits, first[doc + 1])
+                return np.flatnonzero(known[high] - known[low] >= length - edits)
+
+            def compare(item: np.ndarray, doc: np.ndarray, start: np.ndarray) -> None:
+                for part in np.array_split(np.arange(len(item)), 1 + len(item) // 5_000):
+                    of, begin, low = item[part], start[part] - edits, first[doc[part]]
+                    regions = _slices(words, begin, length + 2 * edits, low, first[doc[part] + 1])
+                    distance, skipped = nearest_stretches(rows[of], regions)
+                    near = distance <= edits
+                    parts.append((doc[part][near], ids[of][near], np.maximum(begin + skipped, low)[near], distance[near]))
+
+            among = _among(hashes[run], runs)
+            shared = begins[run][among]
+            doc = np.searchsorted(first, shared, side="right") - 1
+
+            at, place = _lookup(runs, hashes[run][among], _FEW)
+            item, offset = np.divmod(places[place], length)
+            item, of, start = np.unique(np.stack([item, doc[at], shared[at] - offset]), axis=1)
+            some = promising(of, start)
+            compare(item[some], of[some], start[some])
+
+            # the windows that hold one of these runs; where words were deleted they reach beyond the document
+            apart = 2 * edits  # added for each document, so that no two have windows with the same number
+            start = shared[:, None] - np.arange(length - run + 1)
+            inside = (start >= first[doc][:, None] - edits) & (start <= first[doc + 1][:, None] - length + edits)
+            number = np.unique((start + apart * doc[:, None])[inside])
+            doc = np.searchsorted(first[:-1] + apart * np.arange(len(first) - 1) - edits, number, side="right") - 1
+            start = number - apart * doc
+            for some in np.array_split(promising(doc, start), 1 + len(start) // 20_000):
                 if not len(some):
                     continue
-                windows = words[start[some][:, None] + np.arange(length)]
-                own = signatures(windows)
-                own = own.ravel()
-                low, high = np.searchsorted(keys, own, side="left"), np.searchsorted(keys, own, side="right")
-                hits = high - low
-                window = np.repeat(np.arange(len(own)) // (len(own) // len(some)), hits)
-                item = owner[np.repeat(low - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())]
-                window, item = np.unique(np.stack([window, item]), axis=1)
-                for part in np.array_split(np.arange(len(window)), 1 + len(window) // 5_000):
-                    distance = edit_distances(windows[window[part]], rows[item[part]])
-                    close = distance <= edits
-                    where = some[window[part][close]]
-                    parts.append((doc[where], ids[item[part][close]], start[where], distance[close]))
+                own = signatures(_slices(words, start[some], length, first[doc[some]], first[doc[some] + 1]))
+                at, place = _lookup(keys, own.ravel())
+                window, item = np.unique(np.stack([at // own.shape[1], owner[place]]), axis=1)
+                compare(item, doc[some[window]], start[some[window]])
         return tuple(np.concatenate(x) for x in zip(*parts)) if parts else tuple(np.zeros(0, dtype=np.int64) for _ in range(4))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id") -> DataFrame:
     """One row for each document and benchmark item that it holds: doc_id, item_id, distance, first_word.
 
-    A document holds an item if some window of as many words is at most (1 - similarity) edits a word away.
-    The row tells the nearest window. Words are letters and digits without regard to case. Items of fewer
+    A document holds an item if some stretch of it, of any length, is at most (1 - similarity) edits for each
+    word of the item away. The row tells the nearest stretch. Words are letters and digits without regard to case. Items of fewer
     than five words, null texts and rows without an id match nothing; repeated rows count once. Other columns
     are ignored.
     """
