@@ -26,9 +26,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near-duplicates."""
+    """Keep the first document of every group that shares 80 percent of its 5-word shingles."""
     ensure_checkpoint_dir(spark)
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
+    dropped = near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 

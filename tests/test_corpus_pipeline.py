@@ -1,0 +1,19 @@
+"""Stages of the corpus pipeline on small tables."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def table(spark, rows):
+    return spark.createDataFrame([(i, text, lang, "made up", len(text)) for i, (text, lang) in enumerate(rows)], SCHEMA)
+
+
+def test_near_copies_from_80_percent_on_are_dropped(spark):
+    words = [f"w{k}" for k in range(104)]
+    # 100 shingles; ten or twelve other words at the end leave 90 or 88 of them: 82 and 79 percent of the union
+    texts = [words, [*words[:94], *(f"x{k}" for k in range(10))], [*words[:92], *(f"y{k}" for k in range(12))]]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table(spark, [(" ".join(t), "en") for t in texts]), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
