@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civicpulse.llm.bpe import encode_and_decode
 from civicpulse.llm.decontamination import find_leaks
-from civicpulse.llm.language_id import UNKNOWN, fit_profiles, predict_languages
+from civicpulse.llm.language_id import LEAST_SCORE, UNKNOWN, fit_profiles, predict_languages
 from civicpulse.llm.near_duplicates import near_duplicates
 from civicpulse.llm.queries import word_tokenizer
 from civicpulse.llm.suffix_array import drop_repeated_bytes
@@ -20,9 +20,10 @@ from civicpulse.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject texts in which no language can be recognised, such as texts without letters."""
+    """Reject texts that are in none of the corpus's languages or have no letters; set `lang` to the predicted one."""
     ensure_checkpoint_dir(spark)
-    return predict_languages(docs, fit_profiles(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    found = predict_languages(docs, fit_profiles(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_SCORE))
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

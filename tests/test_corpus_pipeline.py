@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -17,3 +19,15 @@ def test_near_copies_from_80_percent_on_are_dropped(spark):
     texts = [words, [*words[:94], *(f"x{k}" for k in range(10))], [*words[:92], *(f"y{k}" for k in range(12))]]
     kept = corpus_pipeline.keep_one_of_each_group(spark, table(spark, [(" ".join(t), "en") for t in texts]), "")
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
+def test_language_stage_rejects_other_languages_and_sets_the_predicted_one(spark):
+    rng = random.Random(4)
+    english = "the and that with this have from they would there their what about which when make like time just know people into year your good some could them other than then now look only come over think also back after work first well even want because these give most".split()
+    german = "der die und das nicht mit sich auch auf für eine wird sind noch werden nach einer durch wurde über einen haben schon wenn kann mehr zwischen immer gegen vom können wieder ihre unter dieser jahre zwei seine müssen ohne während möchte größer straße".split()
+    # Made-up texts of common words; the last ones have no label or a wrong one, or are in another language.
+    rows = [(" ".join(rng.choices(words, k=60)), lang) for words, lang in ((english, "en"), (german, "de")) for _ in range(30)]
+    rows += [(" ".join(rng.choices(english, k=60)), None), (" ".join(rng.choices(german, k=60)), "en")]
+    rows += [("Это обычный русский текст, который не относится ни к одному из выученных языков", None), ("Tämä on tavallinen suomenkielinen teksti, joka ei kuulu mihinkään opituista kielistä", None), ("12 34 !!", "en")]
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, table(spark, rows), "").collect()}
+    assert kept == {i: "en" if i < 30 or i == 60 else "de" for i in range(62)}
