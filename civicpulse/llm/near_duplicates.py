@@ -6,10 +6,14 @@ similar enough agree on some run almost surely (small sets always, unless it is
 become candidates, the sketch of their union estimates the similarity, and the full sets decide.
 
 Equal sets are one class from the start, so groups of copies cost no comparisons. Every list is read
-twice. First a document is compared with the member that meets the most others in all its lists: copies
+twice to form groups. First a document is compared with the member that meets the most others in all its lists: copies
 of one text differ less from that text than from each other. Then it is compared with its neighbours, where
 these are still in other groups. There a list is in the order of the runs that follow, so that documents
 which agree on several runs in a row are neighbours.
+
+Documents that share a list but are still in different groups are then joined on their rarest shingles.
+Two similar sets must have one of these in common, so no link between groups is left out, however long the
+lists are.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicpulse.llm.arrays import SliceHasher, byte_values, mix, pieces, text_bytes, word_slices
@@ -29,7 +33,7 @@ SHINGLE = 5
 #: Most runs that a sketch has, and the hashes that a run of a large set holds on average.
 RUNS, RUN_LENGTH = 40, 8
 #: Neighbours in a list that each member is compared with if they are of other groups.
-NEIGHBOURS = 8
+NEIGHBOURS = 4
 #: Hashes kept for the estimate, and the similarity below the threshold that it still lets through.
 ESTIMATE_HASHES, ESTIMATE_MARGIN = 64, 0.2
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -155,6 +159,36 @@ def _sets():
     return read
 
 
+def _shingles():
+    def read(batches):
+        for batch in batches:
+            for id_, text in zip(batch.column("id"), unpack(batch.column("packed"))):
+                hashes = shingle_sets(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))[0].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), id_.as_py())), pa.array(hashes)], ["id", "shingle"])
+
+    return read
+
+
+def sharing_rare_shingles(shingles: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members (id, n, in_group) of different groups, with all whose sets are similar enough.
+
+    All sets are put in one order, rare shingles first. The first shingle that two similar sets have in common
+    is then near the start of both, as too few shingles would be left to share after a later place.
+    """
+    seen = shingles.groupBy("shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    rows = shingles.join(seen, "shingle").join(members, "id")
+    own = Window.partitionBy("id")
+    left = F.count("*").over(own) - F.row_number().over(own.orderBy("seen", "shingle")) + 1  # from this place on
+    rows = rows.withColumn("left", left).where(f"100 * left >= {percent} * n").select("shingle", "id", "n", "in_group", "left").checkpoint()
+    # one member of each pair is outside the shingle's largest group
+    sizes = rows.groupBy("shingle", "in_group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "in_group")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
+    fewer = rows.join(largest, "shingle").where("in_group <> most.in_group").alias("x")
+    enough = F.expr(f"x.in_group <> y.in_group AND {100 + percent} * least(x.left, y.left) >= {percent} * (x.n + y.n)")
+    pairs = fewer.join(rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & enough)
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def _verify(percent: int):
     def verify(batches):
         for batch in batches:
@@ -198,7 +232,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         """Pairs of different groups that share a list and are similar by the sketch of their union."""
         lists = members.select("*", F.posexplode("keys").alias("at", "key")).selectExpr("key", "id", "n", "in_group", *places)
         lists = lists.repartition("key").sortWithinPartitions("key", *lists.columns[4:], "id")
-        pairs = lists.mapInArrow(_candidates(similarity, neighbours), "a long, b long").distinct()
+        return estimated(lists.mapInArrow(_candidates(similarity, neighbours), "a long, b long").distinct())
+
+    def estimated(pairs: DataFrame) -> DataFrame:
         return _with_both(pairs, first, "low").mapInArrow(_estimate(similarity), "a long, b long, estimate double").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -211,18 +247,28 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     crowds = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     met = keys.join(crowds, "key").groupBy("id").agg((-F.sum("crowd")).alias("apart"))
     central = likely(first.join(met, "id").withColumn("in_group", F.col("id")), ["apart"], 0).select("a", "b")
-    groups = components(linked(central))
-    members = first.join(groups, "id", "left").withColumn("in_group", F.coalesce("component", "id"))
-    following = [f"keys[(at + {k}) % size(keys)] AS next_{k}" for k in (1, 2, 3)]
-    more = linked(likely(members, following, NEIGHBOURS).join(central, ["a", "b"], "left_anti").select("a", "b"))
-    for side in ("a", "b"):
-        group = groups.select(F.col("id").alias(side), F.col("component").alias(f"in_{side}"))
-        more = more.join(group, side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
-    joined = components(more.select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
-    merged = joined.select(F.col("id").alias("group"), F.col("component").alias("whole"))
 
-    found = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("group"))
-    found = found.join(merged, "group", "left").select("digest", F.coalesce("whole", "group").alias("component"))
+    def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+        """The group of every set after the links have joined some."""
+        for side in ("a", "b"):
+            links = links.join(groups.select(F.col("id").alias(side), F.col("in_group").alias(f"in_{side}")), side)
+        joined = components(links.select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
+        joined = joined.select(F.col("id").alias("in_group"), "component")
+        return groups.join(joined, "in_group", "left").select("id", F.coalesce("component", "in_group").alias("in_group")).checkpoint()
+
+    groups = merged(first.select("id", F.col("id").alias("in_group")), linked(central))
+    following = [f"keys[(at + {k}) % size(keys)] AS next_{k}" for k in (1, 2, 3)]
+    near = likely(first.join(groups, "id"), following, NEIGHBOURS).select("a", "b")
+    groups = merged(groups, linked(near.join(central, ["a", "b"], "left_anti")))
+
+    lists = keys.join(groups, "id").groupBy("key").agg(F.min("in_group").alias("one"), F.max("in_group").alias("other"))
+    apart = keys.join(lists.where("one <> other"), "key").select("id").distinct()
+    members = first.select("id", "n").join(groups, "id").join(apart, "id").checkpoint()
+    texts = packed_texts(docs).join(members, "id", "left_semi").dropDuplicates(["id"])
+    shingles = texts.mapInArrow(_shingles(), "id long, shingle long").checkpoint()
+    rest = estimated(sharing_rare_shingles(shingles, members, percent)).select("a", "b")
+    groups = merged(groups, linked(rest.join(central.unionByName(near), ["a", "b"], "left_anti")))
+    found = classes.join(groups, "id").select("digest", F.col("in_group").alias("component"))
     return sketches.select("id", "n", "digest").join(found, "digest", "left").select(
         F.col("id").alias("doc_id"),
         F.col("n").alias("n_shingles"),

@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+from civicpulse.llm import near_duplicates as module
 from civicpulse.llm.components import components
-from civicpulse.llm.near_duplicates import near_duplicates
+from civicpulse.llm.near_duplicates import near_duplicates, sharing_rare_shingles
 
 SCHEMA = "doc_id long, text string"
 
@@ -71,3 +72,28 @@ def test_components(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_links_do_not_depend_on_the_number_of_neighbours(spark, monkeypatch):
+    """Made-up texts from a template with six places, each filled in one of four ways."""
+    monkeypatch.setattr(module, "NEIGHBOURS", 1)
+    rng = random.Random(8)
+    template = [[f"t{k}_{i}" for i in range(17)] for k in range(6)]
+    filled = [[[f"f{k}_{way}_{i}" for i in range(6)] for way in range(4)] for k in range(6)]
+    rows = [(i, " ".join(w for k in range(6) for w in template[k] + rng.choice(filled[k]))) for i in range(400)]
+    expected = grouped([(i, shingles(text)) for i, text in rows], lambda a, b: 100 * len(a & b) >= 85 * len(a | b))
+    assert 20 < len(set(expected.values())) < 380
+    assert {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()} == expected
+
+
+def test_no_pair_is_lost_in_a_large_family(spark):
+    """Sets built from shared parts: all have much in common, and few pairs are similar enough."""
+    rng = random.Random(6)
+    parts = [[rng.getrandbits(62) for _ in range(4)] for _ in range(40)]
+    common = [rng.getrandbits(62) for _ in range(80)]
+    sets = [{*common, *(x for part in rng.sample(parts, 6) for x in part)} for _ in range(600)]
+    rows = spark.createDataFrame([(i, x) for i, s in enumerate(sets) for x in s], "id long, shingle long")
+    members = spark.createDataFrame([(i, len(s), i % 150) for i, s in enumerate(sets)], "id long, n long, in_group long")
+    similar = {(i, j) for j in range(600) for i in range(j) if i % 150 != j % 150 and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
+    got = {(r.a, r.b) for r in sharing_rare_shingles(rows, members, 85).collect()}
+    assert len(similar) > 300 and similar <= got
