@@ -2,7 +2,8 @@
 
 One hash function orders all shingles. A document's sketch is the lower end of its hashed set, cut into
 runs at fixed hash values; an inverted list has the documents that agree on a whole run. Sets that are
-similar enough agree on some run almost surely (small sets always, unless it is empty). Members of a list
+similar enough agree on some run almost surely. The smallest ones may differ in one shingle only, and have exact
+keys for that. Members of a list
 become candidates, the sketch of their union estimates the similarity, and the full sets decide.
 
 Equal sets are one class from the start, so groups of copies cost no comparisons. Every list is read
@@ -61,6 +62,9 @@ def run_keys(hashes: np.ndarray, similarity: float) -> np.ndarray:
 
     Sizes are in classes that grow by half. A set is in its own class and in that of the largest set it
     can be similar to, so similar sets have a class in common, where their runs are cut alike.
+
+    Sets so small that similar ones differ in one hash at most also have a key for the whole set and one for
+    what is left without each hash.
     """
     size = len(hashes)
     classes = {int(np.log(n) / np.log(1.5) + 1e-9) for n in (size, size / similarity)}
@@ -76,6 +80,9 @@ def run_keys(hashes: np.ndarray, similarity: float) -> np.ndarray:
             at[0] = 0
             full = np.flatnonzero(np.diff(at))
             keys.append(mix(values(at[full], at[full + 1]) + (full + 1000 * number + int(shift * 2) * 500).astype(np.uint64)))
+    if size * (1 - similarity) < 2:
+        whole = hashes.sum(dtype=np.uint64)
+        keys.append(mix(np.append(whole, whole - hashes if size - 1 >= similarity * size - 1e-9 else hashes[:0])))
     return np.concatenate(keys).view(np.int64)
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from civicpulse.llm import near_duplicates as module
 from civicpulse.llm.components import components
-from civicpulse.llm.near_duplicates import near_duplicates, sharing_rare_shingles
+from civicpulse.llm.near_duplicates import near_duplicates, run_keys, sharing_rare_shingles
 
 SCHEMA = "doc_id long, text string"
 
@@ -97,3 +99,12 @@ def test_no_pair_is_lost_in_a_large_family(spark):
     similar = {(i, j) for j in range(600) for i in range(j) if i % 150 != j % 150 and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
     got = {(r.a, r.b) for r in sharing_rare_shingles(rows, members, 85).collect()}
     assert len(similar) > 300 and similar <= got
+
+
+def test_small_sets_that_differ_in_one_shingle_share_a_key():
+    rng = np.random.default_rng(3)
+    for size in range(7, 14):
+        for _ in range(1500):
+            larger = np.sort(rng.integers(0, 2**64, size, dtype=np.uint64))
+            smaller = np.delete(larger, rng.integers(size))
+            assert np.intersect1d(run_keys(larger, 0.85), run_keys(smaller, 0.85)).size
