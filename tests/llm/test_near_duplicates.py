@@ -78,7 +78,7 @@ def test_empty_table(spark):
 
 def test_links_do_not_depend_on_the_number_of_neighbours(spark, monkeypatch):
     """Made-up texts from a template with six places, each filled in one of four ways."""
-    monkeypatch.setattr(module, "NEIGHBOURS", 1)
+    monkeypatch.setattr(module, "NEIGHBOURS", 0)
     rng = random.Random(8)
     template = [[f"t{k}_{i}" for i in range(17)] for k in range(6)]
     filled = [[[f"f{k}_{way}_{i}" for i in range(6)] for way in range(4)] for k in range(6)]
