@@ -16,10 +16,38 @@ from civicpulse.llm.recompression import drop_repeated_words
 from civicpulse.llm.suffix_array import drop_repeated_bytes
 from civicpulse.llm.token_files import read_token_shards, write_token_shards
 from civicpulse.llm.toxicity import fit_toxicity, score_toxicity
+from civicpulse.llm.url_filters import judge_urls
 from civicpulse.llm.warc import page_captures, read_captures, write_pages
 from civicpulse.session import ensure_checkpoint_dir, scratch_dir
 from civicpulse.sources.tables import table_path
 
+#: Which hosts and paths to take into the corpus: host, start of the path, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+#: Each page's URL split up and judged by the rules above.
+URL_VERDICTS_SQL = r"""
+WITH parts AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '^.*?://([^/?#]*)([^?#]*)', 1, 's'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '^.*?://([^/?#]*)([^?#]*)', 2, 's') AS path
+    FROM pages
+), rules(rule_host, rule_path, verdict) AS (
+    VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'), ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block')
+), fitting AS (
+    SELECT DISTINCT host, path, rule_host || rule_path AS rule, verdict
+    FROM parts JOIN rules ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
+), best AS (
+    SELECT host, path, max_by(rule, length(rule)) AS rule, max_by(verdict, length(rule)) AS verdict FROM fitting GROUP BY host, path
+)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict FROM parts LEFT JOIN best USING (host, path)
+"""
+
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
@@ -89,3 +117,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited copy, and how alike they and the next document's are."""
     return compare_with_edits(_read(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the URL rules allow or block, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_read(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
