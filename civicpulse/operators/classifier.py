@@ -29,11 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.operators.features import MIN_DF, TOKEN_PATTERN, vocabulary
+from civicpulse.operators.logistic import minimise
 
 MAX_ITER = 1000
-
-# Largest dense (distinct rows x vocabulary) block solved exactly on the driver (8 bytes a cell).
-EXACT_SOLVE_MAX_CELLS = 25_000_000
+# Distinct (text, label) rows of one partition; each optimiser pass is one Spark job over the partitions.
+ROWS_PER_PARTITION = 200_000
 
 
 def _feature_stages():
@@ -53,10 +53,9 @@ def fit(sample: DataFrame, min_df: int = MIN_DF, max_iter: int = MAX_ITER, c: fl
     optimiser pass reads far fewer rows. The vocabulary and idf come from row-level document
     frequencies of the sample.
 
-    When a count shows the distinct rows form a small dense block, the optimum is found exactly
-    (``exact_solution``) and the MLlib model is fitted with its coefficients pinned by equal
-    lower and upper bounds, which yields a standard model holding exactly that optimum. Larger
-    problems use MLlib's distributed L-BFGS, at most ``max_iter`` iterations.
+    The optimum comes from ``logistic.minimise``, whose sums are taken in tasks. The MLlib model is then
+    fitted with its coefficients pinned to it by equal lower and upper bounds, which yields a standard
+    model. MLlib's own optimiser stops well above the minimum: it rescales rare terms badly.
     """
     n = sample.count()
     if n == 0:
@@ -75,9 +74,7 @@ def fit(sample: DataFrame, min_df: int = MIN_DF, max_iter: int = MAX_ITER, c: fl
     grouped = sample.groupBy("text", "label").agg(F.count(F.lit(1)).cast("double").alias("_weight"))
     indexer = StringIndexer(inputCol="label", outputCol="_label_idx", stringOrderType="alphabetAsc").fit(grouped)
     train = indexer.transform(featurize.transform(grouped)).select("features", "_label_idx", "_weight")
-    # Each optimiser pass is one Spark job; few distinct texts fit in few partitions.
-    distinct_rows = train.count()
-    train = train.coalesce(max(1, min(train.rdd.getNumPartitions(), distinct_rows // 200_000 + 1))).persist()
+    train = train.coalesce(max(1, min(train.rdd.getNumPartitions(), grouped.count() // ROWS_PER_PARTITION + 1))).persist()
     k, d = len(indexer.labels), len(terms)
     try:
         lr = LogisticRegression(
@@ -95,11 +92,10 @@ def fit(sample: DataFrame, min_df: int = MIN_DF, max_iter: int = MAX_ITER, c: fl
             fitIntercept=True,
             tol=1e-9,
         )
-        if d > 0 and distinct_rows * d <= EXACT_SOLVE_MAX_CELLS:
-            coef, intercept = exact_solution(train, k, d, c)
-            pinned = DenseMatrix(k, d, coef.flatten(order="F").tolist())
-            lr = lr.setLowerBoundsOnCoefficients(pinned).setUpperBoundsOnCoefficients(pinned)
-            lr = lr.setLowerBoundsOnIntercepts(DenseVector(intercept)).setUpperBoundsOnIntercepts(DenseVector(intercept))
+        coef, intercept, _ = minimise(train, k, d, c, max_iter)
+        pinned = DenseMatrix(k, d, coef.flatten(order="F").tolist())
+        lr = lr.setLowerBoundsOnCoefficients(pinned).setUpperBoundsOnCoefficients(pinned)
+        lr = lr.setLowerBoundsOnIntercepts(DenseVector(intercept)).setUpperBoundsOnIntercepts(DenseVector(intercept))
         lr_model = lr.fit(train)
     finally:
         train.unpersist()
@@ -110,88 +106,6 @@ def fit(sample: DataFrame, min_df: int = MIN_DF, max_iter: int = MAX_ITER, c: fl
     return PipelineModel(stages=[*front, cv, scale, norm, lr_model, to_label, drop])
 
 
-def exact_solution(train: DataFrame, k: int, d: int, c: float = 1.0, max_newton: int = 100):
-    """Minimise ``c * sum_i w_i * logloss_i + 0.5 * ||W||^2`` (intercepts free) by Newton-CG.
-
-    ``train`` holds the weighted distinct rows; a count has bounded its dense size, so it is read
-    once into the driver. Newton steps use Hessian-vector products (no dense Hessian) and an
-    Armijo line search, and stop when the gradient vanishes to working precision.
-    """
-    import numpy as np
-
-    rows = train.collect()
-    x = np.array([r["features"].toArray() for r in rows], dtype=float)
-    y = np.array([int(r["_label_idx"]) for r in rows])
-    w = np.array([r["_weight"] for r in rows], dtype=float) * c
-    onehot = np.zeros((len(y), k))
-    onehot[np.arange(len(y)), y] = 1.0
-
-    def probs(coef, intercept):
-        z = x @ coef.T + intercept
-        z -= z.max(axis=1, keepdims=True)
-        p = np.exp(z)
-        return z, p / p.sum(axis=1, keepdims=True)
-
-    def value(coef, intercept):
-        z, _ = probs(coef, intercept)
-        lse = np.log(np.exp(z).sum(axis=1))
-        return float((w * (lse - z[np.arange(len(y)), y])).sum() + 0.5 * (coef * coef).sum())
-
-    def gradient(coef, intercept, p):
-        r = (p - onehot) * w[:, None]
-        return r.T @ x + coef, r.sum(axis=0)
-
-    def hess_vec(p, vc, vb):
-        a = x @ vc.T + vb
-        s_ = p * a - p * (p * a).sum(axis=1, keepdims=True)
-        s_ *= w[:, None]
-        return s_.T @ x + vc, s_.sum(axis=0)
-
-    coef, intercept = np.zeros((k, d)), np.zeros(k)
-    f = value(coef, intercept)
-    for _ in range(max_newton):
-        _, p = probs(coef, intercept)
-        gc, gb = gradient(coef, intercept, p)
-        gnorm = np.sqrt((gc * gc).sum() + (gb * gb).sum())
-        if gnorm <= 1e-9 * max(1.0, abs(f)):
-            break
-        # Conjugate gradients on H d = -g.
-        dc, db = np.zeros_like(coef), np.zeros_like(intercept)
-        rc, rb = -gc, -gb
-        pc, pb = rc.copy(), rb.copy()
-        rr = (rc * rc).sum() + (rb * rb).sum()
-        tol = min(0.5, np.sqrt(gnorm)) * gnorm
-        for _ in range(500):
-            hc, hb = hess_vec(p, pc, pb)
-            curvature = (pc * hc).sum() + (pb * hb).sum()
-            if curvature <= 1e-18:
-                break
-            alpha = rr / curvature
-            dc += alpha * pc
-            db += alpha * pb
-            rc -= alpha * hc
-            rb -= alpha * hb
-            rr_new = (rc * rc).sum() + (rb * rb).sum()
-            if np.sqrt(rr_new) <= tol:
-                break
-            pc, pb = rc + (rr_new / rr) * pc, rb + (rr_new / rr) * pb
-            rr = rr_new
-        slope = (gc * dc).sum() + (gb * db).sum()
-        step = 1.0
-        while step > 1e-10:
-            candidate = value(coef + step * dc, intercept + step * db)
-            if candidate <= f + 1e-4 * step * slope:
-                break
-            step *= 0.5
-        coef, intercept = coef + step * dc, intercept + step * db
-        f_new = value(coef, intercept)
-        if f - f_new <= 1e-14 * max(1.0, abs(f)):
-            f = f_new
-            break
-        f = f_new
-    return coef, intercept
-
-
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted``: the most probable class for each row's text (no shuffle)."""
     return model.transform(rows)
@@ -231,8 +145,6 @@ def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-
-
 def labels_of(model: PipelineModel) -> list[str]:
     to_label = next(s for s in model.stages if s.__class__.__name__ == "IndexToString")
     return list(to_label.getLabels())

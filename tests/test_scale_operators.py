@@ -5,6 +5,7 @@ import datetime as dt
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from civicpulse.operators.skew import hot_keys, join_split_hot
@@ -53,26 +54,38 @@ def test_incremental_validation_redoes_an_uncommitted_run(spark):
     assert validate_new(spark, both, state, "2025-11-21 00:00:00")["files"] == []
 
 
-def test_exact_solution_has_zero_gradient(spark):
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_classifier_reaches_the_minimum_over_any_partitions(spark, partitions):
     from pyspark.ml.linalg import Vectors
 
-    from civicpulse.operators.classifier import exact_solution
+    from civicpulse.operators.logistic import minimise
 
     rng = np.random.default_rng(3)
     rows = []
-    for _ in range(60):
-        x = rng.random(5) * (rng.random(5) < 0.5)
-        y = int(x[0] + x[1] > x[2] + 0.3) + int(x[3] > 0.6)
-        rows.append((Vectors.dense(x.tolist()), float(y), float(rng.integers(1, 5))))
-    train = spark.createDataFrame(rows, ["features", "_label_idx", "_weight"])
-    coef, intercept = exact_solution(train, 3, 5)
-    x = np.array([r[0].toArray() for r in rows])
-    y = np.array([int(r[1]) for r in rows])
-    w = np.array([r[2] for r in rows])
-    z = x @ coef.T + intercept
-    p = np.exp(z - z.max(axis=1, keepdims=True))
-    p /= p.sum(axis=1, keepdims=True)
-    onehot = np.eye(3)[y]
-    grad_w = ((p - onehot) * w[:, None]).T @ x + coef
-    grad_b = ((p - onehot) * w[:, None]).sum(axis=0)
-    assert np.abs(grad_w).max() < 1e-6 and np.abs(grad_b).max() < 1e-6
+    for i in range(400):
+        x = np.where(rng.random(30) < 0.1, rng.random(30), 0) if i else np.zeros(30)
+        vector = Vectors.dense(x.tolist()) if i % 7 == 0 else Vectors.sparse(30, np.flatnonzero(x).tolist(), x[x > 0].tolist())
+        rows.append((vector, float(int(x[:10].sum() > 0.4) + int(x[10:20].sum() > 0.6)), float(rng.integers(1, 500))))
+    coef, intercept, value = minimise(spark.createDataFrame(rows, ["features", "label", "weight"]).repartition(partitions), 3, 30)
+    x, y, w = np.array([r[0].toArray() for r in rows]), np.array([int(r[1]) for r in rows]), np.array([r[2] for r in rows])
+
+    def objective(coef, intercept):
+        z = x @ coef.T + intercept
+        z -= z.max(axis=1, keepdims=True)
+        p = np.exp(z)
+        p /= p.sum(axis=1, keepdims=True)
+        r = (p - np.eye(3)[y]) * w[:, None]
+        return -(w * np.log(p[np.arange(len(y)), y])).sum() + 0.5 * (coef**2).sum(), r.T @ x + coef, r.sum(axis=0), p
+
+    assert np.isclose(objective(coef, intercept)[0], value)
+    # plain Newton steps with the whole Hessian go on from there and gain next to nothing
+    best_coef, best_intercept = coef.copy(), intercept.copy()
+    ones = np.hstack([x, np.ones((len(x), 1))])
+    for _ in range(20):
+        _, by_coef, by_intercept, p = objective(best_coef, best_intercept)
+        inner = (p[:, :, None] * np.eye(3) - p[:, :, None] * p[:, None, :]) * w[:, None, None]
+        hessian = np.einsum("nab,ni,nj->aibj", inner, ones, ones).reshape(93, 93) + np.diag(np.tile([1.0] * 30 + [0.0], 3))
+        step = np.linalg.lstsq(hessian, -np.hstack([by_coef, by_intercept[:, None]]).ravel(), rcond=1e-12)[0].reshape(3, 31)
+        best_coef, best_intercept = best_coef + step[:, :30], best_intercept + step[:, 30]
+    best = objective(best_coef, best_intercept)[0]
+    assert best <= value <= best * 1.0001
