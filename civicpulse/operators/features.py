@@ -24,6 +24,10 @@ MIN_DF = 5
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
+#: Columns of the clean layer that training reads.
+TEXT_FIELDS = ["unique_key", "month", "agency", "complaint_type_norm", "descriptor_norm"]
+
+
 def training_text(clean: DataFrame) -> DataFrame:
     """Rows usable for training: a recorded agency (not normalised) and non-empty text."""
     text = F.trim(F.concat_ws(" ", F.col("complaint_type_norm"), F.col("descriptor_norm")))

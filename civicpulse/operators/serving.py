@@ -16,6 +16,10 @@ from civicpulse.operators import classifier as C
 from civicpulse.operators.evaluation import latest_predictions
 
 
+#: Columns of the clean layer that scoring reads.
+SCORED_FIELDS = ["unique_key", "complaint_type_norm", "descriptor_norm"]
+
+
 def latest_version(model_versions: DataFrame) -> DataFrame:
     """The version whose name sorts last (names carry a sortable UTC stamp); error when none."""
     top = model_versions.orderBy(F.col("model_file").desc()).limit(1)
@@ -102,7 +106,7 @@ def coverage(predictions: DataFrame, clean_keys: DataFrame) -> DataFrame:
 
 def score(model: PipelineModel, model_file: str, clean: DataFrame) -> DataFrame:
     """Predicted agency for every given clean row, tagged with the model name (a narrow map)."""
-    rows = C.with_text(clean.select("unique_key", "complaint_type_norm", "descriptor_norm"))
+    rows = C.with_text(clean.select(SCORED_FIELDS))
     return C.predict(model, rows).select(
         "unique_key", F.col("predicted").alias("predicted_agency"), F.lit(model_file).alias("model_file")
     )
@@ -114,8 +118,6 @@ def unscored(clean: DataFrame, predictions: DataFrame, model_file: str) -> DataF
     return clean.join(done, "unique_key", "left_anti")
 
 
-
-
 def agreement_by_month(clean: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per stored version and creation month: scored requests and the share matching the agency.
 

@@ -9,10 +9,8 @@ Order matters and follows the policy:
 
 A key claimed in step 2 stays claimed even when its row is dropped in step 4.
 
-Keep-first is computed as an aggregate -- the per-key ``min`` of a long packing the landed file's
-rank and the row position, which Spark combines map-side in a hash aggregate -- followed by a join
-on the full (key, file, position) triple. Unlike a window partitioned by key, neither step sends
-all copies of a heavy key to one task.
+Keep-first is one aggregate per key that carries the fields of the first copy along. Spark combines copies before
+the shuffle, so no task receives all copies of a heavy key, and clean rows need one scan and one shuffle.
 """
 
 from __future__ import annotations
@@ -51,14 +49,6 @@ DROP_COUNTERS = [
 
 STATS_COLUMNS = ["rows_in", *DROP_COUNTERS, "rows_out", *FLAGS]
 
-REJECT_REASONS = [
-    "missing_unique_key",
-    "missing_created_date",
-    "duplicate_unique_key",
-    "unparseable_created_date",
-]
-
-
 def as_of_literal(as_of) -> Column:
     """A zone-less reference time; defaults to the current UTC time when None."""
     if as_of is None:
@@ -76,14 +66,26 @@ PARSED = {
 }
 
 
+#: The landed fields that each flag depends on.
+FLAG_FIELDS = {
+    "flag_sentinel_borough": {"borough"},
+    "flag_missing_descriptor": {"descriptor"},
+    "flag_future_created": {"created_date"},
+    "flag_closed_before_created": {"created_date", "closed_date"},
+    "flag_missing_coords": {"latitude", "longitude"},
+    "flag_out_of_bounds_coords": {"latitude", "longitude"},
+}
+
+
 def coerce_types(df: DataFrame) -> DataFrame:
-    """Parse created/closed times and coordinates in place; bad values become NULL.
+    """Parse created/closed times and coordinates, where present, in place; bad values become NULL.
 
     Each value is stripped once in its own projection, which the parse then reads several times.
     """
-    stripped = df.withColumns({f"_s_{c}": strip_ws(c) for c in PARSED})
-    parsed = stripped.withColumns({c: parse(f"_s_{c}", stripped=True) for c, parse in PARSED.items()})
-    return parsed.drop(*[f"_s_{c}" for c in PARSED])
+    present = {c: parse for c, parse in PARSED.items() if c in df.columns}
+    stripped = df.withColumns({f"_s_{c}": strip_ws(c) for c in present})
+    parsed = stripped.withColumns({c: parse(f"_s_{c}", stripped=True) for c, parse in present.items()})
+    return parsed.drop(*[f"_s_{c}" for c in present])
 
 
 def normalize_columns(df: DataFrame, fields=NORMALIZED_FIELDS) -> DataFrame:
@@ -113,128 +115,75 @@ def flag_expressions(as_of) -> dict[str, Column]:
 
 
 def add_flags(df: DataFrame, as_of=None) -> DataFrame:
-    return df.withColumns(flag_expressions(as_of))
+    return df.withColumns({flag: value for flag, value in flag_expressions(as_of).items() if FLAG_FIELDS[flag] <= set(df.columns)})
 
 
-# Position bits of the packed (file rank, row position) order key.
-_POS_BITS = 40
-# Most landed files ranked for the packed order key; beyond it the struct minimum is used.
-MAX_RANKED_FILES = 1_000_000
+def _has_identity() -> Column:
+    return F.col("unique_key").isNotNull() & F.col("created_date").isNotNull()
 
 
-def file_ranks(rows: DataFrame) -> DataFrame | None:
-    """Landed files numbered 0, 1, ... in name order, or None when there are too many to broadcast.
+def first_copies(monthly: DataFrame, order: tuple[str, ...] = ("source_file", "row_pos")) -> DataFrame:
+    """One row per key: the first of its rows that pass step 1, as landed, and ``copies``, their number.
 
-    The inventory has one entry per landed file (a pull of one month window); at most
-    ``MAX_RANKED_FILES`` names are read, in one small job.
+    Keys compare exactly as text. Rows that are equal in ``order`` have to be copies of each other. All columns of
+    ``monthly`` pass through the shuffle: select those that are needed (see ``landed_fields``).
     """
-    files = rows.select("source_file").where(F.col("source_file").isNotNull()).distinct()
-    names = [r["source_file"] for r in files.limit(MAX_RANKED_FILES + 1).collect()]
-    if len(names) > MAX_RANKED_FILES:
-        return None
-    ranked = [(name, i) for i, name in enumerate(sorted(names, key=lambda n: n.encode("utf-8")))]
-    return rows.sparkSession.createDataFrame(ranked, "source_file string, _file_rank long")
+    carried = [*order, *(c for c in monthly.columns if c not in ("unique_key", *order))]
+    found = monthly.where(_has_identity()).groupBy("unique_key").agg(F.min(F.struct(*carried)).alias("first"), F.count(F.lit(1)).alias("copies"))
+    return found.select(*(F.col(c if c == "unique_key" else f"first.{c}").alias(c) for c in monthly.columns), "copies")
 
 
-def keep_first_winners(monthly: DataFrame) -> DataFrame:
-    """Per key, the first row by (source_file, row_pos) among rows that pass step 1.
+def landed_fields(columns: list[str]) -> list[str]:
+    """The landed columns that first copies need for these clean columns."""
+    needed = {"unique_key", "created_date", "source_file", "row_pos"}
+    for column in columns:
+        needed |= FLAG_FIELDS.get(column, {column.removesuffix("_norm")})
+    return [c for c in [*RAW_FIELDS, "month", "source_file", "row_pos"] if c in needed]
 
-    Returns unique_key, source_file, row_pos and ``copies`` (rows of the key that passed step 1).
-    Keys compare exactly as text. File names are ranked first so that the per-key minimum is taken
-    over one packed long (rank, position) -- a hash aggregate Spark combines map-side -- instead of
-    a struct of strings, which needs a sort-based aggregate.
-    """
-    eligible = monthly.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull())
-    ranks = file_ranks(eligible)
-    if ranks is None:
-        return (
-            eligible.groupBy("unique_key")
-            .agg(F.min(F.struct("source_file", "row_pos")).alias("w"), F.count(F.lit(1)).alias("copies"))
-            .select("unique_key", "w.source_file", "w.row_pos", "copies")
-        )
-    order = F.shiftleft(F.col("_file_rank"), _POS_BITS) + F.col("row_pos")
-    per_key = (
-        eligible.join(F.broadcast(ranks), "source_file")
-        .groupBy("unique_key")
-        .agg(F.min(order).alias("_o"), F.count(F.lit(1)).alias("copies"))
-    )
-    decoded = per_key.select(
-        "unique_key",
-        F.shiftright("_o", _POS_BITS).alias("_file_rank"),
-        (F.col("_o") - F.shiftleft(F.shiftright("_o", _POS_BITS), _POS_BITS)).alias("row_pos"),
-        "copies",
-    )
-    return decoded.join(F.broadcast(ranks), "_file_rank").select("unique_key", "source_file", "row_pos", "copies")
 
+def judge(firsts: DataFrame, as_of=None) -> DataFrame:
+    """First copies with parsed fields, norms and flags; ``created_date`` is NULL where it did not parse.
 
-def annotate(monthly: DataFrame, as_of=None, winners: DataFrame | None = None) -> DataFrame:
-    """Every monthly raw row with its validation outcome.
-
-    Adds ``raw_created_date`` (the landed text), the parsed fields, norms, flags and:
-    ``missing_key``, ``missing_created``, ``is_first``, ``unparseable``, ``reason`` (NULL for clean
-    rows) and ``is_clean``.
+    Norms and flags of fields that the rows lack are left out.
     """
-    if winners is None:
-        winners = keep_first_winners(monthly)
-    marks = winners.select("unique_key", "source_file", "row_pos", F.lit(True).alias("is_first"))
-    rows = monthly.withColumn("raw_created_date", F.col("created_date")).join(
-        marks, ["unique_key", "source_file", "row_pos"], "left"
-    )
-    rows = rows.withColumns(
-        {
-            "missing_key": F.col("unique_key").isNull(),
-            "missing_created": F.col("created_date").isNull(),
-            "is_first": F.coalesce(F.col("is_first"), F.lit(False)),
-        }
-    )
-    rows = coerce_types(rows)
-    rows = rows.withColumn(
-        "unparseable", F.col("is_first") & F.col("created_date").isNull()
-    )
-    reason = (
-        F.when(F.col("missing_key"), F.lit("missing_unique_key"))
-        .when(F.col("missing_created"), F.lit("missing_created_date"))
-        .when(~F.col("is_first"), F.lit("duplicate_unique_key"))
-        .when(F.col("unparseable"), F.lit("unparseable_created_date"))
-    )
-    rows = rows.withColumn("reason", reason).withColumn("is_clean", F.col("reason").isNull())
-    rows = normalize_columns(rows)
-    return add_flags(rows, as_of)
+    return add_flags(normalize_columns(coerce_types(firsts)), as_of)
 
 
-def clean_rows(annotated: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def clean_rows(judged: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """The surviving rows: unique keys, typed fields, norms, flags and month."""
-    return annotated.where(F.col("is_clean")).select(*CLEAN_COLUMNS, *(extra or []))
+    return judged.where(F.col("created_date").isNotNull()).select(*CLEAN_COLUMNS, *(extra or []))
 
 
 def validate(monthly: DataFrame, as_of=None) -> DataFrame:
     """Raw monthly rows to clean rows in one plan (steps 1 to 4, norms and flags)."""
-    return clean_rows(annotate(monthly, as_of))
+    return clean_rows(judge(first_copies(monthly), as_of))
 
 
-def quality_stats(annotated: DataFrame) -> DataFrame:
+def quality_stats(monthly: DataFrame, judged: DataFrame) -> DataFrame:
     """Per monthly file: rows in, the four drop counts, rows out, six flag counts, NULL-closed %.
 
-    A row missing both key and time counts in both missing counters. Flags and the percentage
+    ``judged`` holds the first copies that these rows were allowed to claim; all other rows with a key and a time
+    are duplicates. A row missing both key and time counts in both missing counters. Flags and the percentage
     cover the file's clean rows only; the percentage is NULL for a file with no clean rows.
     """
-    clean = F.col("is_clean")
-    aggs = [
+    landed = monthly.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("missing_key")).alias("dropped_missing_unique_key"),
-        F.count_if(F.col("missing_created")).alias("dropped_missing_created_date"),
-        F.count_if(F.col("reason") == "duplicate_unique_key").alias("dropped_duplicate_unique_key"),
-        F.count_if(F.col("reason") == "unparseable_created_date").alias("dropped_unparseable_created_date"),
-        F.count_if(clean).alias("rows_out"),
-        *[F.count_if(clean & F.col(f)).alias(f) for f in FLAGS],
-        F.count_if(clean & F.col("closed_date").isNull()).alias("_null_closed"),
-    ]
-    return (
-        annotated.groupBy("source_file")
-        .agg(*aggs)
-        .withColumn("pct_null_closed_date", round_half_up(pct("_null_closed", "rows_out"), 2))
-        .drop("_null_closed")
+        F.count_if(F.col("unique_key").isNull()).alias("dropped_missing_unique_key"),
+        F.count_if(F.col("created_date").isNull()).alias("dropped_missing_created_date"),
+        F.count_if(_has_identity()).alias("_eligible"),
     )
+    clean = F.col("created_date").isNotNull()
+    counted = {
+        "_firsts": F.lit(True),
+        "dropped_unparseable_created_date": ~clean,
+        "rows_out": clean,
+        **{f: clean & F.col(f) for f in FLAGS},
+        "_null_closed": clean & F.col("closed_date").isNull(),
+    }
+    kept = judged.groupBy("source_file").agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
+    both = landed.join(kept, "source_file", "left").fillna(0, list(counted))
+    both = both.withColumn("dropped_duplicate_unique_key", F.col("_eligible") - F.col("_firsts"))
+    return both.select("source_file", *STATS_COLUMNS, round_half_up(pct("_null_closed", "rows_out"), 2).alias("pct_null_closed_date"))
 
 
 def quality_totals(stats: DataFrame) -> DataFrame:
@@ -245,29 +194,24 @@ def quality_totals(stats: DataFrame) -> DataFrame:
     )
 
 
-def rejects(annotated: DataFrame, winners: DataFrame) -> DataFrame:
+def rejects(monthly: DataFrame, judged: DataFrame) -> DataFrame:
     """Every dropped row with its first applicable reason and, for duplicates, the claiming row.
 
-    The claiming row is attached with a hot-key-aware join: duplicates of one very frequent key
-    would otherwise all meet in one task.
+    Only keys with several copies or a time that did not parse have such rows. They are attached with a
+    hot-key-aware join: duplicates of one very frequent key would otherwise all meet in one task.
     """
-    dropped = annotated.where(~F.col("is_clean")).select(
-        "source_file",
-        "row_pos",
-        "unique_key",
-        F.col("raw_created_date").alias("created_date"),
-        "reason",
-    )
-    dups = dropped.where(F.col("reason") == "duplicate_unique_key")
-    others = dropped.where(F.col("reason") != "duplicate_unique_key").withColumns(
-        {"kept_source_file": F.lit(None).cast("string"), "kept_row_pos": F.lit(None).cast("bigint")}
-    )
-    claim = winners.select(
-        "unique_key",
-        F.col("source_file").alias("kept_source_file"),
-        F.col("row_pos").alias("kept_row_pos"),
+    rows = monthly.select("source_file", "row_pos", "unique_key", "created_date")
+    nowhere = {"kept_source_file": F.lit(None).cast("string"), "kept_row_pos": F.lit(None).cast("bigint")}
+    missing = F.when(F.col("unique_key").isNull(), F.lit("missing_unique_key")).otherwise(F.lit("missing_created_date"))
+    incomplete = rows.where(~_has_identity()).withColumns({"reason": missing, **nowhere})
+
+    unparseable = F.col("created_date").isNull()
+    claims = judged.where((F.col("copies") > 1) | unparseable).select(
+        "unique_key", F.col("source_file").alias("kept_source_file"), F.col("row_pos").alias("kept_row_pos"), unparseable.alias("unparseable"), "copies"
     )
-    counts = winners.select("unique_key", F.col("copies").alias("n"))
-    attached = join_split_hot(dups, claim, "unique_key", counts, "n", "left")
+    met = join_split_hot(rows.where(_has_identity()), claims, "unique_key", claims.select("unique_key", "copies"), "copies", "inner")
+    claiming = (F.col("source_file") == F.col("kept_source_file")) & (F.col("row_pos") == F.col("kept_row_pos"))
+    duplicates = met.where(~claiming).withColumn("reason", F.lit("duplicate_unique_key"))
+    failed = met.where(claiming & F.col("unparseable")).withColumns({"reason": F.lit("unparseable_created_date"), **nowhere})
     cols = ["source_file", "row_pos", "unique_key", "created_date", "reason", "kept_source_file", "kept_row_pos"]
-    return attached.select(cols).unionByName(others.select(cols))
+    return duplicates.select(cols).unionByName(failed.select(cols)).unionByName(incomplete.select(cols))

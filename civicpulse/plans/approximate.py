@@ -20,7 +20,7 @@ def approx_distinct_keys_by_month(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_top_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent normalised complaint types from a frequent-items sketch."""
-    return A.top_k(clean_layer(spark, data_dir).select("complaint_type_norm"), "complaint_type_norm", 10)
+    return A.top_k(clean_layer(spark, data_dir, "complaint_type_norm"), "complaint_type_norm", 10)
 
 
 def approx_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

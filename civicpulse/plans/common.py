@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicpulse.functions.parse import NUMBER_PATTERN, TIMESTAMP_PATTERN
 from civicpulse.functions.text import WHITESPACE_CLASS
@@ -18,9 +19,11 @@ def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.read_raw_monthly(tables.raw_requests(spark, data_dir))
 
 
-def clean_layer(spark: SparkSession, data_dir: str, as_of: str = REPORT_AS_OF, extra=None) -> DataFrame:
-    """Clean rows of the validation job over the whole raw layer."""
-    return V.clean_rows(V.annotate(monthly(spark, data_dir), as_of), extra)
+def clean_layer(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean rows of the validation job over the whole raw layer, or only these columns of them."""
+    wanted = list(columns or V.CLEAN_COLUMNS)
+    firsts = V.first_copies(monthly(spark, data_dir).select(V.landed_fields(wanted)))
+    return V.judge(firsts, REPORT_AS_OF).where(F.col("created_date").isNotNull()).select(wanted)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -25,12 +25,12 @@ MONITOR_COLUMNS = ["created_date", "complaint_type_norm", *FLAGS]
 def monitor_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow projection of the clean layer every check reads, checkpointed once."""
     ensure_checkpoint_dir(spark)
-    return clean_layer(spark, data_dir).select(*MONITOR_COLUMNS).checkpoint(eager=True)
+    return clean_layer(spark, data_dir, *MONITOR_COLUMNS).checkpoint(eager=True)
 
 
 def recent_window_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start of the trailing 30-day window: newest creation time minus 30 days."""
-    clean = clean_layer(spark, data_dir).select("created_date")
+    clean = clean_layer(spark, data_dir, "created_date")
     return clean.agg((F.max("created_date") - F.expr("INTERVAL 30 DAYS")).alias("cutoff"))
 
 
@@ -41,7 +41,7 @@ RECENT_WINDOW_CUTOFF_SQL = f"WITH {CLEAN_CTES_SQL}, {_CUT_SQL}\nSELECT cutoff FR
 
 def freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest creation time and its age in days at the report time."""
-    return M.freshness(clean_layer(spark, data_dir).select("created_date"), REPORT_AS_OF)
+    return M.freshness(clean_layer(spark, data_dir, "created_date"), REPORT_AS_OF)
 
 
 FRESHNESS_SQL = f"""
@@ -147,7 +147,7 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per calendar month of creation with the change from the previous month present."""
-    return M.monthly_volume(clean_layer(spark, data_dir).select("created_date"))
+    return M.monthly_volume(clean_layer(spark, data_dir, "created_date"))
 
 
 MONTHLY_VOLUME_SQL = f"""
@@ -159,7 +159,7 @@ SELECT month, complaints, complaints - lag(complaints) OVER (ORDER BY month) AS
 
 def top_complaint_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent normalised complaint types."""
-    return M.top_categories(clean_layer(spark, data_dir).select("complaint_type_norm"), 10)
+    return M.top_categories(clean_layer(spark, data_dir, "complaint_type_norm"), 10)
 
 
 TOP_COMPLAINT_TYPES_SQL = f"""
@@ -172,7 +172,7 @@ FROM c ORDER BY n DESC, complaint_type_norm LIMIT 10
 
 def type_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of each normalised complaint type."""
-    return M.type_share_by_month(clean_layer(spark, data_dir).select("created_date", "complaint_type_norm"))
+    return M.type_share_by_month(clean_layer(spark, data_dir, "created_date", "complaint_type_norm"))
 
 
 TYPE_SHARE_BY_MONTH_SQL = f"""
@@ -186,7 +186,7 @@ FROM c
 
 def flag_rates_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate of each soft-failure flag per calendar month of creation."""
-    return M.flag_rates_by_month(clean_layer(spark, data_dir).select("created_date", *FLAGS))
+    return M.flag_rates_by_month(clean_layer(spark, data_dir, "created_date", *FLAGS))
 
 
 FLAG_RATES_BY_MONTH_SQL = f"""
@@ -326,12 +326,12 @@ FROM vol LEFT JOIN dr USING (d)
 def closure_time_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each recorded agency takes to close requests (median and 90th percentile hours)."""
     cols = ["agency", "created_date", "closed_date", "flag_closed_before_created"]
-    return M.closure_hours_by_agency(clean_layer(spark, data_dir).select(*cols))
+    return M.closure_hours_by_agency(clean_layer(spark, data_dir, *cols))
 
 
 def agency_workload_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each recorded agency's requests come from: requests per month, agency and borough."""
-    return M.workload_by_borough(clean_layer(spark, data_dir).select("created_date", "agency", "borough_norm"))
+    return M.workload_by_borough(clean_layer(spark, data_dir, "created_date", "agency", "borough_norm"))
 
 
 AGENCY_WORKLOAD_BY_BOROUGH_SQL = f"""WITH {CLEAN_CTES_SQL}

@@ -15,7 +15,7 @@ from civicpulse.operators import serving as S
 from civicpulse.plans.common import CLEAN_CTES_SQL, REPORT_AS_OF, clean_layer
 from civicpulse.plans.training import model_registry, trained_model_path
 from civicpulse.session import scratch_dir
-from civicpulse.sources import tables
+from civicpulse.sources import tables, versioned
 
 VIEW_COLUMNS = ["unique_key", "month", "agency", "complaint_type_norm", "predicted_agency", "model_file", "prediction_matches"]
 
@@ -35,7 +35,8 @@ def _served_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_requests_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean requests joined to the served version's stored predictions."""
-    return S.enriched_view(clean_layer(spark, data_dir), _served_stored(spark, data_dir)).select(*VIEW_COLUMNS)
+    clean = clean_layer(spark, data_dir, "unique_key", "month", "agency", "complaint_type_norm")
+    return S.enriched_view(clean, _served_stored(spark, data_dir)).select(*VIEW_COLUMNS)
 
 
 _ENRICHED_CTES_SQL = f"""{CLEAN_CTES_SQL},
@@ -57,7 +58,7 @@ ENRICHED_REQUESTS_VIEW_SQL = f"WITH {_ENRICHED_CTES_SQL}\nSELECT {', '.join(VIEW
 def model_agreement_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the served prediction matches the recorded agency, ten largest agencies."""
     enriched = S.enriched_view(
-        clean_layer(spark, data_dir).select("unique_key", "agency"), _served_stored(spark, data_dir)
+        clean_layer(spark, data_dir, "unique_key", "agency"), _served_stored(spark, data_dir)
     )
     return S.agreement_by_agency(enriched, 10)
 
@@ -100,7 +101,7 @@ FROM pairs LEFT JOIN shared USING (model_a, model_b)
 
 def prediction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored prediction set checked against the clean keys."""
-    return S.coverage(tables.agency_predictions(spark, data_dir), clean_layer(spark, data_dir).select("unique_key"))
+    return S.coverage(tables.agency_predictions(spark, data_dir), clean_layer(spark, data_dir, "unique_key"))
 
 
 PREDICTION_COVERAGE_SQL = f"""WITH {CLEAN_CTES_SQL},
@@ -128,6 +129,7 @@ def served_model(spark: SparkSession, model_dir: str):
 def build_serving(spark: SparkSession, clean_path: str, model_dir: str, predictions_path: str, name: str | None = None) -> dict:
     """Register ``requests``, rebuild ``predictions`` with the latest model, define the view.
 
+    The predictions table is replaced by one commit, so readers see the old or the new predictions as a whole.
     ``name`` is the version that predictions are stored under, if not the model's own. Returns the row counts of requests and predictions.
     """
     from civicpulse.plans.validation import read_clean_layer
@@ -136,8 +138,8 @@ def build_serving(spark: SparkSession, clean_path: str, model_dir: str, predicti
     requests.createOrReplaceTempView("requests")
     saved_as, model = served_model(spark, model_dir)
     name = name or saved_as
-    S.score(model, name, requests).write.mode("overwrite").parquet(predictions_path)
-    predictions = spark.read.parquet(predictions_path)
+    versioned.replace_table(S.score(model, name, requests), predictions_path)
+    predictions = versioned.read_table(spark, predictions_path)
     predictions.createOrReplaceTempView("predictions")
     S.enriched_view(requests, predictions).createOrReplaceTempView("requests_enriched")
     return {"requests": requests.count(), "predictions": predictions.count(), "model_file": name}
@@ -155,9 +157,9 @@ def _model_dir(spark: SparkSession, data_dir: str) -> str:
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean request scored by the latest trained model; replaces the predictions table."""
     name, (_, model) = _served_name(spark, data_dir), served_model(spark, _model_dir(spark, data_dir))
-    path = scratch_dir(spark, "predictions")
-    S.score(model, name, clean_layer(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = f"{model_registry(spark, data_dir)}/predictions"
+    versioned.replace_table(S.score(model, name, clean_layer(spark, data_dir, *S.SCORED_FIELDS)), path)
+    return versioned.read_table(spark, path)
 
 
 def build_serving_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,11 +175,9 @@ def build_serving_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append predictions of the served model for clean keys it has not scored yet."""
     table = scratch_dir(spark, "predictions")
-    tables.agency_predictions(spark, data_dir).select("unique_key", "predicted_agency", "model_file").write.mode(
-        "overwrite"
-    ).parquet(table)
+    versioned.replace_table(tables.agency_predictions(spark, data_dir).select("unique_key", "predicted_agency", "model_file"), table)
     name, (_, model) = _served_name(spark, data_dir), served_model(spark, _model_dir(spark, data_dir))
-    clean = clean_layer(spark, data_dir)
+    clean = clean_layer(spark, data_dir, *S.SCORED_FIELDS)
     return append_new_predictions(spark, table, clean, model, name)
 
 
@@ -187,13 +187,8 @@ def append_new_predictions(spark: SparkSession, table: str, clean: DataFrame, mo
     Returns the appended rows. Each run re-reads the table, so a rerun after a stop skips keys
     that an earlier (committed) append already scored.
     """
-    existing = spark.read.parquet(table)
-    new = S.score(model, name, S.unscored(clean, existing, name))
-    marker = scratch_dir(spark, "append")
-    new.write.mode("overwrite").parquet(marker)
-    staged = spark.read.parquet(marker)
-    staged.write.mode("append").parquet(table)
-    return staged
+    existing = versioned.read_table(spark, table)
+    return versioned.append_table(S.score(model, name, S.unscored(clean, existing, name)), table)
 
 
 def run_sql(spark: SparkSession, text: str) -> DataFrame:
@@ -233,7 +228,7 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_accuracy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each stored model version's predictions match the recorded agency, month by month."""
-    clean = clean_layer(spark, data_dir).select("unique_key", "agency", "created_date")
+    clean = clean_layer(spark, data_dir, "unique_key", "agency", "created_date")
     return S.agreement_by_month(clean, tables.agency_predictions(spark, data_dir))
 
 

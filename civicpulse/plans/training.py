@@ -28,7 +28,7 @@ MODEL_PREFIX = "agency_model_"
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training text of the clean layer, checkpointed: several small decisions read it."""
     ensure_checkpoint_dir(spark)
-    return FE.training_text(clean_layer(spark, data_dir)).checkpoint(eager=True)
+    return FE.training_text(clean_layer(spark, data_dir, *FE.TEXT_FIELDS)).checkpoint(eager=True)
 
 
 def labelled(spark: SparkSession, data_dir: str, min_rows: int = FE.RARE_LABEL_MIN):
@@ -42,7 +42,7 @@ def labelled(spark: SparkSession, data_dir: str, min_rows: int = FE.RARE_LABEL_M
 
 def training_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text feature and label source: clean rows with an agency and non-empty text."""
-    return FE.training_text(clean_layer(spark, data_dir))
+    return FE.training_text(clean_layer(spark, data_dir, *FE.TEXT_FIELDS))
 
 
 _TEXT_CTES_SQL = f"""{CLEAN_CTES_SQL},

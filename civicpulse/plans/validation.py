@@ -1,9 +1,9 @@
 """Validation queries and the validation job.
 
-The job reads the monthly raw rows once, annotates every row with its outcome (persisted, since
-the clean write, the per-file statistics and the quarantine all read it) and writes:
+The job finds the first copy of each key once (persisted, since the clean write, the per-file statistics and the
+quarantine all read it) and writes:
 
-* the clean layer, partitioned by ``month``, replacing all of it;
+* the clean layer, a versioned table partitioned by ``month``, replacing all of it;
 * the quarantine of rejected rows beside it;
 * a quality report: per-file counters and run totals, stamped with the run time.
 """
@@ -16,11 +16,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpulse.functions import lenient_timestamp
 from civicpulse.operators import validation as V
-from civicpulse.plans.common import CLEAN_CTES_SQL, REPORT_AS_OF, RAW_FIELDS_SQL, monthly, sql_norm, sql_num, sql_ts
+from civicpulse.plans.common import CLEAN_CTES_SQL, REPORT_AS_OF, RAW_FIELDS_SQL, clean_layer, monthly, sql_norm, sql_num, sql_ts
 from civicpulse.schema import FLAGS, NORMALIZED_FIELDS
 from civicpulse.sources import raw as R
-from civicpulse.sources import reports, tables
+from civicpulse.sources import reports, tables, versioned
 
 
 def read_raw_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +67,8 @@ FROM raw_requests WHERE starts_with(source_file, '311_2')
 
 def keep_first_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first landed copy of each key, with the number of later copies dropped."""
-    rows = monthly(spark, data_dir)
-    winners = V.keep_first_winners(rows)
-    # The winner's month is the landed row's own value: fetched by the row's full identity.
-    months = rows.select("unique_key", "source_file", "row_pos", "month")
-    return winners.join(months, ["unique_key", "source_file", "row_pos"]).select(
-        "unique_key", "source_file", "row_pos", "month", (F.col("copies") - 1).alias("copies_dropped")
-    )
+    rows = monthly(spark, data_dir).select("unique_key", "created_date", "source_file", "row_pos", "month")
+    return V.first_copies(rows).select("unique_key", "source_file", "row_pos", "month", (F.col("copies") - 1).alias("copies_dropped"))
 
 
 KEEP_FIRST_DEDUP_SQL = """
@@ -118,7 +114,7 @@ VALIDATE_RAW_LAYER_SQL = f"WITH {CLEAN_CTES_SQL}\nSELECT {CLEAN_SELECT_SQL} FROM
 
 def soft_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six soft-failure flags of every clean row."""
-    return V.validate(monthly(spark, data_dir), REPORT_AS_OF).select("unique_key", *FLAGS)
+    return clean_layer(spark, data_dir, "unique_key", *FLAGS)
 
 
 SOFT_QUALITY_FLAGS_SQL = f"WITH {CLEAN_CTES_SQL}\nSELECT unique_key, {', '.join(FLAGS)} FROM clean"
@@ -126,7 +122,8 @@ SOFT_QUALITY_FLAGS_SQL = f"WITH {CLEAN_CTES_SQL}\nSELECT unique_key, {', '.join(
 
 def quality_stats_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation counters of every monthly raw file."""
-    return V.quality_stats(V.annotate(monthly(spark, data_dir), REPORT_AS_OF))
+    rows = monthly(spark, data_dir)
+    return V.quality_stats(rows, V.judge(V.first_copies(rows), REPORT_AS_OF))
 
 
 _FLAG_COUNTS_SQL = ", ".join(f"count(*) FILTER (WHERE c.{f}) AS {f}" for f in FLAGS)
@@ -222,14 +219,23 @@ def by_month_files(clean: DataFrame, months_per_year: int = 12) -> DataFrame:
 def write_quarantine(spark: SparkSession, raw: DataFrame, quarantine_path: str, as_of=None) -> str:
     """Write every rejected monthly raw row, with its reason and claiming row, to ``quarantine_path``."""
     rows = R.read_raw_monthly(raw)
-    winners = V.keep_first_winners(rows)
-    V.rejects(V.annotate(rows, as_of, winners), winners).write.mode("overwrite").parquet(quarantine_path)
+    judged = _claims(rows, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        V.rejects(rows, judged).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        judged.unpersist()
     return quarantine_path
 
 
+def _claims(rows: DataFrame, as_of) -> DataFrame:
+    """What the quarantine needs of each key's first copy: its place, its copies and whether its time parsed."""
+    rows = rows.select("unique_key", "created_date", "source_file", "row_pos")
+    return V.first_copies(rows).withColumn("created_date", lenient_timestamp("created_date"))
+
+
 def read_clean_layer(spark: SparkSession, clean_path: str) -> DataFrame:
-    """The written clean layer; ``month`` stays text (partition values are not type-inferred)."""
-    return spark.read.parquet(clean_path).withColumn("month", F.col("month").cast("string"))
+    """The written clean layer as of its newest commit."""
+    return versioned.read_table(spark, clean_path)
 
 
 def run_validation(
@@ -243,30 +249,28 @@ def run_validation(
 ) -> dict:
     """Validate the whole raw layer into a clean layer, a quarantine and a quality report.
 
-    The clean layer is replaced as a whole (a month without survivors must not keep stale files).
+    The clean layer is replaced as a whole (a month without survivors must not keep stale rows).
     The quarantine is written beside it unless ``quarantine`` is False. Returns the written paths.
     """
     rows = R.read_raw_monthly(raw)
-    winners = V.keep_first_winners(rows)
-    annotated = V.annotate(rows, as_of, winners).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = V.judge(V.first_copies(rows), as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (
-            by_month_files(V.clean_rows(annotated, ["source_file", "row_pos"]))
-            .write.mode("overwrite")
-            .partitionBy("month")
-            .parquet(clean_path)
-        )
+        versioned.replace_table(by_month_files(V.clean_rows(judged, ["source_file", "row_pos"])), clean_path, "month")
         quarantine_path = quarantine_path or clean_path.rstrip("/") + "_rejects"
         if quarantine:
-            V.rejects(annotated, winners).write.mode("overwrite").parquet(quarantine_path)
-        stats = V.quality_stats(annotated)
-        report = reports.quality_report(stats, V.STATS_COLUMNS, run_at=_dt.datetime.now(_dt.timezone.utc))
-        path = reports.write_report(spark, report, report_dir, "quality")
+            V.rejects(rows, judged).write.mode("overwrite").parquet(quarantine_path)
+        path = _write_quality(spark, V.quality_stats(rows, judged), report_dir)
     finally:
-        annotated.unpersist()
+        judged.unpersist()
     return {"report_path": path, "clean_path": clean_path, "quarantine_path": quarantine_path}
 
 
+def _write_quality(spark: SparkSession, stats: DataFrame, report_dir: str) -> str:
+    now = _dt.datetime.now(_dt.timezone.utc)
+    run = f"{reports.stamp(now)}-{now.microsecond:06d}"
+    return reports.write_report(spark, reports.quality_report(stats, V.STATS_COLUMNS, run_at=now), report_dir, "quality", run)
+
+
 # --------------------------------------------------------------------------------------------
 # Rebuilding chosen months after forced re-pulls
 # --------------------------------------------------------------------------------------------
@@ -280,27 +284,22 @@ def rebuild_months(
 ) -> str:
     """Rewrite only ``months`` of the clean layer from all of their files, keep-first over everything.
 
-    Keep-first still ranks every monthly file, so keys claimed in other months stay claimed. The
-    chosen months' partitions are replaced (dynamic partition overwrite); other months stay as
-    they are. A quality report with the rebuilt files' entries is written.
+    Keep-first still covers every monthly file, so keys claimed in other months stay claimed. The chosen months are
+    replaced in one commit, and one without survivors ends up empty; other months stay as they are. The quality
+    report is written anew with the counters of the rebuilt files; those of other files are taken over.
     """
     rows = R.read_raw_monthly(raw)
-    winners = V.keep_first_winners(rows)
-    annotated = V.annotate(rows, as_of, winners).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = V.judge(V.first_copies(rows), as_of).where(F.col("month").isin(months)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        chosen = annotated.where(F.col("month").isin(months))
-        (
-            by_month_files(V.clean_rows(chosen, ["source_file", "row_pos"]))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(clean_path)
-        )
-        stats = V.quality_stats(chosen)
-        report = reports.quality_report(stats, V.STATS_COLUMNS, run_at=_dt.datetime.now(_dt.timezone.utc))
-        return reports.write_report(spark, report, report_dir, "quality")
+        versioned.replace_partitions(by_month_files(V.clean_rows(judged, ["source_file", "row_pos"])), clean_path, months)
+        stats = V.quality_stats(rows.where(F.col("month").isin(months)), judged)
+        earlier = reports.latest_file_stats(spark, report_dir, [c for c in stats.columns if c != "source_file"])
+        if earlier is not None:
+            rebuilt = F.coalesce(F.substring("source_file", 5, 6).isin(months), F.lit(False))
+            stats = stats.unionByName(earlier.where(~rebuilt))
+        return _write_quality(spark, stats, report_dir)
     finally:
-        annotated.unpersist()
+        judged.unpersist()
 
 
 def repull_month_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,13 +310,8 @@ def repull_month_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_dir(spark, "rebuild")
     raw = tables.raw_requests(spark, data_dir)
     run_validation(spark, raw, f"{work}/clean", f"{work}/reports", REPORT_AS_OF)
-    before = read_clean_layer(spark, f"{work}/clean").where(~F.col("month").isin(REBUILD_MONTHS)).count()
     rebuild_months(spark, raw, f"{work}/clean", f"{work}/reports", REBUILD_MONTHS, REPORT_AS_OF)
-    clean = read_clean_layer(spark, f"{work}/clean")
-    after = clean.where(~F.col("month").isin(REBUILD_MONTHS)).count()
-    if before != after:
-        raise RuntimeError("rebuilding chosen months changed other months of the clean layer")
-    return clean.where(F.col("month").isin(REBUILD_MONTHS)).select(*REBUILD_COLUMNS)
+    return read_clean_layer(spark, f"{work}/clean").where(F.col("month").isin(REBUILD_MONTHS)).select(*REBUILD_COLUMNS)
 
 
 REPULL_MONTH_REBUILD_SQL = f"""WITH {CLEAN_CTES_SQL}
@@ -378,25 +372,18 @@ def validate_new(spark: SparkSession, raw: DataFrame, state_path: str, as_of=Non
         return {"run": seq, "files": [], "watermark": watermark}
     run = seq + 1
     rows = R.read_raw_monthly(monthly.where(F.col("source_file").isin(list(new))))
-    winners = V.keep_first_winners(rows)
+    firsts = V.first_copies(rows)
     if last is not None:
         claimed = spark.read.parquet(f"{state_path}/claims").where(F.col("run") <= seq).select("unique_key")
-        winners = winners.join(claimed, "unique_key", "left_anti")
-    winners.select("unique_key").write.mode("overwrite").parquet(f"{state_path}/claims/run={run}")
-    annotated = V.annotate(rows, as_of, winners).persist(StorageLevel.MEMORY_AND_DISK)
+        firsts = firsts.join(claimed, "unique_key", "left_anti")
+    judged = V.judge(firsts, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean = V.clean_rows(annotated, ["source_file", "row_pos"])
-        clean.write.mode("overwrite").parquet(f"{state_path}/clean/run={run}")
-        stats = V.quality_stats(annotated)
-        reports.write_report(
-            spark,
-            reports.quality_report(stats, V.STATS_COLUMNS, run_at=_dt.datetime.now(_dt.timezone.utc)),
-            f"{state_path}/reports",
-            "quality",
-            f"run-{run:06d}",
-        )
+        judged.select("unique_key").write.mode("overwrite").parquet(f"{state_path}/claims/run={run}")
+        V.clean_rows(judged, ["source_file", "row_pos"]).write.mode("overwrite").parquet(f"{state_path}/clean/run={run}")
+        report = reports.quality_report(V.quality_stats(rows, judged), V.STATS_COLUMNS, run_at=_dt.datetime.now(_dt.timezone.utc))
+        reports.write_report(spark, report, f"{state_path}/reports", "quality", f"run-{run:06d}")
     finally:
-        annotated.unpersist()
+        judged.unpersist()
     new_watermark = max(new.values()).strftime("%Y-%m-%d %H:%M:%S.%f")
     if watermark is not None and watermark > new_watermark:
         new_watermark = watermark

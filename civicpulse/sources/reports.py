@@ -11,6 +11,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicpulse.sources.tables import if_present
+
 
 def stamp(moment: _dt.datetime | None = None) -> str:
     """UTC stamp ``yyyyMMdd'T'HHmmss'Z'`` used in report and model names."""
@@ -57,5 +59,16 @@ def write_report(spark: SparkSession, report: DataFrame, report_dir: str, kind:
     return path
 
 
+def latest_file_stats(spark: SparkSession, report_dir: str, columns: list[str]) -> DataFrame | None:
+    """Per-file counters of the newest quality report, as `quality_report` takes them; None before the first."""
+    value = ", ".join(f"{c}: {'double' if c.startswith('pct_') else 'long'}" for c in columns)
+    schema = f"run_at timestamp_ntz, files map<string, struct<{value}>>"
+    found = if_present(lambda: spark.read.schema(schema).json(f"{report_dir.rstrip('/')}/quality/*"))
+    if found is None:
+        return None
+    newest = found.orderBy(F.col("run_at").desc()).limit(1)
+    return newest.select(F.explode("files").alias("source_file", "counts")).select("source_file", "counts.*")
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)

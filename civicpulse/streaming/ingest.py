@@ -98,25 +98,15 @@ class KeepFirstBatch:
         spark = batch.sparkSession
         rows = R.monthly_rows(batch).persist()
         try:
-            eligible = rows.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull())
-            firsts = eligible.groupBy("unique_key").agg(
-                F.min(F.struct("landed_at", "source_file", "row_pos")).alias("w")
-            )
             claimed = _earlier(spark, self.claims_path, batch_id, "unique_key string, batch_id int")
-            new_claims = firsts.join(claimed.select("unique_key"), "unique_key", "left_anti").select(
-                "unique_key", F.col("w.source_file").alias("source_file"), F.col("w.row_pos").alias("row_pos")
-            )
-            _write_partition(new_claims.select("unique_key"), self.claims_path, batch_id)
-            marks = spark.read.parquet(f"{self.claims_path}/batch_id={batch_id}")
-            winners = new_claims.join(marks, "unique_key", "left_semi").withColumn("copies", F.lit(1))
-            annotated = V.annotate(rows, self.as_of, winners).persist()
+            firsts = V.first_copies(rows, ("landed_at", "source_file", "row_pos"))
+            judged = V.judge(firsts.join(claimed.select("unique_key"), "unique_key", "left_anti"), self.as_of).persist()
             try:
-                _write_partition(
-                    annotated.where("is_clean").select(*ACCEPTED_COLUMNS), self.accepted_path, batch_id
-                )
-                _write_partition(V.quality_stats(annotated).select(*STREAM_STATS_COLUMNS), self.stats_path, batch_id)
+                _write_partition(judged.select("unique_key"), self.claims_path, batch_id)
+                _write_partition(judged.where("created_date IS NOT NULL").select(*ACCEPTED_COLUMNS), self.accepted_path, batch_id)
+                _write_partition(V.quality_stats(rows, judged).select(*STREAM_STATS_COLUMNS), self.stats_path, batch_id)
             finally:
-                annotated.unpersist()
+                judged.unpersist()
         finally:
             rows.unpersist()
 

@@ -40,12 +40,17 @@ SCHEMA = ", ".join(f"{f} string" for f in RAW_FIELDS) + ", month string, source_
 
 
 @pytest.fixture(scope="module")
-def annotated(spark):
-    return V.annotate(spark.createDataFrame(ROWS, SCHEMA), AS_OF).cache()
+def rows(spark):
+    return spark.createDataFrame(ROWS, SCHEMA)
 
 
-def test_totals(annotated):
-    t = V.quality_totals(V.quality_stats(annotated)).first().asDict()
+@pytest.fixture(scope="module")
+def judged(rows):
+    return V.judge(V.first_copies(rows), AS_OF).cache()
+
+
+def test_totals(rows, judged):
+    t = V.quality_totals(V.quality_stats(rows, judged)).first().asDict()
     assert t["files"] == 2
     assert t["rows_in"] == 13
     assert t["dropped_missing_unique_key"] == 1
@@ -55,15 +60,15 @@ def test_totals(annotated):
     assert t["rows_out"] == 9
 
 
-def test_claimed_key_is_lost_when_first_row_is_unparseable(annotated):
-    keys = {r["unique_key"] for r in V.clean_rows(annotated).collect()}
+def test_claimed_key_is_lost_when_first_row_is_unparseable(judged):
+    keys = {r["unique_key"] for r in V.clean_rows(judged).collect()}
     assert "2" not in keys
     assert "" in keys  # empty is not missing
     assert keys == {"1", "3", "4", "5", "6", "7", "8", "9", ""}
 
 
-def test_flags(annotated):
-    flags = {r["unique_key"]: r for r in V.clean_rows(annotated).collect()}
+def test_flags(judged):
+    flags = {r["unique_key"]: r for r in V.clean_rows(judged).collect()}
     assert flags["3"]["flag_sentinel_borough"] and flags["3"]["flag_missing_descriptor"]
     assert flags["4"]["flag_closed_before_created"]
     assert flags["5"]["closed_date"] is None and not flags["5"]["flag_closed_before_created"]
@@ -75,22 +80,21 @@ def test_flags(annotated):
     assert None not in clean_flags
 
 
-def test_law_rows_in_minus_out(annotated):
-    for r in V.quality_stats(annotated).collect():
-        both = annotated.where((F.col("source_file") == r["source_file"]) & F.col("missing_key") & F.col("missing_created")).count()
+def test_law_rows_in_minus_out(rows, judged):
+    for r in V.quality_stats(rows, judged).collect():
+        both = rows.where((F.col("source_file") == r["source_file"]) & F.col("unique_key").isNull() & F.col("created_date").isNull()).count()
         drops = sum(r[c] for c in V.DROP_COUNTERS)
         assert r["rows_in"] - r["rows_out"] == drops - both
 
 
-def test_rejects_name_the_claiming_row(annotated, spark):
-    rows = spark.createDataFrame(ROWS, SCHEMA)
-    rej = {(r["source_file"], r["row_pos"]): r for r in V.rejects(annotated, V.keep_first_winners(rows)).collect()}
+def test_rejects_name_the_claiming_row(rows, judged):
+    rej = {(r["source_file"], r["row_pos"]): r for r in V.rejects(rows, judged).collect()}
     assert rej[("A", 1)]["reason"] == "duplicate_unique_key"
     assert (rej[("A", 1)]["kept_source_file"], rej[("A", 1)]["kept_row_pos"]) == ("A", 0)
     assert (rej[("B", 0)]["kept_source_file"], rej[("B", 0)]["kept_row_pos"]) == ("A", 3)
     assert rej[("A", 2)]["reason"] == "missing_unique_key"
     assert rej[("A", 3)]["reason"] == "unparseable_created_date"
-    assert len(rej) + V.clean_rows(annotated).count() == len(ROWS)
+    assert len(rej) + V.clean_rows(judged).count() == len(ROWS)
 
 
 def test_keys_unique_and_results_survive_repartitioning(spark):
