@@ -6,13 +6,9 @@ agency recorded for the request. Evaluation is temporal: the most recent months
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.operators.skew import join_bounded_or_split
-
 OTHER = "OTHER"
 TEST_MONTHS = 2
 RARE_LABEL_MIN = 1000
@@ -20,6 +16,10 @@ SAMPLE_SIZE = 300_000
 SAMPLE_SEED = 42
 MIN_DF = 5
 
+# The sample's last hash is searched in steps of this many bits, until a range has this many rows.
+RANGE_BITS = 16
+RANGE_ROWS = 10_000
+
 # Tokens: maximal runs of two or more Unicode letters, digits or underscores of lower-cased text.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -75,27 +75,31 @@ def _sample_hash(seed: int) -> Column:
 
 
 def exact_sample(train: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows, uniform without replacement, repeatable for a seed.
+    """Exactly ``min(n, rows)`` rows, uniform without replacement, repeatable for a seed; keys have to be unique.
 
-    Rows are ranked by a seeded hash of the key. Instead of sorting everything, rows whose hash
-    falls below a slightly generous quantile bound are kept first (a map-side filter), and only
-    those candidates -- about ``n`` of them -- are ordered to cut exactly ``n``.
+    The rows with the ``n`` smallest seeded hashes of their keys. The n-th smallest is found by counting rows per range
+    of hashes, then within the range it falls into. The sample is a filter, so its rows stay spread over their tasks.
     """
-    total = train.count()
-    if total <= n:
-        return train
+    wanted, bits, border = n, 0, None
     h = _sample_hash(seed)
-    # Position of the hash in [0, 1): signed 64-bit values shifted by half the range.
-    u = h.cast("double") / F.lit(2.0**64) + F.lit(0.5)
-    fraction = n / total
-    slack = 6.0 * math.sqrt(n) / total + 1e-9
     while True:
-        bound = min(1.0, fraction + slack)
-        candidates = train.where(u < F.lit(bound))
-        if bound >= 1.0 or candidates.count() >= n:
+        inside = train if border is None else train.where(F.shiftrightunsigned(h, 64 - bits) == border)
+        bits += RANGE_BITS
+        counts = inside.groupBy(F.shiftrightunsigned(h, 64 - bits).alias("range")).agg(F.count(F.lit(1)).alias("n")).orderBy("range").collect()
+        for row in counts:
+            border = row["range"]
+            if wanted <= row["n"]:
+                break
+            wanted -= row["n"]
+        else:
+            return train
+        if row["n"] <= RANGE_ROWS or bits + RANGE_BITS >= 64:
             break
-        slack *= 2
-    return candidates.withColumn("_h", h).orderBy("_h", "unique_key").limit(n).drop("_h")
+    prefix = F.shiftrightunsigned(h, 64 - bits)
+    last = train.where(prefix == border).select(h.alias("h"), "unique_key").orderBy("h", "unique_key").limit(wanted).orderBy(F.desc("h"), F.desc("unique_key")).first()
+    if last is None:
+        return train.where(prefix < border)
+    return train.where((prefix < border) | ((prefix == border) & (F.struct(h, F.col("unique_key")) <= F.struct(F.lit(last["h"]), F.lit(last["unique_key"])))))
 
 
 def terms_expr(text: Column) -> Column:
@@ -109,10 +113,14 @@ def terms_expr(text: Column) -> Column:
 
 
 def vocabulary(rows: DataFrame, min_df: int = MIN_DF) -> DataFrame:
-    """Terms in at least ``min_df`` rows, with df and smoothed idf = ln((1+N)/(1+df)) + 1."""
+    """Terms in at least ``min_df`` rows, with df and smoothed idf = ln((1+N)/(1+df)) + 1.
+
+    Requests repeat the same texts, so terms are taken from each distinct text once and weighted by its rows.
+    """
+    texts = rows.groupBy("text").agg(F.count(F.lit(1)).alias("n"))
     n_rows = rows.count()
-    per_row = rows.select(F.explode(F.array_distinct(terms_expr(F.col("text")))).alias("term"))
-    df = per_row.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
+    per_text = texts.select("n", F.explode(F.array_distinct(terms_expr(F.col("text")))).alias("term"))
+    df = per_text.groupBy("term").agg(F.sum("n").alias("df")).where(F.col("df") >= min_df)
     return df.select(
         "term",
         (F.size(F.split("term", " "))).cast("bigint").alias("n_words"),
@@ -124,15 +132,14 @@ def vocabulary(rows: DataFrame, min_df: int = MIN_DF) -> DataFrame:
 def tfidf(rows: DataFrame, vocab: DataFrame) -> DataFrame:
     """(row, term, tf, weight): tf times idf, L2-normalised per row; vocabulary terms only.
 
-    Frequent terms appear in a large share of rows; the vocabulary side is broadcast after a
-    count proves it small, and otherwise frequent terms are split off (see ``skew``).
+    Weights are computed for each distinct text and joined to its rows.
     """
-    exploded = rows.select("unique_key", F.explode(terms_expr(F.col("text"))).alias("term"))
-    tf = exploded.groupBy("unique_key", "term").agg(F.count(F.lit(1)).alias("tf"))
-    joined = join_bounded_or_split(tf, vocab.select("term", "idf"), "term", how="inner")
-    raw = joined.withColumn("_raw", F.col("tf") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(Window.partitionBy("unique_key")))
-    return raw.select("unique_key", "term", "tf", (F.col("_raw") / norm).alias("weight"))
+    terms = rows.select("text").distinct().select("text", F.explode(terms_expr(F.col("text"))).alias("term"))
+    tf = terms.groupBy("text", "term").agg(F.count(F.lit(1)).alias("tf")).join(vocab.select("term", "idf"), "term")
+    raw = F.col("tf") * F.col("idf")
+    texts = tf.groupBy("text").agg(F.collect_list(F.struct("term", "tf", raw.alias("raw"))).alias("terms"), F.sqrt(F.sum(raw * raw)).alias("norm"))
+    weighted = texts.select("text", F.transform("terms", lambda t: F.struct(t["term"].alias("term"), t["tf"].alias("tf"), (t["raw"] / F.col("norm")).alias("weight"))).alias("terms"))
+    return rows.select("unique_key", "text").join(weighted, "text").select("unique_key", F.inline("terms"))
 
 
 def routing_ambiguity(training: DataFrame, min_rows: int = 20, max_top_share: float = 0.95) -> DataFrame:

@@ -39,18 +39,3 @@ def join_split_hot(
     many_hot = many.join(hot, key, "left_semi").join(hot_partners, key, how)
     many_cold = many.join(hot, key, "left_anti").join(one_per_key.join(hot, key, "left_anti"), key, how)
     return many_hot.unionByName(many_cold)
-
-
-def join_bounded_or_split(
-    many: DataFrame,
-    one_per_key: DataFrame,
-    key: str,
-    how: str = "left",
-    max_broadcast_rows: int = 2_000_000,
-    fraction: float = DEFAULT_HOT_FRACTION,
-) -> DataFrame:
-    """Broadcast ``one_per_key`` when a count proves it small; otherwise split the hot keys."""
-    if one_per_key.count() <= max_broadcast_rows:
-        return many.join(F.broadcast(one_per_key), key, how)
-    counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return join_split_hot(many, one_per_key, key, counts, "n", how, fraction)

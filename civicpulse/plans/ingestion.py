@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicpulse.operators import ingestion as I
 from civicpulse.plans.common import RAW_FIELDS_SQL, sql_ts
 from civicpulse.schema import RAW_FIELDS
-from civicpulse.sources import tables
+from civicpulse.sources import remote, tables
+from civicpulse.sources.landing import land_raw
+from civicpulse.sources.landing_writer import land
+from civicpulse.sources.reports import stamp
 
 PLAN_START = "2024-11-20 00:00:00"
 PLAN_END = "2026-02-01 00:00:00"
@@ -121,9 +126,6 @@ PREVIEW_SIZE = 5
 
 def pull_sample(spark: SparkSession, records: DataFrame, landing_dir: str, n: int = PREVIEW_SIZE) -> DataFrame:
     """Land the ``n`` newest records unchanged as a separate sample file; return their preview."""
-    from civicpulse.sources.landing import land_raw
-    from civicpulse.sources.reports import stamp
-
     top = I.newest(records, n).checkpoint(eager=True)
     land_raw(top.withColumn("row_pos", F.col("rank") - 1).drop("rank"), landing_dir, f"311_sample_{stamp()}.json")
     return I.preview(top)
@@ -157,16 +159,18 @@ FROM o WHERE rank <= {PREVIEW_SIZE}
 
 def trailing_year(today, days: int = 365):
     """[midnight of ``today`` minus ``days`` days, midnight of ``today``)."""
-    import datetime as _dt
-
     if isinstance(today, str):
         today = _dt.datetime.fromisoformat(today)
     end = today.replace(hour=0, minute=0, second=0, microsecond=0)
     return end - _dt.timedelta(days=days), end
 
 
+MANIFEST_SCHEMA = "month string, source_file string, rows bigint, landed_at timestamp_ntz"
+
+
 def read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame | None:
-    return tables.if_present(lambda: spark.read.parquet(manifest_dir))
+    """The landed files and their row counts, as the commits of their writes recorded them."""
+    return tables.if_present(lambda: spark.read.schema(MANIFEST_SCHEMA).json(manifest_dir))
 
 
 def pending_windows(
@@ -197,35 +201,21 @@ def ingest(
 ) -> DataFrame:
     """Pull every month window of ``[start, end)`` not landed yet and land each month raw.
 
-    A month is landed when the fetch log shows a successful page written to a file, or when the
-    manifest records it; the manifest row is written only after the month's file is written, so an
-    interrupted run resumes with the months still missing. At most ``max_parallel_windows`` windows
-    are fetched at once. Returns the manifest rows written by this run.
+    A month is landed when the fetch log shows a successful page written to a file, or when the manifest records it.
+    The tasks that fetch pages also write them, and the commit of that write records the months with their row
+    counts, so every page is fetched once and an interrupted run resumes with the months still missing. At most
+    ``max_parallel_windows`` windows are fetched at once. Returns the manifest rows written by this run.
     """
-    import datetime as _dt
-
-    from civicpulse.sources import remote
-    from civicpulse.sources.landing import write_landing_json
-    from civicpulse.sources.reports import stamp
-
-    # One row per month window: a small plan.
     plan = pending_windows(spark, start, end, manifest_dir, fetch_log, repull).orderBy("month").collect()
-    written = []
+    names = []
     for i in range(0, len(plan), max_parallel_windows):
-        chunk = [
-            (r["month"], r["window_start"].strftime("%Y-%m-%d %H:%M:%S"), r["window_end"].strftime("%Y-%m-%d %H:%M:%S"))
-            for r in plan[i : i + max_parallel_windows]
-        ]
-        run_stamp = stamp()
-        records = remote.read_windows(spark, chunk, fetch, **source_options)
-        named = records.withColumn("source_file", F.concat(F.lit("311_"), F.col("month"), F.lit(f"_{run_stamp}.json")))
-        write_landing_json(named, landing_dir)
-        counts = named.groupBy("month", "source_file").agg(F.count(F.lit(1)).alias("rows"))
-        rows = {r["month"]: (r["source_file"], r["rows"]) for r in counts.collect()}
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        entries = [(m, rows.get(m, (f"311_{m}_{run_stamp}.json", 0))[0], rows.get(m, (None, 0))[1], now) for m, _, _ in chunk]
-        spark.createDataFrame(entries, "month string, source_file string, rows bigint, landed_at timestamp_ntz").coalesce(
-            1
-        ).write.mode("append").parquet(manifest_dir)
-        written.extend(entries)
-    return spark.createDataFrame(written, "month string, source_file string, rows bigint, landed_at timestamp_ntz")
+        windows = [(r["month"], f"{r['window_start']:%Y-%m-%d %H:%M:%S}", f"{r['window_end']:%Y-%m-%d %H:%M:%S}") for r in plan[i : i + max_parallel_windows]]
+        now = _dt.datetime.now(_dt.timezone.utc)
+        files = {f"311_{month}_{stamp(now)}.json": month for month, _, _ in windows}
+        records = remote.read_windows(spark, windows, fetch, **source_options)
+        named = records.withColumn("source_file", F.concat(F.lit("311_"), F.col("month"), F.lit(f"_{stamp(now)}.json")))
+        land(named, landing_dir, manifest_dir, files, f"{now:%Y-%m-%d %H:%M:%S}")
+        names += files
+    if not names:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return read_manifest(spark, manifest_dir).where(F.col("source_file").isin(names))

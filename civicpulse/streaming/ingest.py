@@ -53,7 +53,7 @@ def landed_json_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
     ``source_file`` comes from the landed file's folder and ``landed_at`` from the file's write
     time, so the stream carries the same lineage as the raw layer.
     """
-    from civicpulse.sources.landing import parse_landed
+    from civicpulse.sources.landing import first_position, parse_landed
 
     files = (
         spark.readStream.format("text")
@@ -61,7 +61,7 @@ def landed_json_stream(spark: SparkSession, landing_dir: str, files_per_trigger:
         .option("maxFilesPerTrigger", files_per_trigger)
         .schema("value string, source_file string")
         .load(landing_dir)
-        .withColumn("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+        .withColumns({"landed_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"), "start": first_position()})
     )
     return parse_landed(files, ["landed_at"])
 

@@ -89,3 +89,21 @@ def test_classifier_reaches_the_minimum_over_any_partitions(spark, partitions):
         best_coef, best_intercept = best_coef + step[:, :30], best_intercept + step[:, 30]
     best = objective(best_coef, best_intercept)[0]
     assert best <= value <= best * 1.0001
+
+
+@pytest.mark.parametrize("range_rows", [1, 10_000])
+def test_sample_has_exactly_the_wanted_rows_and_no_shuffle(spark, monkeypatch, range_rows):
+    from civicpulse.operators import features
+
+    monkeypatch.setattr(features, "RANGE_ROWS", range_rows)
+    train = spark.range(5000).select(F.col("id").cast("string").alias("unique_key"), (F.col("id") % 2).alias("label"))
+    smaller: set = set()
+    for n in (0, 1, 777, 4999, 5000, 9000):
+        sample = features.exact_sample(train, n, 42)
+        keys = {r["unique_key"] for r in sample.collect()}
+        assert len(keys) == min(n, 5000) and keys >= smaller  # a larger sample of one seed holds the smaller ones
+        assert "Exchange" not in sample._jdf.queryExecution().toString()
+        smaller = keys
+    assert features.exact_sample(train.limit(0), 5, 42).count() == 0
+    halves = features.exact_sample(train, 777, 42).groupBy("label").count().collect()
+    assert all(abs(r["count"] - 388) < 60 for r in halves)

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicpulse.plans.history import read_current_state, upsert_current_state
@@ -138,3 +139,46 @@ def test_keep_first_stream_with_several_files_per_batch(spark):
     assert accepted == {("1", "311_202508_a.json"), ("2", "311_202508_a.json"), ("3", "311_202508_b.json")}
     stats = {r["source_file"]: r["dropped_duplicate_unique_key"] for r in SI.file_stats(spark, state).collect()}
     assert stats == {"311_202508_a.json": 1, "311_202508_b.json": 1}
+
+
+def test_each_page_is_fetched_once_and_counted_by_the_commit(spark, tmp_path):
+    from civicpulse.plans.ingestion import ingest
+
+    seen = tmp_path / "seen"
+    seen.mkdir()
+
+    def make_fetch(folder):
+        # Made-up upstream: 7 records in January, none in February; every request leaves a file.
+        def fetch(url, params, token=None):
+            import uuid
+
+            start, offset, size = params["$where"].split("created_date >= '")[1][:7], int(params["$offset"]), int(params["$limit"])
+            open(f"{folder}/{start}-{offset}-{uuid.uuid4().hex}", "w").close()
+            rows = [{"unique_key": str(i), "created_date": "2025-01-05T00:00:00.000", "status": "é\n"} for i in range(7)] if start == "2025-01" else []
+            return rows[offset : offset + size]
+
+        return fetch
+
+    landing, manifest = str(tmp_path / "land"), str(tmp_path / "manifest")
+    done = ingest(spark, "2025-01-01 00:00:00", "2025-03-01 00:00:00", landing, manifest, fetch=make_fetch(str(seen)), page_size=3, pause_seconds=0)
+    assert sorted((r["month"], r["rows"]) for r in done.collect()) == [("202501", 7), ("202502", 0)]
+    assert sorted(p.name[:9] for p in seen.iterdir()) == ["2025-01-0", "2025-01-3", "2025-01-6", "2025-02-0"]
+    landed = read_landed_json(spark, landing).orderBy("row_pos").collect()
+    assert [(r["row_pos"], r["unique_key"], r["status"], r["agency"]) for r in landed] == [(i, str(i), "é\n", None) for i in range(7)]
+
+
+def test_parts_keep_positions_and_failed_writes_leave_nothing(spark, tmp_path):
+    from civicpulse.sources.landing_writer import land
+
+    fields = ", ".join(f"{f} string" for f in RAW_FIELDS)
+    row = lambda file, pos, key: (key, *[None] * (len(RAW_FIELDS) - 1), file, pos)
+    rows = spark.createDataFrame([row("311_202501_a b.json", i, str(i)) for i in range(10)] + [row("311_202501_c.json", 0, "")], f"{fields}, source_file string, row_pos bigint").coalesce(1)
+    landing = str(tmp_path / "land")
+    land(rows, landing, part_rows=4)
+    assert len(list((tmp_path / "land").glob("*/from-*.json"))) == 4
+    got = read_landed_json(spark, landing).collect()
+    assert sorted((r["source_file"], r["row_pos"], r["unique_key"]) for r in got) == sorted((r["source_file"], r["row_pos"], r["unique_key"]) for r in rows.collect())
+    failing = rows.withColumn("status", F.when(F.col("row_pos") == 9, F.raise_error(F.lit("stopped"))).otherwise(F.col("status")))
+    with pytest.raises(Exception, match="stopped"):
+        land(failing, landing)
+    assert read_landed_json(spark, landing).count() == 11
