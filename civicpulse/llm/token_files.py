@@ -21,6 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,10 @@ MAGIC = b"TOKSHRD1"
 _HEAD = struct.Struct("<8s32sII")
 #: Documents and characters of each that at most go into the training of the dictionary.
 DICTIONARY_DOCUMENTS, DICTIONARY_CHARACTERS, DICTIONARY_BYTES = 2000, 4000, 64 << 10
-SHARD_CHARACTERS = 32 << 20
+#: Bytes of compressed documents in a shard; its last document may exceed them.
+SHARD_BYTES = 16 << 20
+#: Shards that one task can number.
+_TASK_BITS = 24
 
 
 class Shard:
@@ -76,10 +80,12 @@ def _encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json, encode)
 
 
-def train_dictionary(docs: DataFrame, tokenizer_json: str, end_id: int, width: int) -> bytes:
-    """A dictionary from the serialized ids of a bounded sample of documents; empty if there are too few."""
-    sample = docs.where("text <> ''").orderBy(F.xxhash64("id")).limit(DICTIONARY_DOCUMENTS)
-    texts = [r[0] for r in sample.select(F.substring("text", 1, DICTIONARY_CHARACTERS)).collect()]
+def train_dictionary(docs: DataFrame, count: int, tokenizer_json: str, end_id: int, width: int) -> bytes:
+    """A dictionary from the serialized ids of a bounded sample of `count` documents; empty if there are too few."""
+    place = F.xxhash64("id") / F.lit(2.0**64) + 0.5
+    likely = docs.where("text <> ''").where(place <= 2 * DICTIONARY_DOCUMENTS / max(count, 1))
+    sample = likely.select(F.substring("text", 1, DICTIONARY_CHARACTERS), place.alias("place")).orderBy("place").limit(DICTIONARY_DOCUMENTS)
+    texts = [r[0] for r in sample.collect()]
     samples = [np.append(ids, end_id).astype(f"<u{width}").tobytes() for ids in _encoder(tokenizer_json)(texts)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -92,50 +98,45 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_file: str, end_id:
 
     `end_id` is appended to each document. A null text counts as empty. Repeated ids follow each other;
     rows without an id are left out, as the files are looked up by it. An empty table gives no shard.
+
+    Documents are sorted into ranges of ids. A task encodes its range as it streams past and closes a shard whenever
+    it is full, so it holds one shard at most.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).where("id IS NOT NULL")
     width = 2 if _largest_id(tokenizer_json, end_id) < 1 << 16 else 4
-    dictionary = train_dictionary(docs, tokenizer_json, end_id, width)
-    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = 1 + characters // SHARD_CHARACTERS
-    bounds = docs.approxQuantile("id", [i / shards for i in range(1, shards)], 0.1 / shards) if shards > 1 else []
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, dictionary, np.array(sorted(set(bounds)), dtype=np.int64)))
-
-    def encode(batches):
-        tokenizer_json, dictionary, bounds = shared.value
+    dictionary = train_dictionary(docs, docs.where("text <> ''").count(), tokenizer_json, end_id, width)
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, dictionary))
+    shard_bytes = SHARD_BYTES
+
+    def pack(batches):
+        tokenizer_json, dictionary = shared.value
         encoder = _encoder(tokenizer_json)
         press = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor(level=3)
+        number = TaskContext.get().partitionId() << _TASK_BITS
+        doc_ids, counts, frames, held = [], [], [], 0
+
+        def shard():
+            return pa.record_batch({"shard": pa.array([number], pa.int64()), "file": pa.array([pack_shard(doc_ids, counts, frames, dictionary, width)], pa.binary())})
+
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [np.append(x, end_id) for x in encoder(part.column("text").to_pylist())]
-                frames = [press.compress(x.astype(f"<u{width}").tobytes()) for x in ids]
-                shard = np.searchsorted(bounds, part.column("id").to_numpy(), side="left")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard, pa.int32()), part.column("id"), pa.array([len(x) for x in ids], pa.int64()), pa.array(frames, pa.binary())], ["shard", "id", "tokens", "frame"]
-                )
-
-    def collect(batches):
-        dictionary = shared.value[1]
-        held, number = [], None
-        for batch in batches:
-            for row in zip(*(batch.column(k).to_pylist() for k in ("shard", "id", "tokens", "frame"))):
-                if row[0] != number and held:
-                    yield _file(held, dictionary)
-                    held = []
-                number = row[0]
-                held.append(row)
-        if held:
-            yield _file(held, dictionary)
-
-    def _file(held, dictionary):
-        _, doc_ids, counts, frames = zip(*held)
-        return pa.RecordBatch.from_arrays([pa.array([held[0][0]], pa.int32()), pa.array([pack_shard(doc_ids, counts, frames, dictionary, width)], pa.binary())], ["shard", "file"])
-
-    encoded = docs.mapInArrow(encode, "shard int, id long, tokens long, frame binary")
-    files = encoded.repartition(int(shards), "shard").sortWithinPartitions("shard", "id", "tokens", "frame").mapInArrow(collect, "shard int, file binary")
+                for id_, ids in zip(part.column("id").to_pylist(), encoder(part.column("text").to_pylist())):
+                    frames.append(press.compress(np.append(ids, end_id).astype(f"<u{width}").tobytes()))
+                    doc_ids.append(id_)
+                    counts.append(len(ids) + 1)
+                    held += len(frames[-1])
+                    if held >= shard_bytes:
+                        yield shard()
+                        number += 1
+                        doc_ids, counts, frames, held = [], [], [], 0
+        if frames:
+            yield shard()
+
+    order = ["id", F.xxhash64("text")]
+    files = docs.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, "shard long, file binary")
     # one folder for each shard: Spark's text writer puts the bytes down as they are, and a line end after them
     files.select("shard", F.col("file").cast("string").alias("file")).write.partitionBy("shard").text(path)
     return dictionary
@@ -159,21 +160,21 @@ def read_token_shards(spark: SparkSession, path: str, dictionary: bytes) -> Data
             for number, data in zip(batch.column("shard").to_pylist(), batch.column("content").to_pylist()):
                 shard = Shard(data, dictionary)
                 before = np.cumsum(shard.counts) - shard.counts
-                for at in range(0, len(shard.counts), 2000):
-                    some = range(at, min(at + 2000, len(shard.counts)))
+                for at in range(0, len(shard.counts), 500):
+                    some = range(at, min(at + 500, len(shard.counts)))
                     ids = [shard.ids(i).astype("<u4").tobytes() for i in some]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(x, t) for x, t in (
-                            ([number] * len(some), pa.int32()), (shard.doc_ids[some], pa.int64()), (before[some], pa.int64()),
+                            ([number] * len(some), pa.int64()), (shard.doc_ids[some], pa.int64()), (before[some], pa.int64()),
                             (shard.counts[some], pa.int64()), ([zlib.crc32(x) for x in ids], pa.int64()), (ids, pa.binary()),
                         )], ["shard", "doc_id", "before", "n_tokens", "ids_crc32", "ids"],
                     )
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").load(path)
-    files = files.select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("int").alias("shard"), "content")
-    documents = files.mapInArrow(read, "shard int, doc_id long, before long, n_tokens long, ids_crc32 long, ids binary")
+    files = files.select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("long").alias("shard"), "content")
+    documents = files.mapInArrow(read, "shard long, doc_id long, before long, n_tokens long, ids_crc32 long, ids binary")
     # one row for each shard: its number of ids, from the sums in its head
-    totals = files.mapInArrow(_totals(dictionary), "shard int, total long")
+    totals = files.mapInArrow(_totals(dictionary), "shard long, total long")
     begin = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("begin"))
     return documents.join(begin, "shard").select("doc_id", (F.col("begin") + F.col("before")).alias("start"), "n_tokens", "ids_crc32", "ids")
 

@@ -47,7 +47,7 @@ def test_encoding_and_decoding_equal_the_library(spark, rows, tokenizer_file):
 
 
 def test_files_give_back_the_ids(spark, rows, tokenizer_file, monkeypatch):
-    monkeypatch.setattr("civicpulse.llm.token_files.SHARD_CHARACTERS", 20_000)
+    monkeypatch.setattr("civicpulse.llm.token_files.SHARD_BYTES", 3_000)
     docs = spark.createDataFrame([*rows, rows[3], (None, "left out")], SCHEMA).repartition(3)
     path = scratch_dir(spark, "tokens")
     dictionary = write_token_shards(docs, path, tokenizer_file)
