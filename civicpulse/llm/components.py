@@ -5,28 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicpulse.session import scratch_dir
+from civicpulse.llm.workspace import Workspace
 
 
-def _written(df: DataFrame) -> DataFrame:
-    """The rows from a table in the shared folder.
-
-    A checkpoint would pass on what the optimizer has deduced about the columns, which grows with every
-    round until planning takes longer than the work.
-    """
-    path = scratch_dir(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, space: Workspace) -> DataFrame:
     """(id, component) for every id in the links (a, b); the component is its smallest id.
 
     Each round moves every vertex to the one of its neighbours and itself that comes first in a random
     order, and goes on with the links between what remains. Their number falls by a constant factor, for
-    chains too, until none are left.
+    chains too, until none are left. The result is a table of the workspace.
     """
-    links = _written(links.select("a", "b").where("a <> b").distinct())
+    links = space.write(links.select("a", "b").where("a <> b").distinct())
     found, number = None, 0
     while not links.isEmpty():
         number += 1
@@ -34,16 +23,19 @@ def components(links: DataFrame) -> DataFrame:
         near = F.min(F.struct(F.xxhash64("b", F.lit(number)), "b"))
         own = F.struct(F.xxhash64("a", F.lit(number)), F.col("a").alias("b"))
         step = both.groupBy("a").agg(near.alias("near")).select(F.col("a").alias("id"), F.least("near", own)["b"].alias("to"))
-        step = _written(step)
+        step, last = space.write(step), found
         if found is None:
             found = step.select("id", F.col("to").alias("label"))
         else:
             found = found.join(step.select(F.col("id").alias("label"), "to"), "label", "left").select("id", F.coalesce("to", "label").alias("label"))
-        found = _written(found)
+        found = space.write(found)
         ends = [step.select(F.col("id").alias(k), F.col("to").alias(f"{k}_to")) for k in ("a", "b")]
         moved = links.join(ends[0], "a").join(ends[1], "b").where("a_to <> b_to")
-        links = moved.select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct()
-        links = _written(links)
+        left = space.write(moved.select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct())
+        space.drop(links, step, *([] if last is None else [last]))
+        links = left
     if found is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return found.join(found.groupBy("label").agg(F.min("id").alias("component")), "label").select("id", "component")
+    named = space.write(found.join(found.groupBy("label").agg(F.min("id").alias("component")), "label").select("id", "component"))
+    space.drop(found, links)
+    return named

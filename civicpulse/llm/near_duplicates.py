@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from civicpulse.llm.arrays import SliceHasher, byte_values, mix, pieces, text_bytes, word_slices
 from civicpulse.llm.components import components
 from civicpulse.llm.repeats import identified, packed_texts, unpack
+from civicpulse.llm.workspace import Workspace, in_place
 
 SHINGLE = 5
 #: Most runs that a sketch has, and the hashes that a run of a large set holds on average.
@@ -156,16 +157,6 @@ def _estimate(similarity: float):
     return estimate
 
 
-def _sets():
-    def read(batches):
-        for batch in batches:
-            for id_, text in zip(batch.column("id"), unpack(batch.column("packed"))):
-                hashes = shingle_sets(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))[0]
-                yield pa.RecordBatch.from_arrays([pa.array([id_.as_py()]), pa.array([hashes.tobytes()], pa.binary())], ["id", "hashes"])
-
-    return read
-
-
 def _shingles():
     def read(batches):
         for batch in batches:
@@ -176,7 +167,7 @@ def _shingles():
     return read
 
 
-def sharing_rare_shingles(shingles: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def sharing_rare_shingles(shingles: DataFrame, members: DataFrame, percent: int, space: Workspace) -> DataFrame:
     """Pairs of members (id, n, in_group) of different groups, with all whose sets are similar enough.
 
     All sets are put in one order, rare shingles first. The first shingle that two similar sets have in common
@@ -186,7 +177,7 @@ def sharing_rare_shingles(shingles: DataFrame, members: DataFrame, percent: int)
     rows = shingles.join(seen, "shingle").join(members, "id")
     own = Window.partitionBy("id")
     left = F.count("*").over(own) - F.row_number().over(own.orderBy("seen", "shingle")) + 1  # from this place on
-    rows = rows.withColumn("left", left).where(f"100 * left >= {percent} * n").select("shingle", "id", "n", "in_group", "left").checkpoint()
+    rows = space.write(rows.withColumn("left", left).where(f"100 * left >= {percent} * n").select("shingle", "id", "n", "in_group", "left"))
     # one member of each pair is outside the shingle's largest group
     sizes = rows.groupBy("shingle", "in_group").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("size", "in_group")).alias("most"), F.count("*").alias("groups")).where("groups > 1")
@@ -197,16 +188,22 @@ def sharing_rare_shingles(shingles: DataFrame, members: DataFrame, percent: int)
 
 
 def _verify(percent: int):
+    """Pairs whose full sets, built from both packed texts, are similar enough."""
+
     def verify(batches):
-        for batch in batches:
-            linked = []
-            for one, other in zip(batch.column("hashes_a"), batch.column("hashes_b")):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (one, other))
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(both) - shared))
-            good = pa.array(linked, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(good), batch.column("b").filter(good)], ["a", "b"])
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                texts = unpack(batch.column("packed_a")) + unpack(batch.column("packed_b"))
+                offsets = np.cumsum([0, *map(len, texts)])
+                sets = shingle_sets(np.frombuffer(b"".join(texts), dtype=np.uint8), offsets)
+                linked = []
+                for x, y in zip(sets, sets[batch.num_rows :]):
+                    both = np.sort(np.concatenate([x, y]))
+                    shared = int((both[1:] == both[:-1]).sum())
+                    linked.append(100 * shared >= percent * (len(both) - shared))
+                good = pa.array(linked, pa.bool_())
+                yield pa.RecordBatch.from_arrays([batch.column("a").filter(good), batch.column("b").filter(good)], ["a", "b"])
 
     return verify
 
@@ -228,12 +225,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     equal results, so both are kept or neither; rows without an id have no component and are kept. Other
     columns are ignored.
     """
-    similarity = percent / 100
     docs = identified(docs, id_col, text_col)
-    sketches = docs.mapInArrow(_sketch(similarity), "id long, n long, digest binary, low binary, keys array<long>").checkpoint()
+    with Workspace(docs.sparkSession) as space:
+        return _grouped(docs, percent, space)
+
+
+def _grouped(docs: DataFrame, percent: int, space: Workspace) -> DataFrame:
+    similarity = percent / 100
+    sketches = space.write(docs.mapInArrow(_sketch(similarity), "id long, n long, digest binary, low binary, keys array<long>"))
     sets = sketches.where("n > 0 AND id IS NOT NULL")
-    classes = sets.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    first = sets.join(classes.select("id"), "id").dropDuplicates(["id"])
+    classes = space.write(sets.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    first = space.write(sets.join(classes.select("id"), "id").dropDuplicates(["id"]).select("id", "n", "low", "keys"))
+    # every comparison of full sets joins its pairs to these texts, which stay where they are
+    texts = in_place(packed_texts(docs), "id", first.select("id"))
 
     def likely(members: DataFrame, places: list[str], neighbours: int) -> DataFrame:
         """Pairs of different groups that share a list and are similar by the sketch of their union."""
@@ -242,39 +246,40 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         return estimated(lists.mapInArrow(_candidates(similarity, neighbours), "a long, b long").distinct())
 
     def estimated(pairs: DataFrame) -> DataFrame:
-        return _with_both(pairs, first, "low").mapInArrow(_estimate(similarity), "a long, b long, estimate double").checkpoint()
+        return space.write(_with_both(pairs, first, "low").mapInArrow(_estimate(similarity), "a long, b long, estimate double").select("a", "b"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        full = packed_texts(docs).join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets(), "id long, hashes binary").checkpoint()
-        return _with_both(pairs, full, "hashes").mapInArrow(_verify(percent), "a long, b long")
-
-    keys = first.select(F.explode("keys").alias("key"), "id")
-    crowds = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    met = keys.join(crowds, "key").groupBy("id").agg((-F.sum("crowd")).alias("apart"))
-    central = likely(first.join(met, "id").withColumn("in_group", F.col("id")), ["apart"], 0).select("a", "b")
+        return _with_both(pairs, texts, "packed").mapInArrow(_verify(percent), "a long, b long")
 
     def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
         """The group of every set after the links have joined some."""
         for side in ("a", "b"):
             links = links.join(groups.select(F.col("id").alias(side), F.col("in_group").alias(f"in_{side}")), side)
-        joined = components(links.select(F.col("in_a").alias("a"), F.col("in_b").alias("b")))
-        joined = joined.select(F.col("id").alias("in_group"), "component")
-        return groups.join(joined, "in_group", "left").select("id", F.coalesce("component", "in_group").alias("in_group")).checkpoint()
+        joined = components(links.select(F.col("in_a").alias("a"), F.col("in_b").alias("b")), space)
+        into = joined.select(F.col("id").alias("in_group"), "component")
+        following = space.write(groups.join(into, "in_group", "left").select("id", F.coalesce("component", "in_group").alias("in_group")))
+        space.drop(joined, groups)
+        return following
 
+    keys = first.select(F.explode("keys").alias("key"), "id")
+    crowds = keys.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    met = keys.join(crowds, "key").groupBy("id").agg((-F.sum("crowd")).alias("apart"))
+    central = likely(first.join(met, "id").withColumn("in_group", F.col("id")), ["apart"], 0)
     groups = merged(first.select("id", F.col("id").alias("in_group")), linked(central))
+
     following = [f"keys[(at + {k}) % size(keys)] AS next_{k}" for k in (1, 2, 3)]
-    near = likely(first.join(groups, "id"), following, NEIGHBOURS).select("a", "b")
+    near = likely(first.join(groups, "id"), following, NEIGHBOURS)
     groups = merged(groups, linked(near.join(central, ["a", "b"], "left_anti")))
 
     lists = keys.join(groups, "id").groupBy("key").agg(F.min("in_group").alias("one"), F.max("in_group").alias("other"))
     apart = keys.join(lists.where("one <> other"), "key").select("id").distinct()
-    members = first.select("id", "n").join(groups, "id").join(apart, "id").checkpoint()
-    texts = packed_texts(docs).join(members, "id", "left_semi").dropDuplicates(["id"])
-    shingles = texts.mapInArrow(_shingles(), "id long, shingle long").checkpoint()
-    rest = estimated(sharing_rare_shingles(shingles, members, percent)).select("a", "b")
+    members = space.write(first.select("id", "n").join(groups, "id").join(apart, "id"))
+    shingles = space.write(texts.join(members, "id", "left_semi").mapInArrow(_shingles(), "id long, shingle long"))
+    rest = estimated(sharing_rare_shingles(shingles, members, percent, space))
     groups = merged(groups, linked(rest.join(central.unionByName(near), ["a", "b"], "left_anti")))
+    space.drop(first, central, near, members, shingles, rest)
+
     found = classes.join(groups, "id").select("digest", F.col("in_group").alias("component"))
     return sketches.select("id", "n", "digest").join(found, "digest", "left").select(
         F.col("id").alias("doc_id"),

@@ -10,6 +10,7 @@ import numpy as np
 from civicpulse.llm import near_duplicates as module
 from civicpulse.llm.components import components
 from civicpulse.llm.near_duplicates import near_duplicates, run_keys, sharing_rare_shingles
+from civicpulse.llm.workspace import Workspace
 
 SCHEMA = "doc_id long, text string"
 
@@ -69,7 +70,8 @@ def test_components(spark):
     rng = random.Random(1)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(i, i + 1) for i in range(400, 440)]
     expected = grouped([(i, i) for i in sorted({x for link in links for x in link if link[0] != link[1]})], lambda a, b: (a, b) in links or (b, a) in links)
-    assert {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()} == expected
+    with Workspace(spark) as space:
+        assert {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long"), space).collect()} == expected
 
 
 def test_empty_table(spark):
@@ -97,7 +99,8 @@ def test_no_pair_is_lost_in_a_large_family(spark):
     rows = spark.createDataFrame([(i, x) for i, s in enumerate(sets) for x in s], "id long, shingle long")
     members = spark.createDataFrame([(i, len(s), i % 150) for i, s in enumerate(sets)], "id long, n long, in_group long")
     similar = {(i, j) for j in range(600) for i in range(j) if i % 150 != j % 150 and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])}
-    got = {(r.a, r.b) for r in sharing_rare_shingles(rows, members, 85).collect()}
+    with Workspace(spark) as space:
+        got = {(r.a, r.b) for r in sharing_rare_shingles(rows, members, 85, space).collect()}
     assert len(similar) > 300 and similar <= got
 
 
