@@ -15,6 +15,7 @@ _LEAF = r"[^\n]{0,63}\n|[^\n]{1,64}"
 _PER_SECTION = 16
 #: Documents that are put in order by one task.
 _PER_BUCKET = 2000
+_LARGEST = 2**63 - 1
 
 
 def fingerprint(text: Column) -> Column:
@@ -59,14 +60,14 @@ def changed_sections(one: Column, other: Column) -> Column:
 def with_next(docs: DataFrame) -> DataFrame:
     """Add to (id, text, print) the text and fingerprint that come next in descending order of the id.
 
-    The last document is followed by the first. Ids are put in order within ranges of about equal length;
-    each range's last document is handed to the range above it. Equal ids are ordered by fingerprint, and
-    documents without an id come last.
+    The last document is followed by the first. Ids are put in order within ranges of equal width, as wide as suits
+    the most crowded tenth of the ids; each range's last document is handed to the range above it. Equal ids are
+    ordered by fingerprint, and documents without an id come last.
     """
-    bounds = docs.agg(F.min("id"), F.max("id"), F.count("*")).first()
-    low, high, count = bounds[0] or 0, bounds[1] or 0, bounds[2]
-    width = max(1, -(-(high - low + 1) * _PER_BUCKET // max(count, 1)))
-    docs = docs.withColumn("bucket", F.coalesce(F.expr(f"(id - {low}L) div {width}L"), F.lit(-1)))
+    tenths = docs.approxQuantile("id", [i / 10 for i in range(11)], 0.01) or [0, 0]
+    steps = [int(high - low) for low, high in zip(tenths, tenths[1:]) if high > low]
+    width = max(1, min(steps, default=0) * 10 * _PER_BUCKET // max(docs.count(), 1))
+    docs = docs.withColumn("bucket", F.coalesce(F.expr(f"id div {min(width, _LARGEST)}L"), F.lit(-_LARGEST - 1)))
     own = F.struct("text", "print")
     lasts = docs.groupBy("bucket").agg(F.max_by(own, F.struct("id", "print")).alias("last"))
     every = Window.orderBy("bucket")

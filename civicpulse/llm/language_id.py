@@ -6,7 +6,6 @@ order its own most frequent n-grams are least out of place in.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,6 @@ UNKNOWN = "und"
 #: Texts with a lower score are in no known language. Of 3,358 texts held out from the profiles none scored
 #: below 0.43; sentences in four languages without a profile scored 0.28 at most.
 LEAST_SCORE = 0.35
-_LETTER = re.compile(r"[^\W\d_]")
 
 #: Bytes as n-grams see them: letters and the bytes of longer characters stay, all else separates words.
 _SYMBOLS = np.full(256, ord(" "), dtype=np.uint8)
@@ -124,7 +122,7 @@ def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
                 count = len(offsets) - 1
                 distances = out_of_place(*gram_counts(data, offsets), count, [profiles[n] for n in names]) if names else np.ones((count, 1))
                 best[at : at + count], score[at : at + count] = distances.argmin(axis=1), 1 - distances.min(axis=1)
-            known = np.array([bool(names and t and _LETTER.search(t)) for t in texts.to_pylist()], dtype=bool)
+            known = np.array([bool(names and t and any(map(str.isalpha, t))) for t in texts.to_pylist()], dtype=bool)
             lang = [names[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist())]
             columns = [batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(lang, pa.string()), pa.array(np.where(known, score, 0.0))], [*rest, "lang_pred", "lang_score"])

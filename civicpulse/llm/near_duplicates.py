@@ -34,8 +34,8 @@ from civicpulse.llm.workspace import Workspace, in_place
 SHINGLE = 5
 #: Most runs that a sketch has, and the hashes that a run of a large set holds on average.
 RUNS, RUN_LENGTH = 40, 8
-#: Neighbours in a list that each member is compared with if they are of other groups.
-NEIGHBOURS = 4
+#: Neighbours in a list that each member is compared with if they are of other groups. What they miss is joined exactly.
+NEIGHBOURS = 1
 #: Hashes kept for the estimate, and the similarity below the threshold that it still lets through.
 ESTIMATE_HASHES, ESTIMATE_MARGIN = 64, 0.2
 _LOWER = np.arange(256, dtype=np.uint8)

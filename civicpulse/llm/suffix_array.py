@@ -10,9 +10,11 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from civicpulse.llm.arrays import SliceHasher, byte_values, pieces, text_bytes
 from civicpulse.llm.repeats import (
@@ -252,3 +254,9 @@ def drop_repeated_bytes(docs: DataFrame, width: int = 200, id_col: str = "doc_id
     return texts.join(by_document(gone, "start", "windows"), "id", "left").mapInArrow(
         _cut(width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     )
+
+
+@F.pandas_udf(StringType())
+def whole_characters(texts: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without characters that were cut in part."""
+    return texts.map(lambda text: None if text is None else bytes(text).decode("utf-8", "ignore"))

@@ -31,3 +31,23 @@ def test_language_stage_rejects_other_languages_and_sets_the_predicted_one(spark
     rows += [("Это обычный русский текст, который не относится ни к одному из выученных языков", None), ("Tämä on tavallinen suomenkielinen teksti, joka ei kuulu mihinkään opituista kielistä", None), ("12 34 !!", "en")]
     kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, table(spark, rows), "").collect()}
     assert kept == {i: "en" if i < 30 or i == 60 else "de" for i in range(62)}
+
+
+def test_passages_leaks_and_token_ids_on_small_tables(spark, tmp_path):
+    """Invented texts: two share a passage that begins inside a character, one holds a benchmark item."""
+    rng = random.Random(9)
+    words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage, item = words(60), words(30)
+    texts = [f"é{passage} {words(20)}", f"ã{passage} {words(20)}", f"{words(20)} {item} {words(20)}", words(30), "", None]
+    docs = spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
+    cut = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert len(cut) == len(texts) and cut[3].text == texts[3] and cut[4].text == ""
+    for i in (0, 1):
+        assert passage not in cut[i].text and "�" not in cut[i].text and cut[i].n_chars == len(cut[i].text)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in clean.collect()) == [0, 1, 3, 4, 5]
+    encoded = {r.doc_id: r.n_tokens for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert encoded[3] > 30 and encoded[4] == encoded[5] == 0
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0

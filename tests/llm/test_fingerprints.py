@@ -42,3 +42,12 @@ def test_missing_ids_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (2, None)], SCHEMA)
     assert compare_with_edits(docs).count() == 4
     assert compare_with_edits(docs.limit(0)).collect() == []
+
+
+def test_ids_may_be_hashes_or_lie_far_off(spark):
+    largest = 2**63 - 1
+    for ids in ([-largest - 1, 0, 4 * 10**18, largest], [*range(5000), largest]):
+        docs = spark.createDataFrame([(i, f"text {i}") for i in ids], SCHEMA)
+        linked = fingerprints.with_next(docs.select(F.col("doc_id").alias("id"), "text", F.lit("").alias("print")))
+        following = dict(zip(ids, [ids[-1], *ids[:-1]]))
+        assert {r.id: r.next_text for r in linked.collect()} == {i: f"text {n}" for i, n in following.items()}
