@@ -1,6 +1,7 @@
 """From raw documents to token ids: the stages of the corpus pipeline in order.
 
-Each stage takes the documents that the one before has kept. `run` writes the documents after every stage,
+Each stage takes the documents that the one before has kept, and an empty table gives an empty one. A null text counts
+as empty. Ids should be unique: rows that repeat one are kept, dropped or changed alike. `run` writes the documents after every stage,
 so a lost executor costs the work of one stage at most.
 """
 
@@ -14,7 +15,7 @@ from civicpulse.llm.decontamination import find_leaks
 from civicpulse.llm.language_id import LEAST_SCORE, UNKNOWN, fit_profiles, predict_languages
 from civicpulse.llm.near_duplicates import near_duplicates
 from civicpulse.llm.queries import word_tokenizer
-from civicpulse.llm.suffix_array import drop_repeated_bytes
+from civicpulse.llm.suffix_array import drop_repeated_bytes, whole_characters
 from civicpulse.session import ensure_checkpoint_dir, scratch_dir
 from civicpulse.sources.tables import table_path
 
@@ -37,7 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     """Cut 200-byte strings that occur at several places out of the texts; every document stays."""
     ensure_checkpoint_dir(spark)
     left = drop_repeated_bytes(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
-    cut = docs.join(left.select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("left")), "doc_id", "left")
+    cut = docs.join(left.select("doc_id", whole_characters("kept").alias("left")), "doc_id", "left")
     text = F.coalesce("left", "text")
     return cut.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
 
