@@ -79,7 +79,7 @@ def test_versions_of_a_dominant_key_are_split_and_equal_a_plain_window(spark):
     rows = [("hot", f"f{i % 3}", i // 3, i % 7) for i in range(900)] + [(f"k{i % 40}", "f1", i, i % 2) for i in range(100)]
     df = spark.createDataFrame([*rows, (None, "f1", 1, 1)], "k string, file string, pos long, v int").repartition(4)
     # many partitions, although the few rows of a test would fit into one
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {k: spark.conf.get(k) for k in settings}
     for k, value in settings.items():
         spark.conf.set(k, value)
