@@ -4,8 +4,11 @@ Every window of a document that is as long as an item is looked up among the ite
 random walk embeds word sequences so that few edits become few differing places (the CGK embedding);
 samples of those places are hashed, repeatedly, and windows that agree with an item in any sample are
 compared with it. Before that, windows are left out that can't be near any item: with too few words around
-them that occur in items, or without a run of words that the allowed edits must leave whole. Such a run
-leads to its items directly where few hold it, so that these are found for certain.
+them that occur in items, or without a run of words that the allowed edits must leave whole.
+
+Many deletions carry the walks of a long item too far apart for a certain find. So runs of words lead to items as
+well: the edits can't touch more than so many runs of an item, and one more than these, its rarest, are looked up.
+At least one of them is whole in every copy that counts, however many items hold it.
 
 Inserted and deleted words make a copy longer or shorter than its item. The comparison therefore looks for
 the nearest stretch of any length in the window and as many words on either side as may be edited.
@@ -27,8 +30,8 @@ LEAST_WORDS = 5
 TARGET_RECALL = 0.99
 #: Places in each sample, and the share of places in which an edited copy is taken to agree.
 _PLACES, _AGREEMENT, _WALKS = 3, 0.45, 3
-#: Items of one length that may hold a run which leads to them directly.
-_FEW = 16
+#: Items that runs of words lead to at once; more take several turns.
+_LED_TO = 500_000
 #: Bytes of documents that are searched together.
 _SEARCHED = 4 << 20
 #: Characters of benchmark text that are sent to the tasks at once; a larger table takes several passes.
@@ -123,15 +126,25 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _lookup(known: np.ndarray, values: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Index of each value and of each place where the sorted known ones equal it, if there are `most` at most."""
+def _lookup(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each value and of each place where the sorted known ones equal it."""
     left = np.searchsorted(known, values, side="left")
     hits = np.searchsorted(known, values, side="right") - left
-    if most is not None:
-        hits[hits > most] = 0
     return np.repeat(np.arange(len(values)), hits), np.repeat(left - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
 
 
+def _portions(known: np.ndarray, values: np.ndarray, most: int) -> list[np.ndarray]:
+    """Indices of the values in parts that equal about `most` of the sorted known ones each."""
+    hits = np.cumsum(np.searchsorted(known, values, side="right") - np.searchsorted(known, values, side="left"))
+    return np.split(np.arange(len(values)), np.searchsorted(hits, np.arange(most, hits[-1], most))) if len(hits) else []
+
+
+def rarest_runs(runs: np.ndarray, number: int) -> np.ndarray:
+    """Column numbers of the runs in each row that occur least often in all rows."""
+    _, which, counts = np.unique(runs, return_inverse=True, return_counts=True)
+    return np.argsort(counts[which].reshape(runs.shape), axis=1, kind="stable")[:, :number]
+
+
 def _runs(words: np.ndarray, run: int) -> np.ndarray:
     """A hash of each `run` words in a row, by the first one."""
     if len(words) < run:
@@ -155,11 +168,14 @@ class Items:
             rows = words[first[chosen][:, None] + np.arange(length)]
             keys = signatures(rows)
             order = np.argsort(keys.ravel(), kind="stable")
-            run = max(1, min(3, unbroken_run(length, allowed_edits(length, similarity))))
-            runs = _runs(rows.ravel(), run)
-            places = np.flatnonzero(np.arange(len(runs)) % length <= length - run)  # others cross two items
-            places = places[np.argsort(runs[places], kind="stable")]
-            self.by_length[length] = (np.array(ids)[chosen], rows, keys.ravel()[order], order // keys.shape[1], run, runs[places], places)
+            edits = allowed_edits(length, similarity)
+            run = max(1, min(3, unbroken_run(length, edits)))
+            runs = np.stack([_runs(row, run) for row in rows])
+            offsets = rarest_runs(runs, edits * run + 1)  # an edit touches as many runs as one has words, at most
+            leading = np.take_along_axis(runs, offsets, axis=1).ravel()
+            places = (np.arange(len(rows))[:, None] * length + offsets).ravel()
+            by_run = np.argsort(leading, kind="stable")
+            self.by_length[length] = (np.array(ids)[chosen], rows, keys.ravel()[order], order // keys.shape[1], run, np.unique(runs), leading[by_run], places[by_run])
         sizes = {x[4] for x in self.by_length.values()}
         self.runs = {run: np.unique(np.concatenate([x[5] for x in self.by_length.values() if x[4] == run])) for run in sizes}
 
@@ -173,7 +189,7 @@ class Items:
             found = _runs(words, run)[at]
             among = _among(found, runs)
             begins[run], hashes[run] = at[among], found[among]
-        for length, (ids, rows, keys, owner, run, runs, places) in self.by_length.items():
+        for length, (ids, rows, keys, owner, run, runs, leading, places) in self.by_length.items():
             edits = allowed_edits(length, self.similarity)
 
             def promising(doc: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -192,11 +208,13 @@ class Items:
             shared = begins[run][among]
             doc = np.searchsorted(first, shared, side="right") - 1
 
-            at, place = _lookup(runs, hashes[run][among], _FEW)
-            item, offset = np.divmod(places[place], length)
-            item, of, start = np.unique(np.stack([item, doc[at], shared[at] - offset]), axis=1)
-            some = promising(of, start)
-            compare(item[some], of[some], start[some])
+            values = hashes[run][among]
+            for part in _portions(leading, values, _LED_TO):
+                at, place = _lookup(leading, values[part])
+                item, offset = np.divmod(places[place], length)
+                item, of, start = np.unique(np.stack([item, doc[part[at]], shared[part[at]] - offset]), axis=1)
+                some = promising(of, start)
+                compare(item[some], of[some], start[some])
 
             # the windows that hold one of these runs; where words were deleted they reach beyond the document
             apart = 2 * edits  # added for each document, so that no two have windows with the same number

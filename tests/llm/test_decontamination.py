@@ -46,3 +46,27 @@ def test_equals_comparing_every_stretch(spark):
     distances = {(d, i): nearest(item, words) for d, words in enumerate(docs) for i, item in enumerate(items)}
     expected = {k: v for k, v in distances.items() if v <= allowed_edits(len(items[k[1]]), 0.8)}
     assert {(r.doc_id, r.item_id): r.distance for r in found(spark, items, docs)} == expected
+
+
+def test_many_near_equal_items_are_all_found(spark):
+    """Made-up items that share nearly all their runs of words, in copies with as many deletions as count."""
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(100)]
+    items = [[*base[: 2 * i], f"own{i}", *base[2 * i + 1 :]] for i in range(40)]
+    docs = []
+    for item in items[::2]:
+        gone = set(rng.sample(range(len(item)), 18))
+        docs.append([f"a{len(docs)}", *(word for k, word in enumerate(item) if k not in gone), "b"])
+    expected = {(d, i) for d, words in enumerate(docs) for i, item in enumerate(items) if nearest(item, words) <= 20}
+    assert len(expected) == 800
+    assert {(r.doc_id, r.item_id) for r in found(spark, items, docs)} == expected
+
+
+def test_odd_rows(spark):
+    """Null, empty and very long texts, repeated rows, missing ids, clashing column names and empty tables."""
+    item = "one two three four five six seven"
+    benchmark = spark.createDataFrame([(1, item, "x"), (1, item, "y"), (None, item, ""), (2, None, ""), (3, "", ""), (4, "one two", "")], "item_id long, text string, doc_id string")
+    rows = [(1, item, 5), (1, item, 5), (2, None, 0), (3, "", 0), (None, item, 0), (4, "word " * 300_000 + item.upper(), 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, item_id long")
+    assert sorted(tuple(r) for r in find_leaks(docs, benchmark).collect()) == [(1, 1, 0, 0), (4, 1, 0, 300_000)]
+    assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
