@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["raw_requests", "fetch_log", "agency_predictions", "model_versions"]
+TABLES = ["raw_requests", "fetch_log", "agency_predictions", "model_versions", "upstream_requests"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
