@@ -155,8 +155,11 @@ def _take_strings(width: int):
     return take
 
 
-def _repeated_in(rows: list[tuple[int, int, int, bytes]], width: int) -> list[tuple[int, int, int]]:
-    """Runs of windows that occur at two places at least among the strings: id, first window, number."""
+def _repeated_in(rows: list[tuple[int, int, int, bytes]], width: int, keep_first: bool) -> list[tuple[int, int, int]]:
+    """Runs of windows that occur at two places at least among the strings: id, first window, number.
+
+    With `keep_first` the first place of each window is left out; the strings are in order of id and start.
+    """
     text = b"".join(r[3] for r in rows)
     if len(rows) < 2:
         return []
@@ -168,7 +171,12 @@ def _repeated_in(rows: list[tuple[int, int, int, bytes]], width: int) -> list[tu
     group = np.append(0, np.cumsum(~shares_prefix(np.frombuffer(text, dtype=np.uint8), order, width)))
     order, group = order[inside[order]], group[inside[order]]
     repeated = np.zeros(len(text) + 1, dtype=bool)
-    repeated[order[np.bincount(group)[group] > 1]] = True
+    again = np.bincount(group)[group] > 1
+    if keep_first:
+        first = np.full(len(text), len(text))
+        np.minimum.at(first, group, order)
+        again &= order != first[group]
+    repeated[order[again]] = True
     edges = np.flatnonzero(np.diff(np.append(0, repeated.astype(np.int8))))
     starts, ends = edges[::2], edges[1::2]
     found = []
@@ -181,7 +189,7 @@ def _repeated_in(rows: list[tuple[int, int, int, bytes]], width: int) -> list[tu
     return found
 
 
-def _match_strings(width: int, array_bytes: int):
+def _match_strings(width: int, array_bytes: int, keep_first: bool):
     """For strings in the order of their anchors: suffix arrays over whole anchors, some at a time."""
 
     def match(batches):
@@ -192,13 +200,13 @@ def _match_strings(width: int, array_bytes: int):
                 if held and row[:3] == held[-1][:3]:
                     continue  # a document that is given twice
                 if size >= array_bytes and row[0] != held[-1][0]:
-                    found += _repeated_in(held, width)
+                    found += _repeated_in(held, width, keep_first)
                     held, size = [], 0
                 held.append(row)
                 size += len(row[3])
             yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t.type) for k, t in enumerate(_FOUND)], schema=_FOUND)
             found = []
-        found = _repeated_in(held, width)
+        found = _repeated_in(held, width, keep_first)
         yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t.type) for k, t in enumerate(_FOUND)], schema=_FOUND)
 
     return match
@@ -222,11 +230,12 @@ def _cut(width: int):
     return cut
 
 
-def drop_repeated_bytes(docs: DataFrame, width: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_bytes(docs: DataFrame, width: int = 200, id_col: str = "doc_id", text_col: str = "text", keep_first: bool = False) -> DataFrame:
     """Remove every byte covered by a `width`-byte string that also starts at another place.
 
     Texts are compared as UTF-8 bytes; strings never cross documents, and all their occurrences go, the
-    first included. Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (maximal removed
+    first included. With `keep_first` only strings that also start earlier count (in a document with a smaller
+    id, or before in the same one), so that one copy stays. Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (maximal removed
     runs), kept_sha256 and kept (the remaining bytes, which may begin or end inside a character).
 
     A null text counts as empty. Rows given twice count once and both get the same result. Texts without
@@ -246,10 +255,10 @@ def drop_repeated_bytes(docs: DataFrame, width: int = 200, id_col: str = "doc_id
         .mapInArrow(_take_strings(width), "anchor long, id long, start int, string binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id", "start")
-        .mapInArrow(_match_strings(width, ARRAY_BYTES), "id long, start int, windows int")
+        .mapInArrow(_match_strings(width, ARRAY_BYTES, keep_first), "id long, start int, windows int")
     )
     single = settle(asked_for(finer.where(unclear).where(~few)).mapInArrow(single_windows(lambda text: byte_values()[text], width), SPAN_SCHEMA))
-    found = [x.where("shared").select("id", "start", "windows") for x in (spans, finer, single)]
+    found = [x.where("earlier" if keep_first else "shared").select("id", "start", "windows") for x in (spans, finer, single)]
     gone = matched.unionByName(found[0]).unionByName(found[1]).unionByName(found[2])
     return texts.join(by_document(gone, "start", "windows"), "id", "left").mapInArrow(
         _cut(width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"

@@ -38,12 +38,12 @@ def test_passages_leaks_and_token_ids_on_small_tables(spark, tmp_path):
     rng = random.Random(9)
     words = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
     passage, item = words(60), words(30)
-    texts = [f"é{passage} {words(20)}", f"ã{passage} {words(20)}", f"{words(20)} {item} {words(20)}", words(30), "", None]
+    texts = [f"é{passage} {words(20)}", f"ũ{passage} {words(20)}", f"{words(20)} {item} {words(20)}", words(30), "", None]
     docs = spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in enumerate(texts)], SCHEMA)
     cut = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert len(cut) == len(texts) and cut[3].text == texts[3] and cut[4].text == ""
-    for i in (0, 1):
-        assert passage not in cut[i].text and "�" not in cut[i].text and cut[i].n_chars == len(cut[i].text)
+    assert cut[0].text == texts[0] and passage not in cut[1].text  # one copy stays in the corpus
+    assert all("�" not in r.text and r.n_chars == len(r.text) for r in cut.values() if r.text)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in clean.collect()) == [0, 1, 3, 4, 5]

@@ -15,17 +15,19 @@ from civicpulse.llm.suffix_array import drop_repeated_bytes, shares_prefix, suff
 SCHEMA = "doc_id long, text string"
 
 
-def plain(rows, width):
+def plain(rows, width, keep_first=False):
     places = defaultdict(set)
     texts = {doc_id: (text or "").encode() for doc_id, text in rows}
     for doc_id, text in texts.items():
         for i in range(len(text) - width + 1):
             places[text[i : i + width]].add((doc_id, i))
+    first = {string: min(at) for string, at in places.items()}
     found = {}
     for doc_id, text in texts.items():
         gone = bytearray(len(text))
         for i in range(len(text) - width + 1):
-            if len(places[text[i : i + width]]) > 1:
+            same = places[text[i : i + width]]
+            if len(same) > 1 and not (keep_first and (doc_id, i) == first[text[i : i + width]]):
                 gone[i : i + width] = b"\1" * width
         runs = sum(1 for i, x in enumerate(gone) if x and (i == 0 or not gone[i - 1]))
         kept = bytes(x for x, out in zip(text, gone) if not out)
@@ -58,6 +60,8 @@ def test_equals_the_plain_search(spark, shared_texts, monkeypatch, crowd):
     assert sum(x[1] for x in expected.values()) > 5000
     assert result(drop_repeated_bytes(docs)) == expected
     assert result(drop_repeated_bytes(docs, 30)) == plain(rows, 30)
+    for width in (30, 200):
+        assert result(drop_repeated_bytes(docs, width, keep_first=True)) == plain(rows, width, keep_first=True)
 
 
 def test_repeated_rows_missing_ids_and_empty_table(spark, shared_texts):
