@@ -35,9 +35,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut 200-byte strings that occur at several places out of the texts; every document stays."""
+    """Cut 200-byte strings that also occur earlier out of the texts; one copy of each and every document stay."""
     ensure_checkpoint_dir(spark)
-    left = drop_repeated_bytes(docs).where("n_removed > 0").dropDuplicates(["doc_id"])
+    left = drop_repeated_bytes(docs, keep_first=True).where("n_removed > 0").dropDuplicates(["doc_id"])
     cut = docs.join(left.select("doc_id", whole_characters("kept").alias("left")), "doc_id", "left")
     text = F.coalesce("left", "text")
     return cut.withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
