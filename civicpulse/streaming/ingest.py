@@ -38,13 +38,15 @@ ACCEPTED_COLUMNS = [
 STREAM_STATS_COLUMNS = ["source_file", "rows_in", *V.DROP_COUNTERS, "rows_out"]
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The raw layer as a stream of landed files, oldest first, all fields as strings."""
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def landing_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The raw layer as a stream of landed files, oldest first, all fields as strings.
+
+    With None a batch takes all files that have landed since the last one: a stream that is behind catches up at once.
+    """
+    stream = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_trigger is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(landing_dir)
 
 
 def landed_json_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
