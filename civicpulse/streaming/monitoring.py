@@ -1,7 +1,7 @@
 """Streaming volume and drift over accepted rows.
 
-Daily and sliding 30-day volumes are windowed streaming aggregations without a watermark: rows
-that land months after their day still count, and state stays one row per window. Session
+Daily volume is a windowed streaming aggregation without a watermark: rows that land months after
+their day still count, and state stays one row per day. Sliding 30-day volumes add up its days. Session
 windows group page fetches into pull sessions. Drift is kept current by recomputing the drift
 table over the accepted rows after each batch.
 """
@@ -30,11 +30,12 @@ def daily_volume(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy(F.window("created_date", "1 day")).agg(F.count(F.lit(1)).alias("requests"))
 
 
-def sliding_volume(accepted: DataFrame, days: int = 30) -> DataFrame:
-    """Accepted requests in ``days``-day windows sliding by one day."""
-    return accepted.groupBy(F.window("created_date", f"{days} days", "1 day")).agg(
-        F.count(F.lit(1)).alias("requests")
-    )
+def sliding_volume(daily: DataFrame, days: int = 30) -> DataFrame:
+    """Accepted requests in ``days``-day windows sliding by one day, from the current table of ``daily_volume``.
+
+    Such windows hold whole days, so a request is counted once and not in each of its windows.
+    """
+    return daily.groupBy(F.window("window.start", f"{days} days", "1 day")).agg(F.sum("requests").alias("requests"))
 
 
 def pull_sessions(fetches: DataFrame, gap: str = SESSION_GAP) -> DataFrame:

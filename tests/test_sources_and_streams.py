@@ -182,3 +182,13 @@ def test_parts_keep_positions_and_failed_writes_leave_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         land(failing, landing)
     assert read_landed_json(spark, landing).count() == 11
+
+
+def test_sliding_windows_add_up_daily_counts(spark):
+    from civicpulse.streaming.monitoring import daily_volume, sliding_volume
+
+    times = ["2025-01-01 00:00:00", "2025-01-01 23:59:59", "2025-01-02 12:00:00", "2025-03-05 01:00:00"]
+    rows = spark.createDataFrame([(t,) for t in times], "t string").selectExpr("CAST(t AS timestamp_ntz) AS created_date")
+    found = {str(r["window"]["start"])[:10]: r["requests"] for r in sliding_volume(daily_volume(rows)).collect()}
+    assert len(found) == 31 + 30 and sum(found.values()) == 30 * len(times)
+    assert (found["2024-12-03"], found["2025-01-01"], found["2025-01-02"]) == (2, 3, 1)
