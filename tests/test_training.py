@@ -87,3 +87,22 @@ def test_training_needs_rows_and_two_labels(spark, labelled, tmp_path):
         with pytest.raises(ValueError, match=message):
             run_training(spark, rows, [], [], str(tmp_path / "models"), str(tmp_path / "reports"))
     assert not (tmp_path / "models").exists()
+
+
+def test_fitting_merges_no_partitions_of_an_aggregate(spark, monkeypatch):
+    """A task that reads many partitions of an aggregate one after the other keeps the memory of all."""
+    import pytest
+
+    from civicpulse.operators import classifier
+
+    class Stop(Exception):
+        pass
+
+    def look(train, *settings):
+        raise Stop(train._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(classifier, "minimise", look)
+    sample = spark.createDataFrame([(f"noise street {i % 9}", "AB"[i % 2]) for i in range(90)], "text string, label string")
+    with pytest.raises(Stop) as stopped:
+        classifier.fit(sample)
+    assert "Coalesce " not in str(stopped.value)
