@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Tasks of bounded size, and joins that stay balanced when one key holds a large share of the rows.
 
 A shuffle join sends every row of a key to one task. When a single key can hold a third of the
 rows, that task does a third of the work. ``join_split_hot`` finds the heavy keys from per-key
@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_FRACTION = 1e-4
 
 
+def in_small_tasks(landed: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Landed rows dealt evenly over tasks of about so many rows.
+
+    A scan gives a task as many rows as fit into a part of a compressed file, often millions. An aggregate with
+    nearly as many groups as rows would need memory for all of them.
+    """
+    return landed.repartition(landed.count() // rows + 1, "source_file", "row_pos")
+
+
 def hot_keys(key_counts: DataFrame, key: str, count_col: str, fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
     """Keys holding more than ``fraction`` of all counted rows; at most ``1/fraction`` rows."""
     total = key_counts.agg(F.sum(count_col).alias("t")).first()["t"] or 0

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicpulse.functions import lenient_timestamp, strip_ws
+from civicpulse.operators.skew import in_small_tasks
 from civicpulse.schema import RAW_FIELDS
 
 
@@ -16,7 +17,7 @@ def field_profile(raw: DataFrame) -> DataFrame:
     all values of a field at once.
     """
     fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in RAW_FIELDS])
-    values = raw.select("source_file", F.inline(fields)).groupBy("source_file", "field", "value").agg(F.count("*").alias("n"))
+    values = in_small_tasks(raw).select("source_file", F.inline(fields)).groupBy("source_file", "field", "value").agg(F.count("*").alias("n"))
     given = F.col("value").isNotNull()
     return (
         values.groupBy("source_file", "field")

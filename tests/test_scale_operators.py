@@ -107,3 +107,23 @@ def test_sample_has_exactly_the_wanted_rows_and_no_shuffle(spark, monkeypatch, r
     assert features.exact_sample(train.limit(0), 5, 42).count() == 0
     halves = features.exact_sample(train, 777, 42).groupBy("label").count().collect()
     assert all(abs(r["count"] - 388) < 60 for r in halves)
+
+
+def test_landed_rows_are_dealt_over_small_tasks(spark):
+    from civicpulse.operators.skew import in_small_tasks
+
+    rows = spark.range(1000).selectExpr("'one file' AS source_file", "id AS row_pos").coalesce(1)
+    sizes = [len(part) for part in in_small_tasks(rows, rows=100).rdd.glom().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+
+
+def test_lineage_carries_no_text_along(spark, capsys):
+    from civicpulse.operators.history import lineage
+    from civicpulse.schema import RAW_FIELDS
+
+    first = {f: None for f in RAW_FIELDS} | {"unique_key": "1", "month": "202501", "source_file": "a", "row_pos": 0}
+    rows = [first, first | {"row_pos": 1, "city": ""}, first | {"row_pos": 2, "city": ""}, first | {"row_pos": 3, "status": ""}]
+    found = lineage(spark.createDataFrame(rows, ", ".join(f"{f} string" for f in (*RAW_FIELDS, "month", "source_file")) + ", row_pos long"))
+    assert [r["changed"] for r in found.orderBy("version").collect()] == [False, True, False, True]
+    found.explain()
+    assert "complaint_type" not in capsys.readouterr().out
