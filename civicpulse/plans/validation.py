@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from civicpulse.functions import lenient_timestamp
 from civicpulse.operators import validation as V
 from civicpulse.plans.common import CLEAN_CTES_SQL, REPORT_AS_OF, RAW_FIELDS_SQL, clean_layer, monthly, sql_norm, sql_num, sql_ts
-from civicpulse.schema import FLAGS, NORMALIZED_FIELDS
+from civicpulse.schema import FLAGS, NORMALIZED_FIELDS, RAW_FIELDS
 from civicpulse.sources import raw as R
 from civicpulse.sources import reports, tables, versioned
 
@@ -289,7 +289,10 @@ def rebuild_months(
     report is written anew with the counters of the rebuilt files; those of other files are taken over.
     """
     rows = R.read_raw_monthly(raw)
-    judged = V.judge(V.first_copies(rows), as_of).where(F.col("month").isin(months)).persist(StorageLevel.MEMORY_AND_DISK)
+    # rows of other months only claim their keys, so the rest of their fields stays behind
+    chosen = F.col("month").isin(months)
+    claims = rows.withColumns({f: F.when(chosen, F.col(f)) for f in RAW_FIELDS if f not in ("unique_key", "created_date")})
+    judged = V.judge(V.first_copies(claims), as_of).where(chosen).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         versioned.replace_partitions(by_month_files(V.clean_rows(judged, ["source_file", "row_pos"])), clean_path, months)
         stats = V.quality_stats(rows.where(F.col("month").isin(months)), judged)
