@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from civicpulse.llm.arrays import pieces, text_bytes
 
 PROFILE_SIZE = 400
+#: Counts of n-grams that a task holds before it adds up those of the same n-gram.
+HELD_COUNTS = 1 << 20
 UNKNOWN = "und"
 #: Texts with a lower score are in no known language. Of 3,358 texts held out from the profiles none scored
 #: below 0.43; sentences in four languages without a profile scored 0.28 at most.
@@ -58,6 +60,12 @@ def _lower(column: pa.Array) -> pa.Array:
     return pa.array([t.lower() if t else "" for t in column.to_pylist()], pa.large_string())
 
 
+def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its counts."""
+    found, index = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(index, np.concatenate(counts), minlength=len(found)).astype(np.int64)
+
+
 def fit_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, np.ndarray]:
     """Each language's most frequent n-grams in order, counted over all texts that have a language."""
 
@@ -65,17 +73,18 @@ def fit_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             names, index = langs.dictionary.to_pylist(), langs.indices.to_numpy(zero_copy_only=False)
-            total: dict[int, np.ndarray] = {}
+            keys, totals, held = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], 0
             for at, data, offsets in pieces(*text_bytes(_lower(batch.column("text")))):
                 doc, gram, n = gram_counts(data, offsets)
-                lang = index[at + doc]
-                for number in np.unique(lang).tolist():
-                    mine = lang == number
-                    total.setdefault(number, np.zeros(1 << 24, dtype=np.int32))
-                    np.add.at(total[number], gram[mine], n[mine])
-            for number, counts in total.items():
-                found = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays([pa.array([names[number]] * len(found)), pa.array(found, pa.int32()), pa.array(counts[found], pa.int64())], ["lang", "gram", "n"])
+                keys.append(index[at + doc].astype(np.int64) << 24 | gram)
+                totals.append(n)
+                held += len(n)
+                if held >= HELD_COUNTS:
+                    (key, total), held = _added_up(keys, totals), 0
+                    keys, totals = [key], [total]
+            key, total = _added_up(keys, totals)
+            lang = pa.DictionaryArray.from_arrays(pa.array(key >> 24, pa.int32()), pa.array(names, pa.string())).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([lang, pa.array(key & 0xFFFFFF, pa.int32()), pa.array(total, pa.int64())], ["lang", "gram", "n"])
 
     known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
     counts = known.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))

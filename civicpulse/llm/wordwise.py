@@ -102,7 +102,7 @@ class TextEncoder:
     `encode` gives the ids of new pieces. Strings of special tokens become their ids wherever they stand.
     """
 
-    def __init__(self, tokenizer_json: str, encode: Callable[[list[str]], Encoded], remembered: int = 900_000):
+    def __init__(self, tokenizer_json: str, encode: Callable[[list[str]], Encoded], remembered: int = 450_000):
         self._split, self._pieces = Splitter(tokenizer_json), Memory(encode, remembered)
         self._special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
         self._marks = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
