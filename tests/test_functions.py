@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from civicpulse.functions import lenient_double, lenient_timestamp, normalize_text
+from civicpulse.functions import WHITESPACE_CLASS, lenient_double, lenient_timestamp, normalize_text, strip_ws
+from civicpulse.functions.text import WHITESPACE
 
 
 def _one(spark, values, expr):
@@ -25,6 +26,18 @@ def test_normalize_is_idempotent(spark):
     assert once == twice
 
 
+def test_white_space_is_the_same_for_trimming_and_for_patterns(spark):
+    """Each character up to U+3001, between letters and at the ends of made-up texts."""
+    c = F.decode(F.unhex(F.lpad(F.hex("id"), 4, "0")), "UTF-16BE")
+    chars = spark.range(1, 0x3002).select(c.alias("c"))
+    spaced = F.concat(F.col("c"), F.lit(" "), F.col("c"), F.lit("a"), F.col("c"), F.lit("b "), F.col("c"), F.lit("c"), F.col("c"), F.col("c"))
+    texts = chars.select("c", spaced.alias("t"))
+    stripped = F.regexp_replace("t", f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    collapsed = F.upper(F.trim(F.regexp_replace("t", f"{WHITESPACE_CLASS}+", " ")))
+    assert texts.where((strip_ws("t") != stripped) | (normalize_text("t") != collapsed)).count() == 0
+    assert {r["c"] for r in texts.where(F.col("c").rlike(WHITESPACE_CLASS)).collect()} == set(WHITESPACE)
+
+
 def test_lenient_timestamp(spark):
     values = [
         "2025-08-01T09:15:00.000",
