@@ -6,7 +6,7 @@ later dropped as unparseable). For each micro-batch:
 1. drop rows missing key or creation time, counting them per file;
 2. per key, the batch's first row by (landed_at, source_file, row_pos) -- an aggregate, so a
    key with many copies is combined map-side -- unless an earlier batch already claimed it;
-3. record the new claims, then parse, drop unparseable rows, normalise and flag the survivors;
+3. record the new claims, then parse, drop unparseable rows and normalise the survivors;
 4. write claims, accepted rows and per-file counters under ``batch_id=<id>``.
 
 Earlier batches are read with ``batch_id < id``; re-running a batch replaces its own partitions.
@@ -35,6 +35,9 @@ ACCEPTED_COLUMNS = [
     "source_file",
 ]
 
+#: The landed columns that the accepted rows and the order of arrival need.
+LANDED_COLUMNS = [*V.landed_fields(ACCEPTED_COLUMNS), "landed_at"]
+
 STREAM_STATS_COLUMNS = ["source_file", "rows_in", *V.DROP_COUNTERS, "rows_out"]
 
 
@@ -98,14 +101,15 @@ class KeepFirstBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = R.monthly_rows(batch).persist()
+        rows = R.monthly_rows(batch).select(*LANDED_COLUMNS).persist()
         try:
             claimed = _earlier(spark, self.claims_path, batch_id, "unique_key string, batch_id int")
             firsts = V.first_copies(rows, ("landed_at", "source_file", "row_pos"))
-            judged = V.judge(firsts.join(claimed.select("unique_key"), "unique_key", "left_anti"), self.as_of).persist()
+            judged = V.judge(firsts.join(claimed.select("unique_key"), "unique_key", "left_anti"), self.as_of)
+            judged = judged.select(*ACCEPTED_COLUMNS).persist()
             try:
                 _write_partition(judged.select("unique_key"), self.claims_path, batch_id)
-                _write_partition(judged.where("created_date IS NOT NULL").select(*ACCEPTED_COLUMNS), self.accepted_path, batch_id)
+                _write_partition(judged.where("created_date IS NOT NULL"), self.accepted_path, batch_id)
                 _write_partition(V.quality_stats(rows, judged).select(*STREAM_STATS_COLUMNS), self.stats_path, batch_id)
             finally:
                 judged.unpersist()
@@ -116,8 +120,11 @@ class KeepFirstBatch:
 def start_keep_first(
     stream: DataFrame, state_dir: str, checkpoint_dir: str, as_of=None, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the keep-first validation stream; restarts resume from ``checkpoint_dir``."""
-    writer = stream.writeStream.foreachBatch(KeepFirstBatch(state_dir, as_of)).option(
+    """Start the keep-first validation stream; restarts resume from ``checkpoint_dir``.
+
+    Columns are chosen before a batch is made, as a batch reads all columns of its stream.
+    """
+    writer = R.monthly_rows(stream).select(*LANDED_COLUMNS).writeStream.foreachBatch(KeepFirstBatch(state_dir, as_of)).option(
         "checkpointLocation", checkpoint_dir
     )
     if trigger:

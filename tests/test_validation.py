@@ -49,6 +49,13 @@ def judged(rows):
     return V.judge(V.first_copies(rows), AS_OF).cache()
 
 
+def test_stats_of_rows_without_flags_hold_the_other_counters(rows, judged):
+    counters = ["source_file", "rows_in", *V.DROP_COUNTERS, "rows_out"]
+    bare = V.quality_stats(rows, judged.select("source_file", "created_date", "closed_date"))
+    assert not set(V.FLAGS) & set(bare.columns)
+    assert sorted(bare.select(counters).collect()) == sorted(V.quality_stats(rows, judged).select(counters).collect())
+
+
 def test_totals(rows, judged):
     t = V.quality_totals(V.quality_stats(rows, judged)).first().asDict()
     assert t["files"] == 2
