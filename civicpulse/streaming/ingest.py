@@ -35,9 +35,6 @@ ACCEPTED_COLUMNS = [
     "source_file",
 ]
 
-#: The landed columns that the accepted rows and the order of arrival need.
-LANDED_COLUMNS = [*V.landed_fields(ACCEPTED_COLUMNS), "landed_at"]
-
 STREAM_STATS_COLUMNS = ["source_file", "rows_in", *V.DROP_COUNTERS, "rows_out"]
 
 
@@ -75,17 +72,21 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    written = tables.if_present(lambda: spark.read.parquet(path))
-    return spark.createDataFrame([], schema) if written is None else written.where(F.col("batch_id") < batch_id)
+def _landed_columns(columns: list[str]) -> list[str]:
+    """The landed columns that these accepted columns and the order of arrival need."""
+    return [*V.landed_fields(columns), "landed_at"]
 
 
 class KeepFirstBatch:
-    """``foreachBatch`` function: keep-first validation of one micro-batch against earlier ones."""
+    """``foreachBatch`` function: keep-first validation of one micro-batch against earlier ones.
+
+    Accepted rows are written with ``columns`` only, some of ``ACCEPTED_COLUMNS``.
+    """
 
-    def __init__(self, state_dir: str, as_of):
+    def __init__(self, state_dir: str, as_of, columns: list[str] = ACCEPTED_COLUMNS):
         self.state_dir = state_dir.rstrip("/")
         self.as_of = as_of
+        self.columns = columns
 
     @property
     def claims_path(self) -> str:
@@ -101,15 +102,17 @@ class KeepFirstBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = R.monthly_rows(batch).select(*LANDED_COLUMNS).persist()
+        rows = R.monthly_rows(batch).select(*_landed_columns(self.columns)).persist()
         try:
-            claimed = _earlier(spark, self.claims_path, batch_id, "unique_key string, batch_id int")
             firsts = V.first_copies(rows, ("landed_at", "source_file", "row_pos"))
-            judged = V.judge(firsts.join(claimed.select("unique_key"), "unique_key", "left_anti"), self.as_of)
-            judged = judged.select(*ACCEPTED_COLUMNS).persist()
+            claims = tables.if_present(lambda: spark.read.parquet(self.claims_path))
+            if claims is not None:
+                firsts = firsts.join(claims.where(F.col("batch_id") < batch_id).select("unique_key"), "unique_key", "left_anti")
+            judged = V.judge(firsts, self.as_of)
+            judged = judged.select(*dict.fromkeys(["unique_key", "source_file", "created_date", *self.columns])).persist()
             try:
                 _write_partition(judged.select("unique_key"), self.claims_path, batch_id)
-                _write_partition(judged.where("created_date IS NOT NULL"), self.accepted_path, batch_id)
+                _write_partition(judged.where("created_date IS NOT NULL").select(*self.columns), self.accepted_path, batch_id)
                 _write_partition(V.quality_stats(rows, judged).select(*STREAM_STATS_COLUMNS), self.stats_path, batch_id)
             finally:
                 judged.unpersist()
@@ -118,15 +121,15 @@ class KeepFirstBatch:
 
 
 def start_keep_first(
-    stream: DataFrame, state_dir: str, checkpoint_dir: str, as_of=None, trigger: dict | None = None
+    stream: DataFrame, state_dir: str, checkpoint_dir: str, as_of=None, trigger: dict | None = None, columns: list[str] = ACCEPTED_COLUMNS
 ) -> StreamingQuery:
     """Start the keep-first validation stream; restarts resume from ``checkpoint_dir``.
 
-    Columns are chosen before a batch is made, as a batch reads all columns of its stream.
+    Readers that need few of the accepted columns name them: the others are then neither read nor parsed. Columns are
+    chosen before a batch is made, as a batch reads all columns of its stream.
     """
-    writer = R.monthly_rows(stream).select(*LANDED_COLUMNS).writeStream.foreachBatch(KeepFirstBatch(state_dir, as_of)).option(
-        "checkpointLocation", checkpoint_dir
-    )
+    batches = R.monthly_rows(stream).select(*_landed_columns(columns)).writeStream
+    writer = batches.foreachBatch(KeepFirstBatch(state_dir, as_of, columns)).option("checkpointLocation", checkpoint_dir)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -21,7 +21,9 @@ SESSION_GAP = "10 minutes 1 microsecond"  # a fetch at most 10 minutes after the
 
 
 def accepted_stream(spark: SparkSession, accepted_dir: str) -> DataFrame:
-    schema = spark.read.parquet(accepted_dir).select(*ACCEPTED_COLUMNS).schema
+    """The accepted rows as they are written, with the columns that their stream keeps."""
+    written = spark.read.parquet(accepted_dir)
+    schema = written.select(*(c for c in ACCEPTED_COLUMNS if c in written.columns)).schema
     return spark.readStream.schema(schema).parquet(accepted_dir)
 
 

@@ -141,6 +141,22 @@ def test_keep_first_stream_with_several_files_per_batch(spark):
     assert stats == {"311_202508_a.json": 1, "311_202508_b.json": 1}
 
 
+def test_keep_first_stream_reads_and_keeps_only_the_named_columns(spark):
+    landing = tempfile.mkdtemp(prefix="land-")
+    spark.createDataFrame(FIRST, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    spark.createDataFrame(SECOND, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    found = []
+    for columns in (SI.ACCEPTED_COLUMNS, ["created_date"]):
+        state, ckpt = tempfile.mkdtemp(prefix="state-"), tempfile.mkdtemp(prefix="ckpt-")
+        stream = SI.landing_stream(spark, landing)
+        query = SI.start_keep_first(stream, state, ckpt, "2025-11-21 00:00:00", {"availableNow": True}, columns)
+        query.awaitTermination()
+        accepted = spark.read.parquet(f"{state}/accepted").drop("batch_id")
+        assert accepted.columns == columns
+        found.append((sorted(accepted.select("created_date").collect()), sorted(SI.file_stats(spark, state).collect())))
+    assert found[0] == found[1] and len(found[0][0]) == 3
+
+
 def test_each_page_is_fetched_once_and_counted_by_the_commit(spark, tmp_path):
     from civicpulse.plans.ingestion import ingest
 
