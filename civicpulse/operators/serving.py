@@ -113,9 +113,12 @@ def score(model: PipelineModel, model_file: str, clean: DataFrame) -> DataFrame:
 
 
 def unscored(clean: DataFrame, predictions: DataFrame, model_file: str) -> DataFrame:
-    """Clean rows that have no prediction from ``model_file`` yet."""
+    """Clean rows that have no prediction from ``model_file`` yet.
+
+    Keys are merged in sorted order: a small file can hold so many that a hash table of all would fill a task.
+    """
     done = predictions.where(F.col("model_file") == model_file).select("unique_key")
-    return clean.join(done, "unique_key", "left_anti")
+    return clean.join(done.hint("merge"), "unique_key", "left_anti")
 
 
 def agreement_by_month(clean: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -107,7 +107,9 @@ class KeepFirstBatch:
             firsts = V.first_copies(rows, ("landed_at", "source_file", "row_pos"))
             claims = tables.if_present(lambda: spark.read.parquet(self.claims_path))
             if claims is not None:
-                firsts = firsts.join(claims.where(F.col("batch_id") < batch_id).select("unique_key"), "unique_key", "left_anti")
+                # merged in sorted order, as a hash table of all claims would fill a task
+                earlier = claims.where(F.col("batch_id") < batch_id).select("unique_key").hint("merge")
+                firsts = firsts.join(earlier, "unique_key", "left_anti")
             judged = V.judge(firsts, self.as_of)
             judged = judged.select(*dict.fromkeys(["unique_key", "source_file", "created_date", *self.columns])).persist()
             try:

@@ -127,3 +127,14 @@ def test_lineage_carries_no_text_along(spark, capsys):
     assert [r["changed"] for r in found.orderBy("version").collect()] == [False, True, False, True]
     found.explain()
     assert "complaint_type" not in capsys.readouterr().out
+
+
+def test_keys_already_scored_are_merged_and_not_held_in_a_hash_table(spark):
+    from civicpulse.operators.serving import unscored
+
+    clean = spark.createDataFrame([("1",), ("2",), ("3",)], "unique_key string")
+    scored = spark.createDataFrame([("1", "a"), ("2", "b"), ("1", "a")], "unique_key string, model_file string")
+    left = unscored(clean, scored, "a")
+    assert sorted(r[0] for r in left.collect()) == ["2", "3"]
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
