@@ -33,6 +33,8 @@ _HEAD = struct.Struct("<8s32sII")
 DICTIONARY_DOCUMENTS, DICTIONARY_CHARACTERS, DICTIONARY_BYTES = 2000, 4000, 64 << 10
 #: Bytes of compressed documents in a shard; its last document may exceed them.
 SHARD_BYTES = 16 << 20
+#: New pieces that the tokenizer gets as one text.
+JOINED_PIECES = 1000
 #: Shards that one task can number.
 _TASK_BITS = 24
 
@@ -66,16 +68,32 @@ def pack_shard(doc_ids: list[int], counts: list[int], frames: list[bytes], dicti
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> TextEncoder:
+    """One encoder for a process. Many new pieces go to the library as one text, which costs less than one by one.
+
+    Pieces are normalized and hold no space, so a space between them is all that the library has to look for. The
+    last token of each piece ends in the suffix of words.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.normalizer = None
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    vocabulary, suffix = tokenizer.get_vocab(with_added_tokens=True), tokenizer.model.end_of_word_suffix
+    last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(pieces: list[str]) -> Encoded:
-        found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        return np.fromiter((i for ids in found for i in ids), dtype=np.uint32), np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        joined = [" ".join(pieces[at : at + JOINED_PIECES]) for at in range(0, len(pieces), JOINED_PIECES)]
+        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        lengths = np.diff(np.flatnonzero(last[ids]), prepend=-1)
+        if len(lengths) != len(pieces):
+            # a token inside of a piece looks like a last one, or the tokenizer marks no ends
+            found = [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        return ids, lengths
 
     return TextEncoder(tokenizer_json, encode)
 

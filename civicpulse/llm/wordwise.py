@@ -10,6 +10,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Callable
+from itertools import compress
 
 import numpy as np
 import regex
@@ -57,24 +58,39 @@ Encoded = tuple[np.ndarray, np.ndarray]
 class Memory:
     """Ids of strings that recur. `encode` gives them for a list of new strings.
 
-    When more than `bound` strings are known, all are forgotten and learned anew.
+    When more than `bound` strings are known, those that have not come up again since they were learned are
+    forgotten: most strings of a corpus are rare. If too many are left, all are learned anew.
     """
 
     def __init__(self, encode: Callable[[list[str]], Encoded], bound: int):
         self._encode, self._bound = encode, bound
-        self._forget()
+        self._clear()
 
-    def _forget(self) -> None:
+    def _clear(self) -> None:
         self._known: dict[str, int] = {}
         self._ids = np.zeros(1 << 16, dtype=np.uint32)
         self._starts = np.zeros(1 << 16, dtype=np.int64)
+        self._again = np.zeros(1 << 16, dtype=bool)
 
-    def _learn(self, strings: list[str]) -> None:
-        ids, lengths = self._encode(strings)
+    def _forget_rare(self) -> None:
+        again = self._again[: len(self._known)]
+        strings = list(compress(self._known, again.tolist()))
+        ids, lengths = self._look_up(np.flatnonzero(again))
+        self._clear()
+        if len(strings) <= self._bound // 2:
+            self._add(strings, ids, lengths)
+
+    def _look_up(self, numbers: np.ndarray) -> Encoded:
+        begin, length = self._starts[numbers], self._starts[numbers + 1] - self._starts[numbers]
+        ends = np.append(0, np.cumsum(length))
+        return self._ids[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])], length
+
+    def _add(self, strings: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         count = len(self._known)
         used = int(self._starts[count])
         while count + len(strings) + 1 > len(self._starts):
             self._starts = np.append(self._starts, np.zeros_like(self._starts))
+            self._again = np.append(self._again, np.zeros_like(self._again))
         while used + len(ids) > len(self._ids):
             self._ids = np.append(self._ids, np.zeros_like(self._ids))
         self._ids[used : used + len(ids)] = ids
@@ -84,16 +100,16 @@ class Memory:
     def __call__(self, lists: list[list[str]]) -> Encoded:
         """The ids of each list of strings, joined."""
         if len(self._known) > self._bound:
-            self._forget()
+            self._forget_rare()
         flat = [s for strings in lists for s in strings]
-        new = set(flat).difference(self._known)
+        before, new = len(self._known), list(set(flat).difference(self._known))
         if new:
-            self._learn(list(new))
+            self._add(new, *self._encode(new))
         numbers = np.fromiter(map(self._known.__getitem__, flat), dtype=np.int64, count=len(flat))
-        begin, length = self._starts[numbers], self._starts[numbers + 1] - self._starts[numbers]
-        ends = np.append(0, np.cumsum(length))
-        ids = self._ids[np.repeat(begin - ends[:-1], length) + np.arange(ends[-1])]
-        return ids, np.diff(ends[np.cumsum([0, *map(len, lists)])])
+        self._again[numbers] = True
+        self._again[before : before + len(new)] = False
+        ids, length = self._look_up(numbers)
+        return ids, np.diff(np.append(0, np.cumsum(length))[np.cumsum([0, *map(len, lists)])])
 
 
 class TextEncoder:

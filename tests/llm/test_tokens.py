@@ -69,3 +69,19 @@ def test_empty_tables(spark, tokenizer_file):
     assert encode_and_decode(docs, tokenizer_file).collect() == []
     path = scratch_dir(spark, "tokens")
     assert read_token_shards(spark, path, write_token_shards(docs, path, tokenizer_file)).collect() == []
+
+
+def test_pieces_that_come_up_again_are_not_forgotten():
+    from civicpulse.llm.wordwise import Memory
+
+    asked = []
+
+    def encode(strings):
+        asked.extend(strings)
+        return np.array([int(s) for s in strings], dtype=np.uint32), np.ones(len(strings), dtype=np.int64)
+
+    memory = Memory(encode, 4)
+    for strings in (["1", "2"], ["1", "3", "4", "5"], ["1", "6"], ["2", "1"]):
+        ids, lengths = memory([strings])
+        assert ids.tolist() == [int(s) for s in strings] and lengths.tolist() == [len(strings)]
+    assert asked.count("1") == 1 and asked.count("2") == 2
