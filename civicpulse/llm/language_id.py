@@ -17,6 +17,8 @@ from civicpulse.llm.arrays import pieces, text_bytes
 PROFILE_SIZE = 400
 #: Counts of n-grams that a task holds before it adds up those of the same n-gram.
 HELD_COUNTS = 1 << 20
+#: Texts that are lower-cased at once.
+LOWERED_TEXTS = 500
 UNKNOWN = "und"
 #: Texts with a lower score are in no known language. Of 3,358 texts held out from the profiles none scored
 #: below 0.43; sentences in four languages without a profile scored 0.28 at most.
@@ -56,8 +58,12 @@ def gram_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return joined[begin] >> 24, joined[begin] & 0xFFFFFF, np.diff(np.append(begin, len(joined)))
 
 
-def _lower(column: pa.Array) -> pa.Array:
-    return pa.array([t.lower() if t else "" for t in column.to_pylist()], pa.large_string())
+def _lower_pieces(texts: pa.Array):
+    """Number of the first text, bytes and offsets of lower-cased texts, a few hundred at a time to hold few copies."""
+    for begin in range(0, len(texts), LOWERED_TEXTS):
+        lower = pa.array([t.lower() if t else "" for t in texts.slice(begin, LOWERED_TEXTS).to_pylist()], pa.large_string())
+        for at, data, offsets in pieces(*text_bytes(lower)):
+            yield begin + at, data, offsets
 
 
 def _added_up(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +80,7 @@ def fit_profiles(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
             langs = batch.column("lang").dictionary_encode()
             names, index = langs.dictionary.to_pylist(), langs.indices.to_numpy(zero_copy_only=False)
             keys, totals, held = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], 0
-            for at, data, offsets in pieces(*text_bytes(_lower(batch.column("text")))):
+            for at, data, offsets in _lower_pieces(batch.column("text")):
                 doc, gram, n = gram_counts(data, offsets)
                 keys.append(index[at + doc].astype(np.int64) << 24 | gram)
                 totals.append(n)
@@ -127,11 +133,11 @@ def predict_languages(docs: DataFrame, profiles: dict[str, np.ndarray], text_col
         for batch in batches:
             texts = batch.column("__text")
             best, score = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts))
-            for at, data, offsets in pieces(*text_bytes(_lower(texts))):
+            for at, data, offsets in _lower_pieces(texts):
                 count = len(offsets) - 1
                 distances = out_of_place(*gram_counts(data, offsets), count, [profiles[n] for n in names]) if names else np.ones((count, 1))
                 best[at : at + count], score[at : at + count] = distances.argmin(axis=1), 1 - distances.min(axis=1)
-            known = np.array([bool(names and t and any(map(str.isalpha, t))) for t in texts.to_pylist()], dtype=bool)
+            known = np.array([bool(names and t and any(map(str.isalpha, t))) for t in (text.as_py() for text in texts)], dtype=bool)
             lang = [names[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist())]
             columns = [batch.column(i) for i in range(batch.num_columns - 1)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(lang, pa.string()), pa.array(np.where(known, score, 0.0))], [*rest, "lang_pred", "lang_score"])
