@@ -16,13 +16,14 @@ from civicpulse.llm.language_id import LEAST_SCORE, UNKNOWN, fit_profiles, predi
 from civicpulse.llm.near_duplicates import near_duplicates
 from civicpulse.llm.queries import word_tokenizer
 from civicpulse.llm.suffix_array import drop_repeated_bytes, whole_characters
-from civicpulse.session import ensure_checkpoint_dir, scratch_dir
+from civicpulse.session import ensure_checkpoint_dir, scratch_dir, send_small_batches
 from civicpulse.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject texts that are in none of the corpus's languages or have no letters; set `lang` to the predicted one."""
     ensure_checkpoint_dir(spark)
+    send_small_batches(spark)
     found = predict_languages(docs, fit_profiles(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_score") >= LEAST_SCORE))
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
@@ -30,6 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group that shares 80 percent of its 5-word shingles."""
     ensure_checkpoint_dir(spark)
+    send_small_batches(spark)
     dropped = near_duplicates(docs, percent=80).where("NOT kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
@@ -37,6 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut 200-byte strings that also occur earlier out of the texts; one copy of each and every document stay."""
     ensure_checkpoint_dir(spark)
+    send_small_batches(spark)
     left = drop_repeated_bytes(docs, keep_first=True).where("n_removed > 0").dropDuplicates(["doc_id"])
     cut = docs.join(left.select("doc_id", whole_characters("kept").alias("left")), "doc_id", "left")
     text = F.coalesce("left", "text")
@@ -45,12 +48,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
+    send_small_batches(spark)
     leaks = find_leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark"))).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, with digests of the ids and of the text they decode to."""
+    send_small_batches(spark)
     return encode_and_decode(docs, word_tokenizer(), keep=True).drop("decoded")
 
 

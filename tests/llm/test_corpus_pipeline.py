@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -33,6 +35,18 @@ def test_language_stage_rejects_other_languages_and_sets_the_predicted_one(spark
     assert kept == {i: "en" if i < 30 or i == 60 else "de" for i in range(62)}
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    """Made-up texts of 20 kB: hundreds at once would fill the memory of a worker."""
+
+    def sizes(batches):
+        yield from (pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]}) for batch in batches)
+
+    docs = spark.range(0, 600, 1, 1).selectExpr("id AS doc_id", "repeat('made up ', 2500) AS text", "'en' AS lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    received = [r[0] for r in kept.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(received) > 10e6 and max(received) < 3e6
+
+
 def test_passages_leaks_and_token_ids_on_small_tables(spark, tmp_path):
     """Invented texts: two share a passage that begins inside a character, one holds a benchmark item."""
     rng = random.Random(9)
